@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.plans import business
+from agentlake.plans import business, conversations, stores
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "employee_roster": business.employee_roster,
@@ -29,6 +29,23 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "schema_context": business.schema_context,
     "relationship_violations": business.relationship_violations,
     "preview_table": business.preview_table,
+    "merge_messages": conversations.merge_messages,
+    "explode_tool_calls": conversations.explode_tool_calls,
+    "pair_tool_results": conversations.pair_tool_results,
+    "tool_outcomes_by_tool": conversations.tool_outcomes_by_tool,
+    "thread_snapshot": conversations.thread_snapshot,
+    "label_steps": conversations.label_steps,
+    "turn_responses": conversations.turn_responses,
+    "unanswered_turns": conversations.unanswered_turns,
+    "daily_agent_activity": conversations.daily_agent_activity,
+    "turn_elapsed_percentiles": conversations.turn_elapsed_percentiles,
+    "approx_distinct_threads_by_tool": conversations.approx_distinct_threads_by_tool,
+    "render_transcript": conversations.render_transcript,
+    "assemble_context": conversations.assemble_context,
+    "build_prompts": conversations.build_prompts,
+    "seed_system_prompt": conversations.seed_system_prompt,
+    "store_threads": stores.store_threads,
+    "load_thread": stores.load_thread,
 }
 
 
