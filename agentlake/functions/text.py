@@ -41,19 +41,27 @@ def parse_json(col: str | Column) -> Column:
 
 
 def is_json_object(col: str | Column) -> Column:
-    """True when the text parses as a JSON object, false otherwise, null for null text."""
-    v = parse_json(col)
-    return F.when(_c(col).isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
-
-
-def json_string_field(variant: Column, field: str) -> Column:
-    """The top-level ``field`` of a JSON object when it holds a string, else null."""
-    path = f"$.{field}"
-    raw = F.try_variant_get(variant, path, "variant")
-    is_obj = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-    is_str = F.coalesce(F.schema_of_variant(raw) == "STRING", F.lit(False))
-    return F.when(is_obj & is_str, F.try_variant_get(variant, path, "string"))
+    """True when the whole text is one JSON object, false otherwise, null for null text.
+
+    ``try_parse_json`` alone accepts trailing text after the first value and
+    Spark's JSON reader alone accepts single quotes; wrapping the text in an
+    array and requiring exactly one element rejects trailing text, and the
+    VARIANT parse rejects non-standard quoting.  Objects with a repeated key
+    are rejected by the VARIANT parser.
+    """
+    c = _c(col)
+    head = F.regexp_replace(c, r"^[ \t\n\r]+", "")
+    one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    ok = head.startswith("{") & one_value & F.try_parse_json(c).isNotNull()
+    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ok, F.lit(False)))
+
+
+def json_string_field(col: str | Column, field: str) -> Column:
+    """The top-level ``field`` of a JSON-object text when it holds a string, else null."""
+    c = _c(col)
+    value = F.from_json(c, f"struct<`{field}`: variant>")[field]
+    is_str = F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+    return F.when(is_json_object(c) & is_str, F.try_variant_get(value, "$", "string"))
 
 
 def nonempty_array(col: str | Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.plans import business, conversations, stores
+from agentlake.plans import business, conversations, stores, tools
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "employee_roster": business.employee_roster,
@@ -46,6 +46,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "seed_system_prompt": conversations.seed_system_prompt,
     "store_threads": stores.store_threads,
     "load_thread": stores.load_thread,
+    "decode_rpc_payloads": tools.decode_rpc_payloads,
+    "extract_tool_text": tools.extract_tool_text,
+    "convert_tool_schemas": tools.convert_tool_schemas,
+    "merge_tool_catalogs": tools.merge_tool_catalogs,
+    "tools_per_server": tools.tools_per_server,
+    "tool_name_conflicts": tools.tool_name_conflicts,
+    "missing_required_tools": tools.missing_required_tools,
+    "route_tool_calls": tools.route_tool_calls,
+    "parse_call_arguments": tools.parse_call_arguments,
+    "screen_call_arguments": tools.screen_call_arguments,
 }
 
 
