@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.plans import business, conversations, stores, tools
+from agentlake.plans import business, conversations, skills_and_plans, stores, tools
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "employee_roster": business.employee_roster,
@@ -56,6 +56,18 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "route_tool_calls": tools.route_tool_calls,
     "parse_call_arguments": tools.parse_call_arguments,
     "screen_call_arguments": tools.screen_call_arguments,
+    "parse_skill_metadata": skills_and_plans.parse_skill_metadata,
+    "skill_index": skills_and_plans.skill_index,
+    "extract_skill_route": skills_and_plans.extract_skill_route,
+    "attach_skill": skills_and_plans.attach_skill,
+    "skill_route_distribution": skills_and_plans.skill_route_distribution,
+    "expand_plans": skills_and_plans.expand_plans,
+    "replay_plan_updates": skills_and_plans.replay_plan_updates,
+    "render_plans": skills_and_plans.render_plans,
+    "plan_progress": skills_and_plans.plan_progress,
+    "token_usage": skills_and_plans.token_usage,
+    "model_call_summary": skills_and_plans.model_call_summary,
+    "latency_percentiles_by_model": skills_and_plans.latency_percentiles_by_model,
 }
 
 
