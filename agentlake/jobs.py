@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.plans import business, conversations, skills_and_plans, stores, tools
+from agentlake.plans import business, conversations, ingest, skills_and_plans, stores, tools
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "employee_roster": business.employee_roster,
@@ -56,6 +56,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "route_tool_calls": tools.route_tool_calls,
     "parse_call_arguments": tools.parse_call_arguments,
     "screen_call_arguments": tools.screen_call_arguments,
+    "replay_compaction": conversations.replay_compaction,
+    "ingest_messages": ingest.ingest_messages,
+    "ingest_rpc_payloads": ingest.ingest_rpc_payloads,
     "parse_skill_metadata": skills_and_plans.parse_skill_metadata,
     "skill_index": skills_and_plans.skill_index,
     "extract_skill_route": skills_and_plans.extract_skill_route,

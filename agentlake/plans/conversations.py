@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.operators import activity, context, messages as msg
+from agentlake.operators import activity, compaction, context, messages as msg
 from agentlake.session import work_path
 from agentlake.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def build_prompts(spark: SparkSession, base_dir: str, system: str = context.DEFA
 def seed_system_prompt(spark: SparkSession, base_dir: str, system: str = context.DEFAULT_SYSTEM) -> DataFrame:
     return context.seed_system_prompt(read_table(spark, base_dir, "chat_requests"),
                                       read_table(spark, base_dir, "messages"), system)
+
+
+def replay_compaction(spark: SparkSession, base_dir: str, threshold: int = compaction.THRESHOLD,
+                      keep: int = compaction.KEEP) -> DataFrame:
+    return compaction.replay_compaction(merged_messages(spark, base_dir), threshold, keep)
