@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.plans import business, conversations, ingest, skills_and_plans, stores, tools
+from agentlake.plans import business, conversations, ingest, skills_and_plans, stores, streams, tools
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "employee_roster": business.employee_roster,
@@ -59,6 +59,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "replay_compaction": conversations.replay_compaction,
     "ingest_messages": ingest.ingest_messages,
     "ingest_rpc_payloads": ingest.ingest_rpc_payloads,
+    "stream_merge_messages": streams.stream_merge_messages,
+    "stream_thread_snapshot": streams.stream_thread_snapshot,
+    "stream_plan_status": streams.stream_plan_status,
+    "tool_calls_per_hour_stream": streams.tool_calls_per_hour_stream,
     "parse_skill_metadata": skills_and_plans.parse_skill_metadata,
     "skill_index": skills_and_plans.skill_index,
     "extract_skill_route": skills_and_plans.extract_skill_route,

@@ -1,0 +1,79 @@
+"""Idempotent keyed upserts into bucket-partitioned Parquet stores.
+
+Structured Streaming jobs hand every micro-batch to :func:`upsert`.  For the
+keys present in the batch, the stored rows and the new rows are combined by
+a caller-supplied function (for example the message merge), and only the
+touched buckets are rewritten.  Because the combine functions are
+idempotent, replaying a micro-batch after a failure rewrites the same
+content, so the store plus the streaming checkpoint give exactly-once
+results without a transactional table format.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "store_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert(batch: DataFrame, path: str, key: str, combine: Callable[[DataFrame], DataFrame],
+           buckets: int = 64) -> DataFrame:
+    """Replace the stored rows of every ``key`` in ``batch`` by ``combine(stored ∪ batch)``.
+
+    Returns the new rows of the touched keys (materialised).
+    """
+    spark = batch.sparkSession
+    old = read_store(spark, path)
+    if old is None:
+        combined = combine(batch)
+        out = combined.withColumn(BUCKET, bucket_of(key, buckets))
+    else:
+        keyed = batch.withColumn(BUCKET, bucket_of(key, buckets))
+        touched_buckets = keyed.select(BUCKET).distinct()
+        touched_keys = keyed.select(key).distinct()
+        in_buckets = old.join(touched_buckets, BUCKET, "left_semi")
+        stored = in_buckets.join(touched_keys, key, "left_semi").drop(BUCKET)
+        others = in_buckets.join(touched_keys, key, "left_anti")
+        combined = combine(stored.unionByName(batch, allowMissingColumns=True))
+        out = combined.withColumn(BUCKET, bucket_of(key, buckets)).unionByName(others)
+    # Materialise before overwriting the folder that ``others`` is read from.
+    out = out.checkpoint(eager=True)
+    (out.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET).parquet(path))
+    return out.join(batch.select(key).distinct(), key, "left_semi").drop(BUCKET)
+
+
+def read_stream(spark: SparkSession, source_dir: str, schema, file_glob: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``source_dir`` restricted to files matching ``file_glob``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
+
+
+def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool = True):
+    """Start ``stream`` with ``handle`` per micro-batch; with ``available_now`` wait until it has drained."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.start()
+    return query
