@@ -56,6 +56,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "route_tool_calls": tools.route_tool_calls,
     "parse_call_arguments": tools.parse_call_arguments,
     "screen_call_arguments": tools.screen_call_arguments,
+    "screen_model_sql": tools.screen_model_sql,
+    "run_model_sql": tools.run_model_sql,
     "replay_compaction": conversations.replay_compaction,
     "ingest_messages": ingest.ingest_messages,
     "ingest_rpc_payloads": ingest.ingest_rpc_payloads,

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlake.operators import tools as ops
+from agentlake.operators import model_sql, tools as ops
 from agentlake.operators.messages import explode_tool_calls, merge_messages
-from agentlake.sources.tables import read_table
+from agentlake.sources.tables import read_table, table_path
 
 
 def _calls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,3 +61,18 @@ def parse_call_arguments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def screen_call_arguments(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.screen_call_arguments(_calls(spark, base_dir))
+
+
+def screen_model_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which model-written query texts are single read-only queries."""
+    return model_sql.screen_model_sql(_calls(spark, base_dir))
+
+
+# Business tables a model-written query may read.
+QUERY_TABLES = ("employees", "projects", "hr_records", "service_cases")
+
+
+def run_model_sql(spark: SparkSession, base_dir: str, row_cap: int = model_sql.DEFAULT_ROW_CAP) -> DataFrame:
+    """Run the safe model-written queries once each, capped, and join the results back to the calls."""
+    tables = {name: table_path(base_dir, name) for name in QUERY_TABLES}
+    return model_sql.run_model_sql(_calls(spark, base_dir), tables, row_cap, model_sql.CHILD_TABLE_VIEWS)
