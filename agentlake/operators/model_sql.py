@@ -13,6 +13,7 @@ is joined back to every call that sent the same text.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ CHILD_TABLE_VIEWS = {
 
 
 def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str], row_cap: int,
-                views: Mapping[str, str] | None = None) -> list[tuple]:
+                views: Mapping[str, str] | None = None, concurrency: int = 16) -> list[tuple]:
     """Run each text in an isolated session whose only tables are ``tables`` (name -> Parquet path)
     and ``views`` (name -> SQL over those tables).
 
@@ -108,14 +109,17 @@ def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str]
         reader.parquet(path).createOrReplaceTempView(name)
     for name, sql in (views or {}).items():
         session.sql(sql).createOrReplaceTempView(name)
-    out = []
-    for text in texts:
+
+    def run(text: str) -> tuple:
         try:
             rows = session.sql(text).limit(row_cap).toJSON().collect()
-            out.append((text, "ok", len(rows), "[" + ",".join(rows) + "]", None))
+            return text, "ok", len(rows), "[" + ",".join(rows) + "]", None
         except Exception as exc:
-            out.append((text, "error", None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
-    return out
+            return text, "error", None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+
+    # Each query is a small job; submitting several at once keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        return list(pool.map(run, texts))
 
 
 def run_model_sql(calls: DataFrame, tables: Mapping[str, str], row_cap: int = DEFAULT_ROW_CAP,

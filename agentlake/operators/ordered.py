@@ -43,28 +43,32 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     column holds the sum of that expression over the group's rows at or
     before the row (ties in ``order`` are broken arbitrarily, so ``order``
     should be unique within a group).
+
+    One window pass over ``(group, bucket)`` yields both the running sums
+    inside each bucket and each bucket's total; the totals (one row per
+    bucket) are prefix-summed per group and joined back.  Both branches
+    read the same windowed stage, which Spark computes once and reuses.
     """
     group = list(group)
-    tmp = {name: f"__v_{name}" for name in sums}
+    names = list(sums)
     base = df.withColumn("__bucket", bucket)
-    for name, expr in sums.items():
-        base = base.withColumn(tmp[name], expr.cast("long"))
-
-    per_bucket = base.groupBy(*group, "__bucket").agg(
-        *[F.sum(tmp[n]).alias(tmp[n]) for n in sums])
+    for name in names:
+        base = base.withColumn(f"__v_{name}", sums[name].cast("long"))
+    part = Window.partitionBy(*group, "__bucket")
+    inside = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base.select(
+        "*",
+        *[F.sum(f"__v_{n}").over(inside).alias(f"__loc_{n}") for n in names],
+        *[F.sum(f"__v_{n}").over(part).alias(f"__tot_{n}") for n in names])
+    totals = local.groupBy(*group, "__bucket").agg(*[F.first(f"__tot_{n}").alias(f"__tot_{n}") for n in names])
     earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    offsets = totals.select(
         *group, "__bucket",
-        *[F.coalesce(F.sum(tmp[n]).over(earlier), F.lit(0)).alias(f"__off_{n}") for n in sums])
-
-    inside = Window.partitionBy(*group, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = base.select(
-        "*", *[F.sum(tmp[n]).over(inside).alias(f"__loc_{n}") for n in sums])
-    joined = local.join(offsets, [*group, "__bucket"], "inner")
-    out = joined
-    for n in sums:
+        *[F.coalesce(F.sum(f"__tot_{n}").over(earlier), F.lit(0)).alias(f"__off_{n}") for n in names])
+    out = local.join(offsets, [*group, "__bucket"], "inner")
+    for n in names:
         out = out.withColumn(n, (F.col(f"__loc_{n}") + F.col(f"__off_{n}")).cast("long"))
-    drop = ["__bucket", *tmp.values(), *[f"__loc_{n}" for n in sums], *[f"__off_{n}" for n in sums]]
+    drop = ["__bucket"] + [f"__{k}_{n}" for n in names for k in ("v", "loc", "tot", "off")]
     return out.drop(*drop)
 
 

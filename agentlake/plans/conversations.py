@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agentlake.operators import activity, compaction, context, messages as msg
-from agentlake.session import work_path
+from agentlake.session import checkpoint_root, work_path
 from agentlake.sources.tables import read_table
 
 
 def merged_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The message log with re-sent history upserted by message id (not materialised)."""
-    return msg.merge_messages(read_table(spark, base_dir, "messages"))
+    """The message log with re-sent history upserted by message id.
+
+    The merge is materialised once in the checkpoint folder: the reports
+    read it several times (ordering passes, joins), and re-running the
+    sort-based merge for each read would cost far more than one write.
+    """
+    checkpoint_root(spark)
+    return msg.merge_messages(read_table(spark, base_dir, "messages")).checkpoint(eager=True)
 
 
 def merge_messages(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

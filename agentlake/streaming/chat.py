@@ -33,6 +33,7 @@ from agentlake.operators.context import NOTES_HEADER, default_thread
 CHAT_OUTPUT = ("request_id long, thread_id string, reply string, tool_calls array<string>, calls_so_far long, "
                "steps int, elapsed_ms long, error string")
 CHAT_STATE = "history string, calls long, notes string"
+INPUT_COLUMNS = ["kind", "request_id", "message", "fact", "arrival_file", "arrival_row"]
 
 
 def _context(policy: str, system: str, notes: list[str], history: list[dict], header: str) -> list[dict]:
@@ -66,25 +67,31 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
             history, notes = json.loads(saved_history), json.loads(saved_notes)
         else:
             history, calls, notes = [], 0, []
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_file", "arrival_row"], kind="stable")
+        # Plain Python rows: per-group pandas sorting and iteration cost more than the work itself.
+        records = []
+        for pdf in batches:
+            records.extend(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
+        records.sort(key=lambda r: (r[4], r[5]))
         out = []
-        for r in rows.itertuples(index=False):
-            if r.kind == "note":
-                if r.fact is not None:
-                    notes.append(r.fact)
+        for kind, request_id, message, fact, _file, _row in records:
+            if kind == "note":
+                if isinstance(fact, str):
+                    notes.append(fact)
                 continue
+            request_id = int(request_id)
+            message = message if isinstance(message, str) else None
             start = clock()
             before = list(history)
             if policy == "chat" and not history:
                 history.append({"role": "system", "content": system})
-            history.append({"role": "user", "content": r.message})
+            history.append({"role": "user", "content": message})
             context = _context(policy, system, notes, history, header)
             try:
                 result = inf.run_agent(model, context, specs, registry.dispatch, max_steps, False, retries,
                                        inf.BACKOFF, sleep)
             except inf.ModelError as exc:
                 history = before
-                out.append((r.request_id, thread_id, None, None, calls, None, int((clock() - start) * 1000),
+                out.append((request_id, thread_id, None, None, calls, None, int((clock() - start) * 1000),
                             str(exc)))
                 continue
             history.extend(result["log"][len(context):])
@@ -101,7 +108,7 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
                 except inf.ModelError:
                     pass
             reply = history[-1].get("content") if history else None
-            out.append((r.request_id, thread_id, reply, result["tool_calls"], calls, result["steps"],
+            out.append((request_id, thread_id, reply, result["tool_calls"], calls, result["steps"],
                         int((clock() - start) * 1000), None))
         state.update((json.dumps(history, ensure_ascii=False), calls, json.dumps(notes, ensure_ascii=False)))
         if out:
