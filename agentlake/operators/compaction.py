@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from agentlake.functions.text import nonempty_array
 from agentlake.operators.ordered import running_sums, seq_bucket
+from agentlake.session import materialize
 
 THRESHOLD = 12
 KEEP = 4
@@ -42,7 +43,7 @@ def history_positions(merged: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's result in the checkpoint folder so lineage stays short."""
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def replay_compaction(merged: DataFrame, threshold: int = THRESHOLD, keep: int = KEEP) -> DataFrame:

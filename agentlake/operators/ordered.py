@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agentlake.session import materialize
+
 # Rows of one group that one window task may hold, as a bucket width in
 # units of the ordering key (a dense key gives at most this many rows).
 DEFAULT_BUCKET_WIDTH = 1 << 16
@@ -79,9 +81,22 @@ def row_numbers(df: DataFrame, group: Sequence[str], order: Sequence[Column | st
 
 
 def rank_all(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFrame:
-    """Add a 1-based global position in ``order`` over an aggregated (one row per key) table.
-
-    Used only on tables that hold one row per dimension value (departments,
-    tool names, skills), after the heavy work has been aggregated away.
+    """Add a 1-based global position in ``order`` without sending all rows to one task.
+
+    The rows are range-partitioned and sorted by ``order``; a row's position
+    is the number of rows in earlier partitions plus its place in its own
+    partition.  Only one count per partition (a table bounded by the number
+    of partitions) is broadcast.  The sorted rows are checkpointed first so
+    that the counts and the numbering see the same partitioning.  ``order``
+    should be unique; ties are numbered in an arbitrary order.
     """
-    return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
+    sorted_rows = materialize(df.orderBy(*order)
+                              .withColumn("__pid", F.spark_partition_id())
+                              .withColumn("__mid", F.monotonically_increasing_id()))
+    counts = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return (sorted_rows.join(F.broadcast(offsets), "__pid")
+            .withColumn(out, (F.col("__off") + local + 1).cast("long"))
+            .drop("__pid", "__mid", "__off"))

@@ -21,7 +21,7 @@ from agentlake.operators.tools import merge_tool_catalogs
 from agentlake.session import work_path
 from agentlake.sources.tables import read_table
 from agentlake.streaming import chat
-from agentlake.streaming.keyed_store import read_stream
+from agentlake.streaming.epoch_log import read_stream
 from agentlake.sources.schemas import CHAT_REQUESTS, MEMORY_NOTES
 
 # Largest tool catalog that is shipped to every task (a model cannot take more tools than this anyway).

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agentlake.operators import activity, compaction, context, messages as msg
-from agentlake.session import checkpoint_root, work_path
+from agentlake.session import materialize, work_path
 from agentlake.sources.tables import read_table
 
 
@@ -16,8 +16,7 @@ def merged_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     read it several times (ordering passes, joins), and re-running the
     sort-based merge for each read would cost far more than one write.
     """
-    checkpoint_root(spark)
-    return msg.merge_messages(read_table(spark, base_dir, "messages")).checkpoint(eager=True)
+    return materialize(msg.merge_messages(read_table(spark, base_dir, "messages")))
 
 
 def merge_messages(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

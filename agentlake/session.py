@@ -58,3 +58,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         leaf.append(uuid.uuid4().hex)
     return "/".join([root.rstrip("/")] + leaf)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder now and return a DataFrame reading it back.
+
+    Used to cut lineage and to pin results that must not be recomputed
+    (model output, a partitioning that two branches must agree on).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

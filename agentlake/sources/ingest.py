@@ -8,11 +8,13 @@ same tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlake.functions.text import nonempty_array
-from agentlake.operators.tools import decode_rpc_payloads
+from agentlake.functions.text import is_json_object, nonempty_array
+from agentlake.operators.ordered import seq_bucket
+from agentlake.operators.tools import decode_payload
 from agentlake.sources.schemas import MESSAGES, RPC_PAYLOADS
 from agentlake.sources.thread_store import BUCKET_COLUMN, thread_bucket
 
@@ -43,7 +45,7 @@ def ingest_messages(spark: SparkSession, source: str, out_dir: str) -> DataFrame
     clean, bad = validate_messages(raw)
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     (clean.withColumn(BUCKET_COLUMN, thread_bucket("thread_id"))
-     .repartition(BUCKET_COLUMN)
+     .repartition(BUCKET_COLUMN, seq_bucket("seq"))
      .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{out_dir}/messages"))
     return spark.read.parquet(f"{out_dir}/messages").select(*MESSAGES.fieldNames())
 
@@ -67,13 +69,20 @@ def envelope_fields(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_rpc_payloads(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Decode raw response bodies; write ``out_dir/payloads`` and ``out_dir/quarantine``."""
+    """Decode raw response bodies; write ``out_dir/payloads`` and ``out_dir/quarantine``.
+
+    Bodies are decoded once (the decode scans every line of bodies up to
+    tens of KB) and kept for the two writes that follow.
+    """
     raw = spark.read.schema(RPC_PAYLOADS).parquet(source)
-    decoded = decode_rpc_payloads(raw.select("payload_id", "server", "method", "body"))
-    undecodable = decoded.filter(F.col("payload").isNotNull() & ~F.col("valid"))
-    (undecodable.join(raw.select("payload_id", "body"), "payload_id", "inner")
-     .withColumn("reason", F.lit("payload is not a JSON object"))
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    kept = decoded.filter(F.col("payload").isNull() | F.col("valid"))
-    envelope_fields(kept).write.mode("overwrite").parquet(f"{out_dir}/payloads")
+    decoded = raw.select("payload_id", "server", "method", "body", decode_payload("body").alias("payload"))
+    decoded = decoded.withColumn("valid", is_json_object("payload")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (decoded.filter(F.col("payload").isNotNull() & ~F.col("valid"))
+         .select("payload_id", "server", "method", "body", F.lit("payload is not a JSON object").alias("reason"))
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+        kept = decoded.filter(F.col("payload").isNull() | F.col("valid"))
+        envelope_fields(kept).write.mode("overwrite").parquet(f"{out_dir}/payloads")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out_dir}/payloads")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agentlake.operators import agents, inference as inf
 from agentlake.streaming import chat
-from agentlake.streaming.keyed_store import read_stream
+from agentlake.streaming.epoch_log import read_stream
 from agentlake.sources.schemas import CHAT_REQUESTS
 from tests.helpers import call, messages
 

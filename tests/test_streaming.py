@@ -65,8 +65,9 @@ def test_replayed_batch_changes_nothing(spark, sf001, landing):
     root, first, _ = landing
     store = os.path.join(root, "store")
     raw = read_table(spark, sf001, "messages")
-    jobs.upsert_messages(raw, store)
-    jobs.upsert_messages(raw, store)
+    jobs.append_messages(raw, store, 0)
+    jobs.append_messages(raw, store, 0)
+    jobs.append_messages(raw, store, 1)
     got = jobs.read_merged(spark, store)
     assert canon(got.collect()) == canon(msg.merge_messages(raw).collect())
 
