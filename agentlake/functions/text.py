@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Characters Python's str.isspace() accepts: Unicode White_Space plus the
 # information separators U+001C..U+001F.
 PY_SPACE = r"[\s\x{1c}-\x{1f}]"
+# The same set as a string (no white-space character lies above U+3000), for trim().
+PY_WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _c(col: str | Column) -> Column:
@@ -21,13 +23,13 @@ def _c(col: str | Column) -> Column:
 
 
 def py_strip(col: str | Column) -> Column:
-    """Python ``str.strip()``: remove Unicode white space at both ends."""
-    return F.regexp_replace(_c(col), rf"(?U)^{PY_SPACE}+|{PY_SPACE}+$", "")
+    """Python ``str.strip()``: remove Unicode white space at both ends (a character-set trim, no regex)."""
+    return F.trim(_c(col), F.lit(PY_WHITESPACE))
 
 
 def py_lstrip(col: str | Column) -> Column:
     """Python ``str.lstrip()``."""
-    return F.regexp_replace(_c(col), rf"(?U)^{PY_SPACE}+", "")
+    return F.ltrim(_c(col), F.lit(PY_WHITESPACE))
 
 
 def crlf_to_lf(col: str | Column) -> Column:

@@ -73,10 +73,9 @@ def replay_compaction(merged: DataFrame, threshold: int = THRESHOLD, keep: int =
     while True:
         new = (chain.join(jumps, ["thread_id", "k"], "inner")
                .select("thread_id", F.col("j").alias("k"), (F.col("depth") + step).alias("depth")))
-        new = _cut(new)
-        if new.isEmpty():
-            break
         chain = _cut(chain.unionByName(new))
+        if chain.filter(F.col("depth") >= step).isEmpty():
+            break
         jumps = _cut(jumps.alias("a").join(jumps.alias("b"), (F.col("a.thread_id") == F.col("b.thread_id"))
                                            & (F.col("a.j") == F.col("b.k")), "inner")
                      .select(F.col("a.thread_id").alias("thread_id"), F.col("a.k").alias("k"),

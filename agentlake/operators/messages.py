@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agentlake.functions.text import PY_SPACE, nonempty_array
+from agentlake.functions.text import nonempty_array, py_lstrip
 from agentlake.operators.ordered import running_sums, seq_bucket
 
 MESSAGE_COLUMNS = ["thread_id", "seq", "message_id", "ts", "role", "content", "tool_call_id", "tool_calls"]
@@ -101,7 +101,7 @@ def pair_tool_results(merged: DataFrame) -> DataFrame:
 def is_error_result(content: str | Column) -> Column:
     """Tool output that reports a failure: starts (after white space) with 'error' or '[registry]'."""
     c = F.col(content) if isinstance(content, str) else content
-    head = F.regexp_replace(c, rf"(?U)^{PY_SPACE}+", "")
+    head = py_lstrip(c)
     return F.coalesce(F.lower(head).startswith("error") | head.startswith("[registry]"), F.lit(False))
 
 

@@ -36,8 +36,8 @@ def decode_payload(body: str = "body"):
     text = py_strip(F.col(body))
     lines = F.split(text, r"\r\n|\r|\n")
     data = F.filter(
-        F.transform(lines, lambda ln: F.when(py_strip(ln).startswith("data:"),
-                                             py_strip(F.substring(py_strip(ln), 6, 1 << 30)))),
+        F.transform(F.transform(lines, py_strip),
+                    lambda ln: F.when(ln.startswith("data:"), py_strip(F.substring(ln, 6, 1 << 30)))),
         lambda d: d.isNotNull() & (d != "") & (d != "[DONE]"))
     return (F.when(F.col(body).isNull() | (text == ""), F.lit(None).cast("string"))
             .when(text.startswith("{"), text)
