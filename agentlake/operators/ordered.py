@@ -44,7 +44,8 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     value in ``sums`` is a numeric column expression over ``df``; each output
     column holds the sum of that expression over the group's rows at or
     before the row (ties in ``order`` are broken arbitrarily, so ``order``
-    should be unique within a group).
+    should be unique within a group).  Null values count as 0; the
+    ``group`` columns must not be null.
 
     One window pass over ``(group, bucket)`` yields both the running sums
     inside each bucket and each bucket's total; the totals (one row per
@@ -55,7 +56,7 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     names = list(sums)
     base = df.withColumn("__bucket", bucket)
     for name in names:
-        base = base.withColumn(f"__v_{name}", sums[name].cast("long"))
+        base = base.withColumn(f"__v_{name}", F.coalesce(sums[name].cast("long"), F.lit(0)))
     part = Window.partitionBy(*group, "__bucket")
     inside = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = base.select(

@@ -72,6 +72,7 @@ def test_turn_responses_cumulative_tool_names(spark):
 
 def test_label_steps_and_unanswered_turns(spark):
     df = messages(spark, [
+        ("t", 0, None, "no role"),
         ("t", 1, "system", "s"),
         ("t", 2, "user", "q1"),
         ("t", 3, "assistant", "", None, [call("c1", "f")]),
@@ -82,6 +83,7 @@ def test_label_steps_and_unanswered_turns(spark):
         ("t", 8, "tool", "error: boom", "c2"),
     ])
     labels = {r.seq: r for r in msg.label_steps(df, max_steps=1).collect()}
+    assert (labels[0].turn_no, labels[0].step_no, labels[0].label) == (0, 0, None)
     assert (labels[1].turn_no, labels[1].step_no, labels[1].label) == (0, 0, None)
     assert (labels[3].label, labels[4].label, labels[5].label) == ("THINK", "OBSERVE", "END_TURN")
     assert labels[5].step_no == 2 and labels[5].over_budget and labels[5].turn_answered

@@ -18,3 +18,9 @@ def test_every_reference_sql_has_a_job():
 def test_job_matches_reference_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
     assert_matches(df, reference_sql.load(name), sf001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    assert_matches(JOBS[name](spark, odd), reference_sql.load(name), odd)
