@@ -134,3 +134,19 @@ def run_model_sql(calls: DataFrame, tables: Mapping[str, str], row_cap: int = DE
         "thread_id", "seq", "call_pos", "sql", "safe", "reason", "spark_sql",
         F.when(F.col("safe"), F.col("status")).otherwise(F.lit("rejected")).alias("status"),
         "rows", "result", "error")
+
+
+def execute_query(spark: SparkSession, sql: str, args: Mapping[str, object] | None = None,
+                  row_cap: int | None = None) -> DataFrame:
+    """Run one ad-hoc read-only Spark SQL query (named parameters via ``args``), optionally capped.
+
+    The text is screened with the same rules as model-written SQL before
+    Spark sees it, because ``spark.sql`` runs commands eagerly.
+    """
+    probe = spark.createDataFrame([(sql,)], "sql string")
+    safe, reason = screen_sql(F.col("sql"))
+    verdict = probe.select(safe.alias("safe"), reason.alias("reason")).first()
+    if not verdict.safe:
+        raise ValueError(f"not a single read-only query: {verdict.reason}")
+    df = spark.sql(sql, args=dict(args)) if args else spark.sql(sql)
+    return df.limit(row_cap) if row_cap is not None else df

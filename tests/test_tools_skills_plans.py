@@ -136,3 +136,25 @@ def test_plan_replay_rules(spark):
     rendered = {r.run_id: r.checklist for r in plan_log.render_plans(plan_log.replay_plan_updates(ev)).collect()}
     assert rendered["r"] == "[x] 1. t1\n[ ] 2. t2\n[ ] 3. t3"
     assert rendered["q"] == "[ ] 1. a\n[ ] 2. None"
+
+
+def test_screen_and_execute_ad_hoc_sql(spark):
+    from agentlake.operators import model_sql
+    rows = spark.createDataFrame([(s,) for s in [
+        "SELECT 1", "with x as (select 1 a) select * from x;", "SELECT 1; DROP TABLE t", "DELETE FROM t",
+        "SELECT * INTO t2 FROM t", "SELECT 'drop table t' AS s", "  ", None, "-- note\nSELECT 2"]], "sql string")
+    safe, reason = model_sql.screen_sql(F.col("sql"))
+    got = [(r.safe, r.reason) for r in rows.select(safe.alias("safe"), reason.alias("reason")).collect()]
+    assert [g[0] for g in got] == [True, True, False, False, False, True, False, False, True]
+    assert got[2][1] == "more than one statement" and got[4][1] == "forbidden keyword into"
+    spark.range(5).createOrReplaceTempView("numbers")
+    assert model_sql.execute_query(spark, "SELECT id FROM numbers WHERE id > :lo", {"lo": 2}).count() == 2
+    try:
+        model_sql.execute_query(spark, "DROP VIEW numbers")
+        raise AssertionError("a command was accepted")
+    except ValueError:
+        pass
+    sql = spark.createDataFrame([("SELECT TOP 5 name FROM [employees] WHERE status = N'x' AND d < GETDATE()",)],
+                                "sql string")
+    assert sql.select(model_sql.to_spark_sql(F.col("sql"))).first()[0] == \
+        "SELECT name FROM `employees` WHERE status = 'x' AND d < current_timestamp() LIMIT 5"
