@@ -59,6 +59,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "screen_model_sql": tools.screen_model_sql,
     "run_model_sql": tools.run_model_sql,
     "replay_compaction": conversations.replay_compaction,
+    "tool_call_latency_by_tool": conversations.tool_call_latency_by_tool,
+    "request_retries": conversations.request_retries,
     "ingest_messages": ingest.ingest_messages,
     "ingest_rpc_payloads": ingest.ingest_rpc_payloads,
     "stream_merge_messages": streams.stream_merge_messages,

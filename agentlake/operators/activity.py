@@ -53,3 +53,43 @@ def approx_distinct_threads_by_tool(merged: DataFrame, rsd: float = 0.01) -> Dat
     return explode_tool_calls(merged).groupBy("tool_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.approx_count_distinct("thread_id", rsd).alias("threads"))
+
+
+def tool_call_latency_by_tool(merged: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per tool name: paired calls and approximate median, 95th percentile and largest time to result.
+
+    A call's time is from its assistant row's ``ts`` to the ``ts`` of each
+    ``tool`` row answering it (same thread and call id), in milliseconds.
+    """
+    calls = merged.select("thread_id", F.col("ts").alias("call_ts"), F.explode("tool_calls").alias("c")).select(
+        "thread_id", "call_ts", F.col("c.id").alias("call_id"), F.col("c.function.name").alias("tool_name"))
+    calls = calls.filter(F.col("call_id").isNotNull() & F.col("tool_name").isNotNull() & (F.col("tool_name") != ""))
+    results = merged.filter((F.col("role") == "tool") & F.col("tool_call_id").isNotNull()).select(
+        "thread_id", F.col("tool_call_id").alias("call_id"), F.col("ts").alias("result_ts"))
+    paired = calls.join(results, ["thread_id", "call_id"], "inner").select(
+        "tool_name", elapsed_ms("call_ts", "result_ts").alias("ms"))
+    return paired.groupBy("tool_name").agg(
+        F.count(F.lit(1)).alias("paired"),
+        F.percentile_approx("ms", [0.5, 0.95], accuracy).alias("_p"),
+        F.max("ms").alias("max_ms"),
+    ).select("tool_name", "paired", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), "max_ms")
+
+
+def request_retries(requests: DataFrame) -> DataFrame:
+    """Client retries: the same message sent again to the same thread under new request ids.
+
+    Redelivered copies (same request id) count once.  One row per
+    (thread, message) sent under two or more request ids: the first request
+    by arrival time (then id), how many requests there were, and the time
+    from the first to the last.
+    """
+    distinct = requests.dropDuplicates(["request_id"]).select(
+        F.when(F.col("thread_id").isNull() | (F.col("thread_id") == ""), F.lit("default"))
+        .otherwise(F.col("thread_id")).alias("thread_id"), "message", "request_id", "received_at")
+    groups = distinct.filter(F.col("message").isNotNull()).groupBy("thread_id", "message").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min(F.struct("received_at", "request_id")).alias("_first"),
+        F.max("received_at").alias("_last"))
+    return groups.filter(F.col("requests") >= 2).select(
+        "thread_id", "message", F.col("_first.request_id").alias("first_request_id"), "requests",
+        elapsed_ms("_first.received_at", "_last").alias("span_ms"))

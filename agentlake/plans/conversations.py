@@ -95,3 +95,11 @@ def seed_system_prompt(spark: SparkSession, base_dir: str, system: str = context
 def replay_compaction(spark: SparkSession, base_dir: str, threshold: int = compaction.THRESHOLD,
                       keep: int = compaction.KEEP) -> DataFrame:
     return compaction.replay_compaction(merged_messages(spark, base_dir), threshold, keep)
+
+
+def tool_call_latency_by_tool(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.tool_call_latency_by_tool(merged_messages(spark, base_dir))
+
+
+def request_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.request_retries(read_table(spark, base_dir, "chat_requests"))

@@ -58,3 +58,26 @@ def test_turn_elapsed_percentiles(spark, sf001):
         assert r.turns == len(per_month[r.month_start])
         assert within(r.p50_ms, per_month[r.month_start], 0.5)
         assert within(r.p95_ms, per_month[r.month_start], 0.95)
+
+
+def test_tool_call_latency(spark, sf001):
+    merged = msg.merge_messages(read_table(spark, sf001, "messages")).collect()
+    ts = {(r.thread_id, r.seq): r.ts for r in merged}
+    results = defaultdict(list)
+    for r in merged:
+        if r.role == "tool" and r.tool_call_id is not None:
+            results[(r.thread_id, r.tool_call_id)].append(r.ts)
+    values = defaultdict(list)
+    for r in merged:
+        for c in r.tool_calls or []:
+            name = c.function.name
+            if c.id is None or not name:
+                continue
+            for rts in results.get((r.thread_id, c.id), []):
+                micros = (rts - ts[(r.thread_id, r.seq)]).total_seconds() * 1_000_000
+                values[name].append(int(round(micros)) // 1000 if micros >= 0 else -((-int(round(micros))) // 1000))
+    got = {r.tool_name: r for r in JOBS["tool_call_latency_by_tool"](spark, sf001).collect()}
+    assert set(got) == set(values)
+    for name, vals in values.items():
+        assert got[name].paired == len(vals) and got[name].max_ms == max(vals)
+        assert within(got[name].p50_ms, vals, 0.5) and within(got[name].p95_ms, vals, 0.95)
