@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def token_usage(completions: DataFrame) -> DataFrame:
-    """Per (model, purpose): calls, failures, calls reporting usage, and token sums as reported."""
+def token_usage(completions: DataFrame, by: Sequence[str] = ("model", "purpose")) -> DataFrame:
+    """Per ``by`` key (default model and purpose): calls, failures, calls reporting usage, token sums.
+
+    Totals are summed as reported, not recomputed from their parts.
+    """
     def total(col: str):
         return F.coalesce(F.sum(col), F.lit(0)).cast("long").alias(col)
 
-    return completions.groupBy("model", "purpose").agg(
+    return completions.groupBy(*by).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count("error").alias("failed"),
         F.count("total_tokens").alias("with_usage"),
