@@ -167,3 +167,34 @@ def test_stream_chat_keeps_memory_across_restart(spark):
     assert got[4].reply == "users=3 system=True"
     assert got[2].thread_id == "default" and got[5].thread_id == "default" and got[5].reply == "users=2 system=True"
     assert json.loads(json.dumps(got[4].tool_calls)) == []
+
+
+class Counting:
+    """Made up for the test: a summariser that echoes the transcript's size and first line."""
+
+    def __call__(self, messages, tools=None, max_tokens=None, **options):
+        text = messages[-1]["content"]
+        return {"content": f"{len(text.splitlines())}|{text.splitlines()[0] if text else ''}"}
+
+
+def test_compact_history_matches_a_per_thread_replay(spark, sf0001):
+    from agentlake.sources.tables import read_table
+    from agentlake.operators.messages import merge_messages
+    merged = merge_messages(read_table(spark, sf0001, "messages"))
+    threads = {}
+    for r in merged.collect():
+        threads.setdefault(r.thread_id, []).append(r)
+    expected = set()
+    for tid, rows in threads.items():
+        rows.sort(key=lambda r: r.seq)
+        if len(rows) < 12:
+            expected |= {(tid, i, r.seq, r.role, r.content, False) for i, r in enumerate(rows, start=1)}
+            continue
+        old, kept = rows[:-4], rows[-4:]
+        lines = [f"{r.role}: {r.content}" for r in old if r.role is not None and r.content]
+        text = "\n".join(lines)
+        summary = f"{len(text.splitlines())}|{text.splitlines()[0] if text else ''}"
+        expected.add((tid, 1, None, "assistant", agents.SUMMARY_PREFIX + summary, True))
+        expected |= {(tid, i, r.seq, r.role, r.content, False) for i, r in enumerate(kept, start=2)}
+    got = {tuple(r) for r in agents.compact_history(merged, lambda _n: Counting()).collect()}
+    assert got == expected
