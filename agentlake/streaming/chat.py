@@ -33,7 +33,7 @@ from agentlake.operators.context import NOTES_HEADER, default_thread
 CHAT_OUTPUT = ("request_id long, thread_id string, reply string, tool_calls array<string>, calls_so_far long, "
                "steps int, elapsed_ms long, error string")
 CHAT_STATE = "history string, calls long, notes string"
-INPUT_COLUMNS = ["kind", "request_id", "message", "fact", "arrival_file", "arrival_row"]
+INPUT_COLUMNS = ["kind", "request_id", "message", "fact", "arrival_file", "arrival_row", "event_time"]
 
 
 def _context(policy: str, system: str, notes: list[str], history: list[dict], header: str) -> list[dict]:
@@ -71,9 +71,15 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
         records = []
         for pdf in batches:
             records.extend(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
-        records.sort(key=lambda r: (r[4], r[5]))
+        # The service answers in arrival order; the memory agent interleaves notes and
+        # requests by their own timestamps (arrival order breaks ties).
+        if policy == "chat":
+            records.sort(key=lambda r: (r[4], r[5]))
+        else:
+            records.sort(key=lambda r: (r[6] is None or r[6] != r[6], r[6] if r[6] == r[6] and r[6] is not None else 0,
+                                        r[4], r[5]))
         out = []
-        for kind, request_id, message, fact, _file, _row in records:
+        for kind, request_id, message, fact, _file, _row, _time in records:
             if kind == "note":
                 if isinstance(fact, str):
                     notes.append(fact)
@@ -131,11 +137,13 @@ def chat_rows(requests: DataFrame, notes: DataFrame | None = None) -> DataFrame:
     """Requests (deduplicated by id, thread defaulted) and optional notes as one keyed stream."""
     reqs = requests.dropDuplicates(["request_id"]).select(
         F.lit("request").alias("kind"), "request_id", default_thread().alias("thread_id"), "message",
-        F.lit(None).cast("string").alias("fact"), "arrival_file", "arrival_row")
+        F.lit(None).cast("string").alias("fact"), "arrival_file", "arrival_row",
+        F.unix_micros("received_at").alias("event_time"))
     if notes is None:
         return reqs
     nts = notes.select(F.lit("note").alias("kind"), F.lit(None).cast("long").alias("request_id"), "thread_id",
-                       F.lit(None).cast("string").alias("message"), "fact", "arrival_file", "arrival_row")
+                       F.lit(None).cast("string").alias("message"), "fact", "arrival_file", "arrival_row",
+                       F.unix_micros("noted_at").alias("event_time"))
     return reqs.unionByName(nts)
 
 
