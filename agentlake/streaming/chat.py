@@ -43,6 +43,13 @@ def _context(policy: str, system: str, notes: list[str], history: list[dict], he
     return [{"role": "system", "content": content}] + list(history)
 
 
+def _time_key(value) -> tuple:
+    """Sort key for a microsecond timestamp that may be missing (None or NaN from pandas): missing last."""
+    if value is None or value != value:
+        return (1, 0)
+    return (0, int(value))
+
+
 def _transcript(messages: list[dict]) -> str:
     return "\n".join(f"{m['role']}: {m.get('content')}" for m in messages if m.get("content") and m.get("role"))
 
@@ -76,8 +83,7 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
         if policy == "chat":
             records.sort(key=lambda r: (r[4], r[5]))
         else:
-            records.sort(key=lambda r: (r[6] is None or r[6] != r[6], r[6] if r[6] == r[6] and r[6] is not None else 0,
-                                        r[4], r[5]))
+            records.sort(key=lambda r: (_time_key(r[6]), r[4], r[5]))
         out = []
         for kind, request_id, message, fact, _file, _row, _time in records:
             if kind == "note":
