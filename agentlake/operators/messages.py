@@ -133,34 +133,39 @@ def thread_snapshot(merged: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def annotate_steps(merged: DataFrame) -> DataFrame:
-    """Add per-row turn and step numbers, the step label and the row's named calls.
+    """Add per-row turn numbers, running counts, the step label and the row's named calls.
 
-    ``turn_no`` counts user rows at or before the row; ``step_no`` counts
-    assistant rows of the same turn at or before it; ``names`` are the row's
-    non-empty tool names; ``calls_cum`` counts such names in the thread
-    through the row.
+    ``turn_no`` counts user rows at or before the row; ``assistants_cum``
+    counts assistant rows at or before it; ``names`` are the row's non-empty
+    tool names; ``calls_cum`` counts such names in the thread through the row.
+    All three counts come from one skew-safe running-sum pass.
     """
     is_user = (F.col("role") == "user").cast("int")
-    is_assistant = F.col("role") == "assistant"
+    is_assistant = F.coalesce(F.col("role") == "assistant", F.lit(False))
     label = (F.when(is_assistant & nonempty_array("tool_calls"), "THINK")
              .when(is_assistant, "END_TURN")
              .when(F.col("role") == "tool", "OBSERVE"))
-    base = merged.select("*", label.alias("label"),
+    base = merged.select("*", label.alias("label"), is_assistant.alias("is_assistant"),
                          F.coalesce(call_names("tool_calls"), F.array().cast("array<string>")).alias("names"))
-    by_thread = running_sums(base, ["thread_id"], ["seq"], seq_bucket("seq"), {
-        "turn_no": is_user, "calls_cum": F.size("names")})
-    return running_sums(by_thread, ["thread_id", "turn_no"], ["seq"], seq_bucket("seq"), {
-        "step_no": F.coalesce(is_assistant, F.lit(False)).cast("int")})
+    return running_sums(base, ["thread_id"], ["seq"], seq_bucket("seq"), {
+        "turn_no": is_user, "calls_cum": F.size("names"), "assistants_cum": is_assistant.cast("int")})
 
 
 def label_steps(merged: DataFrame, max_steps: int = 8) -> DataFrame:
-    """Turn number, step number, THINK/OBSERVE/END_TURN label and budget flag of every row."""
+    """Turn number, step number, THINK/OBSERVE/END_TURN label and budget flag of every row.
+
+    A row's step number is the thread's running assistant count minus that
+    count where its turn began; the turn's starting count and whether the
+    turn has a final answer come from one per-turn aggregate.
+    """
     rows = annotate_steps(merged)
-    answered = rows.groupBy("thread_id", "turn_no").agg(
-        F.max(F.coalesce(F.col("label") == "END_TURN", F.lit(False))).alias("turn_answered"))
-    return rows.join(answered, ["thread_id", "turn_no"], "inner").select(
-        "thread_id", "seq", F.col("turn_no").cast("long"), F.col("step_no").cast("long"), "label",
-        "turn_answered", (F.col("step_no") > F.lit(max_steps)).alias("over_budget"))
+    per_turn = rows.groupBy("thread_id", "turn_no").agg(
+        F.max(F.coalesce(F.col("label") == "END_TURN", F.lit(False))).alias("turn_answered"),
+        F.min(F.col("assistants_cum") - F.col("is_assistant").cast("long")).alias("turn_start"))
+    step_no = (F.col("assistants_cum") - F.col("turn_start")).cast("long")
+    return rows.join(per_turn, ["thread_id", "turn_no"], "inner").select(
+        "thread_id", "seq", F.col("turn_no").cast("long"), step_no.alias("step_no"), "label",
+        "turn_answered", (step_no > F.lit(max_steps)).alias("over_budget"))
 
 
 def turns(merged: DataFrame) -> DataFrame:
