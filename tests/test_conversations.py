@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -119,16 +121,17 @@ def _fold(rows, threshold, keep):
     return fires
 
 
-def test_replay_compaction_matches_a_sequential_fold(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("threshold,keep,block", [(12, 4, 4096), (12, 4, 8), (5, 4, 3), (20, 2, 8), (3, 1, 5)])
+def test_replay_compaction_matches_a_sequential_fold(spark, threshold, keep, block):
+    rng = random.Random(7 + threshold + block)
     rows, expected = [], {}
     for t in range(6):
         thread = [(s, rng.choice(["user", "assistant", "assistant", "tool", "system", None]), rng.random() < 0.4)
                   for s in range(1, rng.randint(5, 120))]
-        expected[f"t{t}"] = _fold(thread, 12, 4)
+        expected[f"t{t}"] = _fold(thread, threshold, keep)
         rows += [(f"t{t}", s, role, "x", None, [call("c", "f")] if calls else None) for s, role, calls in thread]
     got = {}
-    for r in compaction.replay_compaction(messages(spark, rows), 12, 4).collect():
+    for r in compaction.replay_compaction(messages(spark, rows), threshold, keep, block).collect():
         got.setdefault(r.thread_id, []).append((r.fire_no, r.seq, r.messages_before))
     for thread, fires in expected.items():
         assert sorted(got.get(thread, [])) == [(i + 1, s, h) for i, (s, h) in enumerate(fires)]
