@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from agentlake.operators import agents, context, inference as inf, skills
 from agentlake.operators.messages import MESSAGE_COLUMNS, merge_messages
 from agentlake.operators.tools import merge_tool_catalogs
-from agentlake.session import work_path
+from agentlake.session import materialize, work_path
 from agentlake.sources.tables import read_table
 from agentlake.streaming import chat
 from agentlake.streaming.epoch_log import read_stream
@@ -177,3 +177,27 @@ def memory_turns(spark: SparkSession, base_dir: str, model_factory: inf.ModelFac
                                      threshold, keep, retries=retries, sleep=sleep)
     rows = _chat_stream(spark, base_dir, requests_glob, notes_glob, max_files_per_trigger)
     return _run_chat(spark, rows, handler, "memory_turns", out, checkpoint, available_now)
+
+
+# Business tables the SQL tool may read, plus the HR child tables as views over hr_records.
+SQL_TOOL_TABLES = ("employees", "projects", "hr_records", "service_cases")
+
+
+def answer_questions_with_sql(spark: SparkSession, base_dir: str, model_factory: inf.ModelFactory,
+                              tools: Mapping[str, inf.Tool], max_steps: int = 8, force_finish: bool = False,
+                              system: str = DEFAULT_SYSTEM, out_dir: str | None = None, row_cap: int = 100,
+                              retries: int = 1, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Answer every distinct request; the query tool's SQL runs on the data set's tables between rounds."""
+    from agentlake.operators.agent_rounds import answer_in_rounds
+    from agentlake.operators.model_sql import CHILD_TABLE_VIEWS
+    from agentlake.sources.tables import table_path
+
+    names, specs = catalog_tools(spark, base_dir)
+    tables = {name: table_path(base_dir, name) for name in SQL_TOOL_TABLES}
+    runs = answer_in_rounds(questions(spark, base_dir, system), model_factory, tools, specs, tables, names,
+                            views=CHILD_TABLE_VIEWS, max_steps=max_steps, force_finish=force_finish,
+                            row_cap=row_cap, retries=retries, sleep=sleep)
+    runs = materialize(runs)
+    target = out_dir or work_path(spark, "answer_questions_with_sql")
+    inf.explode_log(runs).write.mode("overwrite").parquet(f"{target}/messages")
+    return runs.select("request_id", "answer", "steps", "tool_calls", "finished", "error")

@@ -198,3 +198,32 @@ def test_compact_history_matches_a_per_thread_replay(spark, sf0001):
         expected |= {(tid, i, r.seq, r.role, r.content, False) for i, r in enumerate(kept, start=2)}
     got = {tuple(r) for r in agents.compact_history(merged, lambda _n: Counting()).collect()}
     assert got == expected
+
+
+class SqlAsker:
+    """Made up for the test: sends the question as SQL to the query tool, then answers with the result."""
+
+    def __call__(self, messages, tools=None, **options):
+        last = messages[-1]
+        if last["role"] == "tool":
+            return {"content": f"result: {last['content']}", "tool_calls": []}
+        return {"content": "", "tool_calls": [{"id": "q1", "name": "execute_query_tool",
+                                               "arguments": json.dumps({"query": last["content"]})}]}
+
+
+def test_answer_in_rounds_runs_sql_on_tables(spark):
+    from agentlake.operators.agent_rounds import answer_in_rounds
+    root = tempfile.mkdtemp(prefix="sqltool-")
+    path = os.path.join(root, "numbers.parquet")
+    spark.range(7).withColumnRenamed("id", "n").write.parquet(path)
+    qs = spark.createDataFrame([(1, "sys", "SELECT count(*) AS c FROM numbers"), (2, "sys", "DROP TABLE numbers"),
+                                (3, "sys", "SELECT TOP 2 n FROM numbers ORDER BY n"), (4, "sys", "SELECT * FROM missing")],
+                               "request_id long, system string, question string")
+    specs = [inf.tool_spec("execute_query_tool")]
+    out = {r.request_id: r for r in answer_in_rounds(qs, lambda _n: SqlAsker(), {}, specs, {"numbers": path},
+                                                     ["execute_query_tool"]).collect()}
+    assert out[1].answer == 'result: [{"c":7}]' and out[1].steps == 2 and out[1].finished
+    assert out[2].answer.startswith("result: error: query rejected:")
+    assert out[3].answer == 'result: [{"n":0},{"n":1}]'
+    assert out[4].answer.startswith("result: error: AnalysisException")
+    assert [m.role for m in out[1].log] == ["system", "user", "assistant", "tool", "assistant"]
