@@ -95,3 +95,15 @@ def test_stream_thread_snapshot_survives_restart(spark, sf001, landing):
     expected = msg.thread_snapshot(msg.merge_messages(read_table(spark, sf001, "messages")),
                                    read_table(spark, sf001, "memory_notes"))
     assert canon(out.collect()) == canon(expected.collect())
+
+
+def test_failed_attempt_left_behind_changes_nothing(spark, sf001, landing):
+    root, _, _ = landing
+    store = os.path.join(root, "store")
+    raw = read_table(spark, sf001, "messages")
+    reduced = jobs.reduce_messages(raw)
+    # An attempt that wrote its files but never committed (no success marker).
+    reduced.limit(50).write.parquet(os.path.join(store, "epoch=0", "attempt=failed"))
+    os.remove(os.path.join(store, "epoch=0", "attempt=failed", "_SUCCESS"))
+    jobs.append_messages(raw, store, 0)
+    assert canon(jobs.read_merged(spark, store).collect()) == canon(msg.merge_messages(raw).collect())
