@@ -1,4 +1,4 @@
-"""Small builders for hand-made test rows."""
+"""Small builders for hand-made test rows (every row built with them is made up for a test)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Edge cases of the conversation operators, on rows built here."""
+"""Edge cases of the conversation operators, on rows built here.
+
+The messages, tool calls and notes below are made up for the tests.
+"""
 
 import random
 

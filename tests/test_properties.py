@@ -1,4 +1,7 @@
-"""Property tests: the merge laws and plan replay against a sequential model, on generated rows."""
+"""Property tests: the merge laws and plan replay against a sequential model, on generated rows.
+
+All rows are generated (made up) by the tests.
+"""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

@@ -1,4 +1,8 @@
-"""Edge cases of the tool, skill and plan operators, on rows built here."""
+"""Edge cases of the tool, skill and plan operators, on rows built here.
+
+The response bodies, catalogs, call arguments, skill files, routing replies and
+SQL texts below are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
