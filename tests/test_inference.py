@@ -227,3 +227,21 @@ def test_answer_in_rounds_runs_sql_on_tables(spark):
     assert out[3].answer == 'result: [{"n":0},{"n":1}]'
     assert out[4].answer.startswith("result: error: AnalysisException")
     assert [m.role for m in out[1].log] == ["system", "user", "assistant", "tool", "assistant"]
+
+
+def test_chat_compaction_keeps_system_prompt_and_bounds_history(spark):
+    root = tempfile.mkdtemp(prefix="chat-compact-")
+    src, ckpt, out = os.path.join(root, "src"), os.path.join(root, "ckpt"), os.path.join(root, "out")
+    os.makedirs(src)
+    schema = pa.schema([("request_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("thread_id", pa.string()), ("message", pa.string())])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, (i, None, "t", f"q{i}"))) for i in range(1, 9)],
+                                        schema), os.path.join(src, "a-chat.parquet"))
+    rows = chat.chat_rows(chat.arrival_columns(read_stream(spark, src, CHAT_REQUESTS, "*-chat.parquet")))
+    handler = chat.make_chat_handler(lambda _n: Echo(), {}, [], [], "SYS", 8, "chat", compact_threshold=6, keep=2)
+    (chat.chat_responses(rows, handler).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+    got = {r.request_id: r.reply for r in spark.read.schema(chat.CHAT_OUTPUT).parquet(out).collect()}
+    # Echo counts the user messages it sees: compaction keeps them bounded, the system prompt stays first.
+    assert all(reply.endswith("system=True") for reply in got.values())
+    assert max(int(reply.split()[0].split("=")[1]) for reply in got.values()) <= 3
