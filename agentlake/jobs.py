@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tool_name_conflicts": tools.tool_name_conflicts,
     "missing_required_tools": tools.missing_required_tools,
     "route_tool_calls": tools.route_tool_calls,
+    "tool_outcomes_by_server": tools.tool_outcomes_by_server,
     "parse_call_arguments": tools.parse_call_arguments,
     "screen_call_arguments": tools.screen_call_arguments,
     "screen_model_sql": tools.screen_model_sql,

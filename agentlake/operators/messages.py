@@ -105,12 +105,17 @@ def is_error_result(content: str | Column) -> Column:
     return F.coalesce(F.lower(head).startswith("error") | head.startswith("[registry]"), F.lit(False))
 
 
-def tool_outcomes_by_tool(merged: DataFrame) -> DataFrame:
-    """Per tool name: calls, calls with and without a result, and error results."""
+def call_outcomes(merged: DataFrame) -> DataFrame:
+    """One row per call: its number of results and of results that report an error."""
     pairs = pair_tool_results(merged).filter(F.col("status") != "orphan_result")
-    per_call = pairs.groupBy("thread_id", "call_seq", "call_pos", "tool_name").agg(
+    return pairs.groupBy("thread_id", "call_seq", "call_pos", "tool_name").agg(
         F.count("result_seq").alias("results"),
         F.count(F.when(F.col("result_seq").isNotNull() & is_error_result("result_content"), 1)).alias("errors"))
+
+
+def tool_outcomes_by_tool(merged: DataFrame) -> DataFrame:
+    """Per tool name: calls, calls with and without a result, and error results."""
+    per_call = call_outcomes(merged)
     return per_call.groupBy("tool_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("results") > 0, 1)).alias("paired"),

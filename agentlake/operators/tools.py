@@ -179,3 +179,20 @@ def screen_call_arguments(calls: DataFrame, tool: str = "calculate", field: str
     expr = json_string_field("arguments", field)
     return rows.select("thread_id", "seq", "call_pos", expr.alias("expression")).withColumn(
         "allowed", F.when(F.col("expression").isNotNull(), F.col("expression").rlike(CALCULATOR_PATTERN)))
+
+
+def tool_outcomes_by_server(calls: DataFrame, per_call: DataFrame, merged_catalog: DataFrame) -> DataFrame:
+    """Per owning server ('local' for plan tools, null when no catalog offers the tool): outcomes of its calls.
+
+    ``per_call`` holds one row per call (thread_id, call_seq, call_pos) with
+    its number of results and of error results.
+    """
+    routed = route_tool_calls(calls, merged_catalog).select(
+        "thread_id", F.col("seq").alias("call_seq"), "call_pos", "tool_name", "owner")
+    joined = routed.join(per_call, ["thread_id", "call_seq", "call_pos"], "left")
+    return joined.groupBy("owner").agg(
+        F.count_distinct("tool_name").alias("tools"),
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(F.col("results") > 0, 1)).alias("paired"),
+        F.count(F.when(F.coalesce(F.col("results"), F.lit(0)) == 0, 1)).alias("no_result"),
+        F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("error_results"))
