@@ -106,11 +106,25 @@ def is_error_result(content: str | Column) -> Column:
 
 
 def call_outcomes(merged: DataFrame) -> DataFrame:
-    """One row per call: its number of results and of results that report an error."""
-    pairs = pair_tool_results(merged).filter(F.col("status") != "orphan_result")
-    return pairs.groupBy("thread_id", "call_seq", "call_pos", "tool_name").agg(
-        F.count("result_seq").alias("results"),
-        F.count(F.when(F.col("result_seq").isNotNull() & is_error_result("result_content"), 1)).alias("errors"))
+    """One row per call: its number of results and of results that report an error.
+
+    Results are first counted per ``(thread_id, call id)``, so the join with
+    the calls has one row per key on the result side and never builds the
+    call-by-result pairs.
+    """
+    calls = explode_tool_calls(merged).select(
+        "thread_id", "call_id", "tool_name", F.col("seq").alias("call_seq"), "call_pos")
+    results = (merged.filter((F.col("role") == "tool") & F.col("tool_call_id").isNotNull())
+               .groupBy("thread_id", F.col("tool_call_id").alias("call_id"))
+               .agg(F.count(F.lit(1)).alias("results"),
+                    F.count(F.when(is_error_result("content"), 1)).alias("errors")))
+    keyed = calls.filter(F.col("call_id").isNotNull()).join(results, ["thread_id", "call_id"], "left")
+    unkeyed = calls.filter(F.col("call_id").isNull()).select(
+        "*", F.lit(None).cast("long").alias("results"), F.lit(None).cast("long").alias("errors"))
+    return keyed.unionByName(unkeyed).select(
+        "thread_id", "call_seq", "call_pos", "tool_name",
+        F.coalesce(F.col("results"), F.lit(0)).cast("long").alias("results"),
+        F.coalesce(F.col("errors"), F.lit(0)).cast("long").alias("errors"))
 
 
 def tool_outcomes_by_tool(merged: DataFrame) -> DataFrame:
