@@ -38,7 +38,12 @@ def build_session(master: str = "local[*]", app: str = "agentlake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a private one if unset."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be named by ``spark.checkpoint.dir`` (shared storage
+    that survives the loss of any executor).  Only a local-mode session
+    without that setting gets a private temporary folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -46,8 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="agentlake-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; these jobs keep state there")
     return sc.getCheckpointDir()
 
 
