@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "replay_compaction": conversations.replay_compaction,
     "tool_call_latency_by_tool": conversations.tool_call_latency_by_tool,
     "request_retries": conversations.request_retries,
+    "thread_growth": conversations.thread_growth,
     "ingest_messages": ingest.ingest_messages,
     "ingest_rpc_payloads": ingest.ingest_rpc_payloads,
     "stream_merge_messages": streams.stream_merge_messages,

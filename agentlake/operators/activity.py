@@ -7,11 +7,11 @@ builds one row per turn with partial aggregates only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlake.functions.text import elapsed_ms, utc_date
-from agentlake.operators.messages import explode_tool_calls, turns
+from agentlake.operators.messages import call_names, explode_tool_calls, turns
 
 
 def turn_responses(merged: DataFrame) -> DataFrame:
@@ -93,3 +93,19 @@ def request_retries(requests: DataFrame) -> DataFrame:
     return groups.filter(F.col("requests") >= 2).select(
         "thread_id", "message", F.col("_first.request_id").alias("first_request_id"), "requests",
         elapsed_ms("_first.received_at", "_last").alias("span_ms"))
+
+
+def thread_growth(merged: DataFrame) -> DataFrame:
+    """Per thread and UTC day: merged messages and named tool calls that day, and messages so far.
+
+    Sizes conversation state: a thread whose running total passes the
+    compaction threshold many times a day needs compaction in the chat
+    service.  The daily table has one row per thread and active day, so the
+    running total is a window over days, never over messages.
+    """
+    daily = merged.groupBy("thread_id", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.coalesce(F.size(call_names("tool_calls")), F.lit(0))).cast("long").alias("tool_calls"))
+    so_far = Window.partitionBy("thread_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("thread_id", "day", "messages", "tool_calls",
+                        F.sum("messages").over(so_far).cast("long").alias("messages_so_far"))

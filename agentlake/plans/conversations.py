@@ -103,3 +103,7 @@ def tool_call_latency_by_tool(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.request_retries(read_table(spark, base_dir, "chat_requests"))
+
+
+def thread_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.thread_growth(merged_messages(spark, base_dir))
