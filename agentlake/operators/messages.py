@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from agentlake.functions.text import nonempty_array, py_lstrip
 from agentlake.operators.ordered import running_sums, seq_bucket
+from agentlake.session import materialize
 
 MESSAGE_COLUMNS = ["thread_id", "seq", "message_id", "ts", "role", "content", "tool_call_id", "tool_calls"]
 PAYLOAD_COLUMNS = ["message_id", "ts", "role", "content", "tool_call_id", "tool_calls"]
@@ -177,7 +178,7 @@ def label_steps(merged: DataFrame, max_steps: int = 8) -> DataFrame:
     count where its turn began; the turn's starting count and whether the
     turn has a final answer come from one per-turn aggregate.
     """
-    rows = annotate_steps(merged)
+    rows = materialize(annotate_steps(merged))
     per_turn = rows.groupBy("thread_id", "turn_no").agg(
         F.max(F.coalesce(F.col("label") == "END_TURN", F.lit(False))).alias("turn_answered"),
         F.min(F.col("assistants_cum") - F.col("is_assistant").cast("long")).alias("turn_start"))
