@@ -156,7 +156,8 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         m["role"].alias("role"), m["content"].alias("content"), m["tool_call_id"].alias("tool_call_id"),
         F.transform(m["tool_calls"], lambda c: F.struct(
             c["id"].alias("id"), F.lit("function").alias("type"),
-            F.struct(c["name"].alias("name"), c["arguments"].alias("arguments")).alias("function"))).alias("tool_calls")))
+            F.struct(c["name"].alias("name"), c["arguments"].alias("arguments")).alias("function")))
+        .alias("tool_calls")))
     return state.select(
         "request_id", "answer", F.when(F.col("status") != "failed", F.col("steps")).alias("steps"),
         F.when(F.col("status") != "failed", F.col("names")).alias("tool_calls"),
