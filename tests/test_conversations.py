@@ -148,3 +148,14 @@ def test_running_sums_across_buckets_match_a_window(spark):
     w = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
     exp = df.withColumn("cum", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(exp.collect())
+
+
+def test_rank_all_numbers_across_partitions(spark):
+    from agentlake.operators.ordered import rank_all
+    rng = random.Random(5)
+    data = [(f"k{i}", rng.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(data, "k string, v long").repartition(7)
+    got = rank_all(df, [F.desc("v"), F.asc("k")], "r")
+    w = Window.orderBy(F.desc("v"), F.asc("k"))
+    exp = df.withColumn("r", F.row_number().over(w).cast("long"))
+    assert sorted(got.collect()) == sorted(exp.collect())
