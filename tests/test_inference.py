@@ -245,3 +245,40 @@ def test_chat_compaction_keeps_system_prompt_and_bounds_history(spark):
     # Echo counts the user messages it sees: compaction keeps them bounded, the system prompt stays first.
     assert all(reply.endswith("system=True") for reply in got.values())
     assert max(int(reply.split()[0].split("=")[1]) for reply in got.values()) <= 3
+
+
+class NoteReader:
+    """Made up for the test: reports the remembered notes it finds in the system prompt."""
+
+    def __call__(self, messages, tools=None, **options):
+        system = messages[0]["content"] if messages[0]["role"] == "system" else ""
+        notes = [line[2:] for line in system.split("\n") if line.startswith("- ")]
+        return {"content": "notes=" + ",".join(notes), "tool_calls": []}
+
+
+def test_memory_agent_puts_earlier_notes_in_the_system_prompt(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="memory-")
+    src, ckpt, out = os.path.join(root, "src"), os.path.join(root, "ckpt"), os.path.join(root, "out")
+    os.makedirs(src)
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    req = pa.schema([("request_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+                     ("thread_id", pa.string()), ("message", pa.string())])
+    note = pa.schema([("thread_id", pa.string()), ("seq", pa.int64()), ("noted_at", pa.timestamp("us", tz="UTC")),
+                      ("fact", pa.string())])
+    pq.write_table(pa.Table.from_pylist([
+        {"request_id": 1, "received_at": t0, "thread_id": "t", "message": "first"},
+        {"request_id": 2, "received_at": t0 + dt.timedelta(minutes=10), "thread_id": "t", "message": "second"}], req),
+        os.path.join(src, "a-chat.parquet"))
+    pq.write_table(pa.Table.from_pylist([
+        {"thread_id": "t", "seq": 1, "noted_at": t0 + dt.timedelta(minutes=5), "fact": "likes tables"},
+        {"thread_id": "t", "seq": 2, "noted_at": t0 + dt.timedelta(minutes=6), "fact": None}], note),
+        os.path.join(src, "a-notes.parquet"))
+    from agentlake.sources.schemas import MEMORY_NOTES
+    reqs = chat.arrival_columns(read_stream(spark, src, CHAT_REQUESTS, "*-chat.parquet"))
+    notes = chat.arrival_columns(read_stream(spark, src, MEMORY_NOTES, "*-notes.parquet"))
+    handler = chat.make_chat_handler(lambda _n: NoteReader(), {}, [], [], "SYS", 8, "memory", 12, 4)
+    (chat.chat_responses(chat.chat_rows(reqs, notes), handler).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+    got = {r.request_id: r.reply for r in spark.read.schema(chat.CHAT_OUTPUT).parquet(out).collect()}
+    assert got == {1: "notes=", 2: "notes=likes tables"}
