@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlake.operators import inference as inf
-from agentlake.operators.model_sql import DEFAULT_ROW_CAP, run_queries, screen_sql, to_spark_sql
+from agentlake.operators.model_sql import DEFAULT_ROW_CAP, run_distinct_queries, screen_sql, to_spark_sql
 from agentlake.session import materialize
 
 STATE_SCHEMA = ("request_id long, log string, steps int, names array<string>, status string, answer string, "
@@ -102,7 +102,6 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
     Returns request_id, answer, steps, tool_calls, finished, error and the
     message log (as in :func:`inference.answer_questions`).
     """
-    spark = questions.sparkSession
     specs = list(tool_specs)
     sql_set = set(sql_tools)
     known = list(known_tools) if known_tools is not None else None
@@ -137,10 +136,8 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
             continue
         safe, reason = screen_sql(F.col("sql"))
         calls = calls.select("*", reason.alias("reason"), F.when(safe, to_spark_sql(F.col("sql"))).alias("spark_sql"))
-        texts = sorted(r.spark_sql for r in calls.filter(F.col("spark_sql").isNotNull())
-                       .select("spark_sql").distinct().collect())
-        results = spark.createDataFrame(run_queries(spark, texts, tables, row_cap, views),
-                                        "spark_sql string, status string, rows int, result string, error string")
+        calls = materialize(calls)
+        results = run_distinct_queries(calls, tables, row_cap, views)
         answered = (calls.join(results, "spark_sql", "left")
                     .select("request_id", F.struct("id", _tool_content(F.col("status"), F.col("result"), F.col("error"),
                                                                       F.col("reason")).alias("content")).alias("r"))

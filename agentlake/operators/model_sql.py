@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agentlake.functions.text import json_string_field, py_strip
+from agentlake.session import materialize, work_path
 from agentlake.sources.schemas import TABLES
 
 # Statements a read-only query must not contain (checked as whole words, any case).
@@ -122,13 +123,44 @@ def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str]
         return list(pool.map(run, texts))
 
 
+def run_distinct_queries(texts: DataFrame, tables: Mapping[str, str], row_cap: int = DEFAULT_ROW_CAP,
+                         views: Mapping[str, str] | None = None, chunk: int = 1000) -> DataFrame:
+    """Run every distinct text of the ``spark_sql`` column once; results as a table keyed by the text.
+
+    Texts reach the driver (where SQL is planned) ``chunk`` at a time through
+    a local iterator, and each chunk's capped results are appended to a
+    table in the checkpoint folder, so the driver never holds all texts or
+    all results at once.
+    """
+    spark = texts.sparkSession
+    out = work_path(spark, "model_sql_results")
+    pending: list[str] = []
+    written = False
+
+    def flush() -> None:
+        nonlocal written
+        if pending:
+            rows = run_queries(spark, sorted(pending), tables, row_cap, views)
+            spark.createDataFrame(rows, RESULT_SCHEMA).write.mode("append").parquet(out)
+            written = True
+            pending.clear()
+
+    for row in texts.select("spark_sql").filter(F.col("spark_sql").isNotNull()).distinct().toLocalIterator():
+        pending.append(row.spark_sql)
+        if len(pending) >= chunk:
+            flush()
+    flush()
+    if not written:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return spark.read.schema(RESULT_SCHEMA).parquet(out)
+
+
 def run_model_sql(calls: DataFrame, tables: Mapping[str, str], row_cap: int = DEFAULT_ROW_CAP,
                   views: Mapping[str, str] | None = None) -> DataFrame:
     """Execute every distinct safe query text once and join the capped results back to the calls."""
-    spark = calls.sparkSession
-    screened = screen_model_sql(calls).withColumn("spark_sql", F.when(F.col("safe"), to_spark_sql(F.col("sql"))))
-    texts = [r.spark_sql for r in screened.filter(F.col("safe")).select("spark_sql").distinct().collect()]
-    results = spark.createDataFrame(run_queries(spark, sorted(texts), tables, row_cap, views), RESULT_SCHEMA)
+    screened = materialize(
+        screen_model_sql(calls).withColumn("spark_sql", F.when(F.col("safe"), to_spark_sql(F.col("sql")))))
+    results = run_distinct_queries(screened, tables, row_cap, views)
     joined = screened.join(results, "spark_sql", "left")
     return joined.select(
         "thread_id", "seq", "call_pos", "sql", "safe", "reason", "spark_sql",
