@@ -107,3 +107,18 @@ def test_failed_attempt_left_behind_changes_nothing(spark, sf001, landing):
     os.remove(os.path.join(store, "epoch=0", "attempt=failed", "_SUCCESS"))
     jobs.append_messages(raw, store, 0)
     assert canon(jobs.read_merged(spark, store).collect()) == canon(msg.merge_messages(raw).collect())
+
+
+def test_thread_store_replaces_only_the_threads_written(spark, landing):
+    from agentlake.sources import thread_store
+    from tests.helpers import messages
+    root, _, _ = landing
+    store = os.path.join(root, "threads")
+    cols = ["thread_id", "seq", "message_id", "ts", "role", "content", "tool_call_id", "tool_calls"]
+    first = messages(spark, [("a", 1, "user", "a1"), ("a", 2, "assistant", "a2"), ("b", 1, "user", "b1")])
+    thread_store.write_store(first.select(*cols), store)
+    thread_store.write_store(messages(spark, [("a", 5, "user", "a-new")]).select(*cols), store)
+    got = sorted((r.thread_id, r.pos, r.content) for r in thread_store.load_thread(spark, store).collect())
+    assert got == [("a", 1, "a-new"), ("b", 1, "b1")]
+    only_b = thread_store.load_thread(spark, store, ["b", "missing"]).collect()
+    assert [(r.thread_id, r.content) for r in only_b] == [("b", "b1")]
