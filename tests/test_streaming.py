@@ -122,3 +122,18 @@ def test_thread_store_replaces_only_the_threads_written(spark, landing):
     assert got == [("a", 1, "a-new"), ("b", 1, "b1")]
     only_b = thread_store.load_thread(spark, store, ["b", "missing"]).collect()
     assert [(r.thread_id, r.content) for r in only_b] == [("b", "b1")]
+
+
+def test_ingest_splits_distinct_rows_into_clean_and_quarantine(spark, odd, landing):
+    from agentlake.sources import ingest
+    from agentlake.sources.tables import table_path
+    root, _, _ = landing
+    out = os.path.join(root, "ingest")
+    clean = ingest.ingest_messages(spark, table_path(odd, "messages"), out)
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    raw = read_table(spark, odd, "messages").distinct()
+    assert clean.count() + bad.count() == raw.count()
+    assert clean.unionByName(bad.drop("reason")).distinct().count() == raw.count()
+    first = canon(clean.collect())
+    rerun = ingest.ingest_messages(spark, table_path(odd, "messages"), out)
+    assert canon(rerun.collect()) == first
