@@ -137,3 +137,17 @@ def test_ingest_splits_distinct_rows_into_clean_and_quarantine(spark, odd, landi
     first = canon(clean.collect())
     rerun = ingest.ingest_messages(spark, table_path(odd, "messages"), out)
     assert canon(rerun.collect()) == first
+
+
+def test_ingest_payloads_keep_every_id_once(spark, odd, landing):
+    from agentlake.sources import ingest
+    from agentlake.sources.tables import table_path
+    root, _, _ = landing
+    out = os.path.join(root, "ingest_rpc")
+    kept = ingest.ingest_rpc_payloads(spark, table_path(odd, "rpc_payloads"), out)
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    ids = [r.payload_id for r in kept.select("payload_id").collect()] + \
+        [r.payload_id for r in bad.select("payload_id").collect()]
+    expected = [r.payload_id for r in read_table(spark, odd, "rpc_payloads").select("payload_id").collect()]
+    assert sorted(ids) == sorted(expected)
+    assert bad.filter("body IS NULL OR reason IS NULL").count() == 0
