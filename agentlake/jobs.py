@@ -85,6 +85,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from the command line and print or write its result."""
     from agentlake.session import build_session
 
     parser = argparse.ArgumentParser(description=__doc__)

@@ -59,6 +59,7 @@ def replay_plan_updates(events: DataFrame) -> DataFrame:
 
 
 def mark(status: str = "status"):
+    """Checklist mark of a plan status; unknown and null statuses show as not started."""
     expr = F.lit(DEFAULT_MARK)
     for word, m in reversed(list(STATUS_MARKS.items())):
         expr = F.when(F.col(status) == word, F.lit(m)).otherwise(expr)

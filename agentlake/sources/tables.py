@@ -14,6 +14,7 @@ from agentlake.sources.schemas import TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of one table of a data set folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,6 +28,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data set, in the order named."""
     return [read_table(spark, base_dir, n) for n in names]
 
 
