@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,11 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 def sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     """At most ``size`` rows, those with the smallest hash of ``key``: the same rows on every run."""
     return rows.orderBy(F.xxhash64(key), key).limit(size)
+
+
+def sample_by_label(rows: DataFrame, label: str, size: int, key: str = "doc_id") -> DataFrame:
+    """``key`` and ``label`` of at most ``size`` rows for each label, one row per key; null keys and labels are left out."""
+    known = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias(label))
+    found = sorted(r[0] for r in known.select(label).distinct().collect())
+    parts = [sample(known.where(F.col(label) == value), size, key) for value in found]
+    return reduce(DataFrame.unionAll, parts) if parts else known.limit(0)
