@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlake.llm.samples import held_out, sample_by_label
-from agentlake.llm.words import LOWER, Words, blocks, words
+from agentlake.llm.words import LETTER, Words, blocks, letter_runs
 
 #: Documents of each language that the model learns from, at most.
 SAMPLE_ROWS = 200
@@ -27,18 +27,6 @@ CHAIN = 64
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 
-LETTER = np.zeros(256, dtype=bool)
-LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
-
-
-def letters(block: Words) -> Words:
-    """The block's runs of letters, with capitals of ASCII and Latin-1 made small."""
-    data = LOWER[block.data]
-    latin = np.zeros(len(data), bool)
-    latin[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
-    data = np.where(latin, data + 32, data).astype(np.uint8)
-    return words(np.where(LETTER[data], data, 32).astype(np.uint8), block.offsets)
-
 
 @dataclass
 class Chains:
@@ -146,7 +134,7 @@ def fit(block: Words, language: np.ndarray, names: list[str], steps: int = 15, r
 
 def predict(model: Model, block: Words) -> np.ndarray:
     """Share of each text's letters in each language; zero for texts without letters."""
-    block = letters(block)
+    block = letter_runs(block)
     chains, n = Chains.of(block), len(block.counts)
     if not len(chains.rows):
         return np.zeros((n, len(model.names)))
@@ -169,7 +157,7 @@ def fit_languages(docs: DataFrame, label: str = "lang") -> Model | None:
     language = np.array([names.index(x) for x in taught.column(label).to_pylist()])
     batch = taught.select(["text"]).combine_chunks().to_batches()
     (_, block), = blocks(batch, size=1 << 40)
-    return fit(letters(block), language, names)
+    return fit(letter_runs(block), language, names)
 
 
 def identify_languages(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:

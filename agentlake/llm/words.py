@@ -21,6 +21,9 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+#: Small letters: a to z, and every byte of a character beyond ASCII.
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -102,6 +105,15 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), span_hashes(BYTE_CODES[data], starts, ends))
 
 
+def letter_runs(block: Words, kept: np.ndarray = LETTER) -> Words:
+    """The block's runs of ``kept`` bytes as words, with capitals of ASCII and Latin-1 made small."""
+    data = LOWER[block.data]
+    latin = np.zeros(len(data), bool)
+    latin[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
+    data = np.where(latin, data + 32, data).astype(np.uint8)
+    return words(np.where(kept[data], data, 32).astype(np.uint8), block.offsets)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", lower: bool = False,
            size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Cut batches into row ranges of about ``size`` bytes of text; a longer text is a block of its own."""
