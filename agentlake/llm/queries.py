@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.llm import language, pages, quality, repeated_spans, rules, secrets, toxicity
+from agentlake.llm import language, near_duplicates, pages, quality, repeated_spans, rules, secrets, toxicity
 from agentlake.sources.tables import read_table
 
 
@@ -41,3 +41,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.page_texts(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
