@@ -181,13 +181,8 @@ def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return _pairs(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & may_link("x", "y")))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
-
-    Texts without words (null, empty, blank) have no shingles and stay alone.
-    Repeated rows are copies of each other; null ids never name a component that
-    has another id.
-    """
+def grouped_sets(docs: DataFrame) -> DataFrame:
+    """(doc_id, size, node, component) for every document; documents are near duplicates when their components agree."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = materialize(document_sets(docs))
     group = Window.partitionBy("shingle", "part")
@@ -203,6 +198,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = materialize(verified(rest, docs, sets))
     if not more.isEmpty():
         joined = components(links.unionAll(more))
-    placed = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
+
+    Texts without words (null, empty, blank) have no shingles and stay alone.
+    Repeated rows are copies of each other; null ids never name a component that
+    has another id.
+    """
+    placed = grouped_sets(docs)
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(names, "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Texts without words all stay.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node"))
+    kept = grouped_sets(docs).where("size > 0").groupBy("component").agg(first.alias("kept")).select(
+        F.coalesce("kept.doc_id", F.lit(-1)).alias("__number"), F.col("kept.node").alias("__node"), F.lit(True).alias("__kept"))
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in blocks(batches, lower=True):
+            size, node = set_keys(*shingle_sets(block), rows.num_rows)
+            yield rows.append_column("__size", pa.array(size)).append_column("__node", pa.array(node))
+
+    whole = docs.mapInArrow(keyed, docs.withColumns({"__size": F.lit(0).cast("bigint"), "__node": F.lit(0).cast("bigint")}).schema)
+    whole = whole.withColumn("__number", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))).join(kept, ["__number", "__node"], "left")
+    copy = F.row_number().over(Window.partitionBy("__number", "__node").orderBy(F.xxhash64(*docs.columns)))
+    return whole.withColumn("__copy", copy).where("__size = 0 or __kept and __copy = 1").select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.llm import language, near_duplicates, pages, quality, repeated_spans, rules, secrets, toxicity
+from agentlake.llm import decontamination, language, mixing, near_duplicates, pages, quality, repeated_spans, rules, secrets, toxicity
 from agentlake.sources.tables import read_table
 
 
@@ -46,3 +46,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or with a few words changed."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes into a mix with weighted sources."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
