@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlake.llm.text_stats import covered, per_text
-from agentlake.llm.words import BYTE_CODES, Words, blocks, mix, span_hashes
+from agentlake.llm.words import BYTE_CODES, Words, blocks, span_hashes
 
 #: Every number below PERIOD is a difference of two members of COVER modulo PERIOD.
 PERIOD = 21
@@ -31,18 +31,18 @@ def _rows(schema: list[str], *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], schema)
 
 
-def _combined(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _combined(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Combine equal keys before the shuffle: (key, copies) for each row.
 
     The first row of a repeated key carries it with the number of copies. The
-    others are known to be repeated, so they go out with two copies under a key
-    of their own, which spreads a very frequent key over all tasks.
+    others are known to be repeated, so they go out with two copies under their
+    document's number, which spreads a very frequent key over all tasks.
     """
     _, first, where, copies = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
     copies = copies[where]
-    alone = np.ones(len(key), bool)
-    alone[first] = False
-    return np.where(alone, mix(key + np.arange(len(key), dtype=np.uint64), seed=5), key).view(np.int64), copies.astype(np.int32)
+    known = np.ones(len(key), bool)
+    known[first] = False
+    return np.where(known, owner, key.view(np.int64)), copies.astype(np.int32)
 
 
 def repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -52,18 +52,19 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
 
 
 def anchors(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, doc_id, at, copies) for the cover positions of every text of at least ``window`` words."""
+    """(anchor, number, at, copies) for the cover positions of every text of at least ``window`` words."""
     size = window - PERIOD + 1
-    names = ["anchor", "doc_id", "at", "copies"]
+    names = ["anchor", "number", "at", "copies"]
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches):
             text, at, key = block.sequences(size)
             taken = IN_COVER[at % PERIOD] & (block.counts[text] >= window)
-            key, copies = _combined(key[taken])
-            yield _rows(names, key, rows.column("doc_id").take(pa.array(text[taken])), at[taken].astype(np.int32), copies)
+            number = rows.column("number").to_numpy()[text[taken]]
+            key, copies = _combined(key[taken], number)
+            yield _rows(names, key, number, at[taken].astype(np.int32), copies)
 
-    return docs.mapInArrow(hashed, "anchor bigint, doc_id bigint, at int, copies int")
+    return docs.mapInArrow(hashed, "anchor bigint, number bigint, at int, copies int")
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,8 +80,8 @@ def _places(block: Words, at: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def candidate_runs(docs: DataFrame, window: int) -> DataFrame:
-    """(run, doc_id, place, copies): full hashes of the runs around the repeated anchors in ``marks``."""
-    names = ["run", "doc_id", "place", "copies"]
+    """(run, number, place, copies): full hashes of the runs around the repeated anchors in ``marks``."""
+    names = ["run", "number", "place", "copies"]
 
     def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches):
@@ -92,23 +93,25 @@ def candidate_runs(docs: DataFrame, window: int) -> DataFrame:
             text, start, key = block.sequences(window)
             taken = near[block.first[text] + start]
             text, start = text[taken], start[taken]
-            key, copies = _combined(key[taken])
-            yield _rows(names, key, rows.column("doc_id").take(pa.array(text)), _places(block, start, text), copies)
+            number = rows.column("number").to_numpy()[text]
+            key, copies = _combined(key[taken], number)
+            yield _rows(names, key, number, _places(block, start, text), copies)
 
-    return docs.mapInArrow(extended, "run bigint, doc_id bigint, place bigint, copies int")
+    return docs.mapInArrow(extended, "run bigint, number bigint, place bigint, copies int")
 
 
-def _with_lists(docs: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
-    return docs.join(lists, docs["doc_id"].eqNullSafe(lists["doc_id"]), how).select(docs["doc_id"], "text", column)
+def numbered(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``number``, the id to join on; null ids share one, which the text's hash in a place tells apart."""
+    return docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("number"))
 
 
 def repeated_runs(docs: DataFrame, window: int = 35) -> DataFrame:
-    """(doc_id, places): where runs of ``window`` words begin whose words also occur elsewhere."""
+    """(number, places) for ``numbered`` documents: where runs of ``window`` words begin whose words also occur elsewhere."""
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    marks = repeated(anchors(docs, window), "anchor").groupBy("doc_id").agg(F.collect_set("at").alias("marks"))
-    runs = candidate_runs(_with_lists(docs, marks, "marks", "inner"), window)
-    return repeated(runs, "run").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    marks = repeated(anchors(docs, window), "anchor").groupBy("number").agg(F.collect_set("at").alias("marks"))
+    runs = candidate_runs(docs.join(marks, "number"), window)
+    return repeated(runs, "run").groupBy("number").agg(F.collect_list("place").alias("places"))
 
 
 def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -117,7 +120,7 @@ def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
     Runs are judged on the input, so every copy of a repeated run goes. Null and
     empty texts have no words; repeated rows count as copies of each other.
     """
-    docs = docs.select("doc_id", "text")
+    docs = numbered(docs)
     names = ["doc_id", "n_words", "n_removed", "kept_text"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +137,8 @@ def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
             yield _rows(names, rows.column("doc_id"), block.counts.astype(np.int64), per_text(gone, block.first),
                         pa.array(texts, pa.binary()).cast(pa.string()))
 
-    return _with_lists(docs, repeated_runs(docs, window), "places", "left").mapInArrow(
-        cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    return docs.join(repeated_runs(docs, window), "number", "left").mapInArrow(
+        cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_text string")
 
 
 def span_report(docs: DataFrame) -> DataFrame:
