@@ -61,14 +61,16 @@ def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, node) for every document; node identifies the set."""
+    """(doc_id, size, odd, node) for every document: size of its set, odd hashes in it, and what identifies it."""
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches, lower=True):
-            size, node = set_keys(*shingle_sets(block), rows.num_rows)
-            yield _batch(doc_id=rows.column("doc_id"), size=size, node=node)
+            text, key = shingle_sets(block)
+            size, node = set_keys(text, key, rows.num_rows)
+            odd = np.bincount(text, key & np.uint64(1), rows.num_rows).astype(np.int64)
+            yield _batch(doc_id=rows.column("doc_id"), size=size, odd=odd, node=node)
 
-    found = docs.mapInArrow(keyed, "doc_id bigint, size bigint, node bigint")
+    found = docs.mapInArrow(keyed, "doc_id bigint, size bigint, odd bigint, node bigint")
     return found.withColumn("node", F.when(F.col("size") > 0, F.col("node")).otherwise(F.xxhash64("doc_id")))
 
 
@@ -88,11 +90,17 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def prefix_size(size: np.ndarray | Column) -> np.ndarray | Column:
+    """Rarest shingles of which similar sets must share one: all but the needed overlap, and one more."""
+    return size - (SIMILARITY * size + 99 - (SIMILARITY * size + 99) % 100) / 100 + 1
+
+
 def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(shingle, part, node, size, at, odd) for the rarest shingles of each distinct set.
+    """(shingle, part, node, size, early) for the rarest shingles of each distinct set.
 
-    ``at`` is the place in rare-first order and ``odd`` the number of odd hashes in
-    the set. Very frequent shingles are dealt out over several parts.
+    The smaller set of a similar pair has a common shingle even earlier than the
+    prefix ends; ``early`` marks these places. Very frequent shingles are dealt
+    out over several parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -101,43 +109,45 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         for rows, block in blocks(batches, lower=True):
             text, key = shingle_sets(block)
             size, node = set_keys(text, key, rows.num_rows)
-            odd = np.bincount(text, key & np.uint64(1), rows.num_rows).astype(np.int32)
             _, first = np.unique(node, return_index=True)
-            own = np.isin(text, first)
-            text, key = text[own], key[own]
+            own = np.zeros(rows.num_rows, bool)
+            own[first] = True
+            text, key = text[own[text]], key[own[text]]
             count = shared.value[key % np.uint64(COUNT_BUCKETS)]
             order = np.lexsort((key, count, text))
             text, key, count = text[order], key[order], count[order]
             at = np.arange(len(text)) - np.searchsorted(text, text)
-            taken = at < size[text] - -(-SIMILARITY * size[text] // 100) + 1
+            taken = at < prefix_size(size[text])
             text, key, count, at = text[taken], key[taken], count[taken], at[taken]
+            early = (100 + SIMILARITY) * (size[text] - at) >= 2 * SIMILARITY * size[text]
             parts = np.maximum((count - usual) // GROUP, 0).astype(np.uint64) + np.uint64(1)
             part = np.where(parts > 1, mix(key ^ node[text].view(np.uint64)) % parts + np.uint64(1), 0)
             yield _batch(shingle=key.view(np.int64), part=part.astype(np.int32), node=node[text], size=size[text].astype(np.int32),
-                         at=at.astype(np.int32), odd=odd[text])
+                         early=early)
 
-    return docs.select("text").mapInArrow(ranked, "shingle bigint, part int, node bigint, size int, at int, odd int")
+    return docs.select("text").mapInArrow(ranked, "shingle bigint, part int, node bigint, size int, early boolean")
 
 
-def may_link(a: str, b: str) -> Column:
-    """Whether two sets that share a shingle can be similar enough, by size, place of the shingle and odd hashes.
+def enough(overlap: Column, a: Column, b: Column) -> Column:
+    """Whether sets of sizes a and b with this overlap are similar enough."""
+    return (100 + SIMILARITY) * overlap >= SIMILARITY * (a + b)
 
-    The overlap is at most what lies before the shared shingle in both orders,
-    the shingle itself and what follows in both; and at most the common part of
-    the odd plus that of the even hashes.
-    """
-    size = F.col(f"{a}.size") + F.col(f"{b}.size")
-    least = lambda x: F.least(x(a), x(b))
-    before = least(lambda s: F.col(f"{s}.at"))
-    after = least(lambda s: F.col(f"{s}.size") - F.col(f"{s}.at") - 1)
-    halves = least(lambda s: F.col(f"{s}.odd")) + least(lambda s: F.col(f"{s}.size") - F.col(f"{s}.odd"))
-    enough = lambda overlap: (100 + SIMILARITY) * overlap >= SIMILARITY * size
-    return enough(least(lambda s: F.col(f"{s}.size"))) & enough(before + 1 + after) & enough(halves)
 
+def promising(pairs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs that may be similar enough by what their prefixes share and by their odd and even hashes.
 
-def _pairs(found: DataFrame) -> DataFrame:
-    node = lambda pick: pick("x.node", "y.node")
-    return found.where(may_link("x", "y")).select(node(F.least).alias("a"), node(F.greatest).alias("b")).where("a <> b").distinct()
+    Of two sets, the one whose prefix ends first in rare-first order has its
+    common shingles either in both prefixes or after its own prefix, which bounds
+    the overlap.
+    """
+    side = lambda name: heads.select(*(F.col(c).alias(c if c == name else f"{c}_{name}") for c in [name, "size", "odd", "prefix"]))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    least = lambda f: F.least(f("a"), f("b"))
+    halves = least(lambda x: F.col(f"odd_{x}")) + least(lambda x: F.col(f"size_{x}") - F.col(f"odd_{x}"))
+    after = F.greatest(*(F.col(f"size_{x}") - prefix_size(F.col(f"size_{x}")) for x in "ab"))
+    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    sizes = F.col("size_a"), F.col("size_b")
+    return both.where(enough(halves, *sizes)).where(enough(shared + after, *sizes)).select("a", "b")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -159,12 +169,24 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda name: whole.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where((100 + SIMILARITY) * common >= SIMILARITY * (F.size("set_a") + F.size("set_b"))).select("a", "b").distinct()
+    return both.where(enough(common, F.size("set_a"), F.size("set_b"))).select("a", "b").distinct()
+
+
+def may_link() -> Column:
+    """Whether the sizes of x and y allow the similarity and the smaller one has the common shingle early enough."""
+    x, y = F.col("x.size"), F.col("y.size")
+    return enough(F.least(x, y), x, y) & ((x <= y) & F.col("x.early") | (y <= x) & F.col("y.early"))
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    """Distinct unordered pairs of different nodes x and y that may be similar."""
+    return found.where(may_link()).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).where("a <> b").distinct()
 
 
 def leader_pairs(rows: DataFrame) -> DataFrame:
     """Each document with the leader of every group that it shares a shingle with."""
-    return _pairs(rows.select(F.struct("node", "size", "at", "odd").alias("x"), F.col("leader").alias("y")))
+    return _pairs(rows.select(F.struct("node", "size", "early").alias("x"), F.col("leader").alias("y")))
 
 
 def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
@@ -176,9 +198,9 @@ def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
     placed = rows.drop("leader", "part").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    placed = materialize(placed.join(mixed.drop("n"), "shingle"))
+    placed = placed.join(mixed.drop("n"), "shingle")
     x, y = placed.where("component <> largest").alias("x"), placed.alias("y")
-    return _pairs(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & may_link("x", "y")))
+    return _pairs(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & may_link()))
 
 
 def grouped_sets(docs: DataFrame) -> DataFrame:
@@ -188,13 +210,15 @@ def grouped_sets(docs: DataFrame) -> DataFrame:
     group = Window.partitionBy("shingle", "part")
     order = F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS)))
     rows = prefixes(docs, shingle_counts(docs)).withColumns({
-        "leader": F.min(F.struct(order.alias("order"), "node", "size", "at", "odd")).over(group),
+        "leader": F.min(F.struct(order.alias("order"), "node", "size", "early")).over(group),
         "low": F.min("node").over(group), "high": F.max("node").over(group)})
     rows = materialize(rows.where("low <> high or part > 0").drop("low", "high"))
-    pairs = materialize(leader_pairs(rows))
+    about = sets.groupBy("node").agg(F.max("size").alias("size"), F.max("odd").alias("odd"))
+    heads = materialize(rows.groupBy("node").agg(F.collect_set("shingle").alias("prefix")).join(about, "node").withColumns({"a": F.col("node"), "b": F.col("node")}))
+    pairs = materialize(promising(leader_pairs(rows), heads))
     links = materialize(verified(pairs, docs, sets))
     joined = components(links)
-    rest = materialize(remaining_pairs(rows, joined).join(pairs, ["a", "b"], "left_anti"))
+    rest = materialize(promising(remaining_pairs(rows, joined).join(pairs, ["a", "b"], "left_anti"), heads))
     more = materialize(verified(rest, docs, sets))
     if not more.isEmpty():
         joined = components(links.unionAll(more))
