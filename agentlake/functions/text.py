@@ -8,7 +8,7 @@ character (Spark's ``trim`` removes only spaces), and JSON validity means
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters Python's str.isspace() accepts: Unicode White_Space plus the
@@ -37,6 +37,13 @@ def crlf_to_lf(col: str | Column) -> Column:
     return F.regexp_replace(_c(col), r"\r\n?", "\n")
 
 
+def allow_repeated_keys() -> None:
+    """Let the active session's VARIANT parser accept objects with repeated keys, as Python's ``json`` does."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(col: str | Column) -> Column:
     """The text parsed as a VARIANT, null when it is not valid JSON."""
     return F.try_parse_json(_c(col))
@@ -45,16 +52,17 @@ def parse_json(col: str | Column) -> Column:
 def is_json_object(col: str | Column) -> Column:
     """True when the whole text is one JSON object, false otherwise, null for null text.
 
-    ``try_parse_json`` alone accepts trailing text after the first value and
-    Spark's JSON reader alone accepts single quotes; wrapping the text in an
-    array and requiring exactly one element rejects trailing text, and the
-    VARIANT parse rejects non-standard quoting.  Objects with a repeated key
-    are rejected by the VARIANT parser.
+    Spark's parsers accept text after the first value.  So the text must be the
+    only element of an array and also the only member of an object: a stray
+    bracket or a further member can close one of them, not both.  Repeated keys
+    are valid; the last one counts.
     """
     c = _c(col)
+    allow_repeated_keys()
     head = F.regexp_replace(c, r"^[ \t\n\r]+", "")
-    one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    ok = head.startswith("{") & one_value & F.try_parse_json(c).isNotNull()
+    element = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+    ok = head.startswith("{") & element & member
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ok, F.lit(False)))
 
 

@@ -85,8 +85,9 @@ def _fill(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.drop(columns=["results"]).assign(log=logs)
 
 
-def _tool_content(status, result, error, reason):
+def _tool_content(status, result, error, reason, truncated):
     return (F.when(reason.isNotNull(), F.concat(F.lit("error: query rejected: "), reason))
+            .when(truncated, F.concat(result, F.lit(" (more rows exist; only the first are shown)")))
             .when(status == "ok", result)
             .otherwise(F.concat(F.lit("error: "), F.coalesce(error, F.lit("query failed")))))
 
@@ -140,7 +141,7 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         results = run_distinct_queries(calls, tables, row_cap, views)
         answered = (calls.join(results, "spark_sql", "left")
                     .select("request_id", F.struct("id", _tool_content(F.col("status"), F.col("result"), F.col("error"),
-                                                                      F.col("reason")).alias("content")).alias("r"))
+                                                                      F.col("reason"), F.col("truncated")).alias("content")).alias("r"))
                     .groupBy("request_id").agg(F.collect_list("r").alias("results")))
         filled = state.join(answered, "request_id", "left").mapInPandas(_fill, STATE_SCHEMA)
         state = materialize(filled.withColumn("pending", F.array().cast("array<struct<id:string,arguments:string>>")))

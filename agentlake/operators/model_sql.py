@@ -4,15 +4,16 @@ The assistant's query tool receives SQL that a model wrote, often in the SQL
 Server dialect (``TOP n``, ``N'...'`` literals, ``[names]``, ``GETDATE()``).
 Screening is a built-in expression over the call log: a text is safe when
 it is a single statement that starts with SELECT or WITH and holds no
-data-changing or definition keyword outside string literals.  Only distinct
-safe texts are executed -- in an isolated session whose only tables are
-read-only views -- and each result is capped at ``row_cap`` rows before it
-is joined back to every call that sent the same text.
+data-changing or definition keyword outside string literals.  That is a first
+sieve; before a distinct text runs, Spark's own parser must find nothing but
+a query on the listed tables in it.  Each result is capped at ``row_cap``
+rows, says whether it was cut, and is joined back to every call that sent
+the same text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,11 @@ def query_text(arguments: str = "arguments", field: str = "query"):
 
 
 def _code_only(sql):
-    """The SQL with string literals and comments blanked, so keywords inside them do not count."""
-    no_strings = F.regexp_replace(sql, r"(?s)[Nn]?'(?:[^']|'')*'", "''")
-    no_block = F.regexp_replace(no_strings, r"(?s)/\*.*?\*/", " ")
-    return F.regexp_replace(no_block, r"--[^\n]*", " ")
+    """The SQL without string literals and comments, so keywords inside them do not count.
+
+    One pattern takes whichever begins first, so a quote inside a comment opens no string.
+    """
+    return F.regexp_replace(sql, r"(?s)'(?:[^']|'')*'|/\*.*?\*/|--[^\n]*", " ")
 
 
 def screen_sql(sql) -> tuple:
@@ -63,14 +65,67 @@ def screen_model_sql(calls: DataFrame, tools=("execute_query_tool",)) -> DataFra
     return rows.select("*", safe.alias("safe"), reason.alias("reason"))
 
 
+# What follows holds an even number of quotes, so the match is not inside a string literal.
+OUTSIDE_QUOTES = r"(?=(?:[^']*'[^']*')*[^']*\z)"
+
+
 def to_spark_sql(sql):
-    """Rewrite the common SQL Server forms into Spark SQL."""
+    """Rewrite the common SQL Server forms into Spark SQL; string literals stay as they are."""
     s = F.regexp_replace(sql, r";\s*\z", "")
     s = F.regexp_replace(s, r"(?is)\A(\s*SELECT\s+)TOP\s*\(?\s*(\d+)\s*\)?\s+(.*)\z", "$1$3 LIMIT $2")
-    s = F.regexp_replace(s, r"\bN'", "'")
-    s = F.regexp_replace(s, r"\[([^\]]+)\]", "`$1`")
-    s = F.regexp_replace(s, r"(?i)\bGETDATE\s*\(\s*\)", "current_timestamp()")
-    return F.regexp_replace(s, r"(?i)\bISNULL\s*\(", "coalesce(")
+    s = F.regexp_replace(s, r"\bN(?=')" + OUTSIDE_QUOTES, "")
+    s = F.regexp_replace(s, r"\[([^\]']+)\]" + OUTSIDE_QUOTES, "`$1`")
+    s = F.regexp_replace(s, r"(?i)\bGETDATE\s*\(\s*\)" + OUTSIDE_QUOTES, "current_timestamp()")
+    return F.regexp_replace(s, r"(?i)\bISNULL\s*\(" + OUTSIDE_QUOTES, "coalesce(")
+
+
+# Nodes that a parsed query may consist of; everything else (commands, writes, file and table functions) is refused.
+QUERY_NODES = frozenset([
+    "Aggregate", "Distinct", "Except", "Filter", "Generate", "GlobalLimit", "Intersect", "Join", "LateralJoin", "LocalLimit",
+    "LocalRelation", "Offset", "OneRowRelation", "Pivot", "Project", "Sort", "SubqueryAlias", "Union", "UnresolvedHaving",
+    "UnresolvedInlineTable", "UnresolvedRelation", "UnresolvedSubqueryColumnAliases", "UnresolvedWith", "Unpivot", "Window",
+    "WithWindowDefinition"])
+# Expressions that hold a plan of their own.
+SUBQUERIES = frozenset(["Exists", "LateralSubquery", "ListQuery", "ScalarSubquery"])
+# Functions that call Java methods by name.
+FORBIDDEN_FUNCTIONS = frozenset(["reflect", "java_method", "try_reflect"])
+
+
+def _items(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def refusal(session: SparkSession, text: str, tables: Collection[str]) -> str | None:
+    """Why ``text`` is not a query on ``tables`` alone, judged on the plan that Spark's parser makes of it.
+
+    Nothing is run or analysed. None means that the text may run; a text that
+    does not parse raises the parser's error.
+    """
+    nodes = [session._jsparkSession.sessionState().sqlParser().parsePlan(text)]
+    names, relations = {name.lower() for name in tables}, []
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind not in QUERY_NODES:
+            return f"{kind} is not part of a read-only query"
+        if kind == "UnresolvedRelation":
+            relations.append([part.lower() for part in _items(node.multipartIdentifier())])
+        if kind == "UnresolvedWith":
+            views = [(pair._1(), pair._2()) for pair in _items(node.cteRelations())]
+            names |= {name.lower() for name, _ in views}
+            nodes += [plan for _, plan in views]
+        nodes += _items(node.children())
+        expressions = _items(node.expressions())
+        while expressions:
+            expression = expressions.pop()
+            kind = expression.getClass().getSimpleName()
+            if kind == "UnresolvedFunction" and (name := _items(expression.nameParts())[-1].lower()) in FORBIDDEN_FUNCTIONS:
+                return f"function {name} is not allowed"
+            if kind in SUBQUERIES:
+                nodes.append(expression.plan())
+            expressions += _items(expression.children())
+    unknown = next((r for r in relations if len(r) != 1 or r[0] not in names), None)
+    return f"table {'.'.join(unknown)} is not available" if unknown else None
 
 
 RESULT_SCHEMA = T.StructType([
@@ -79,6 +134,7 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("rows", T.IntegerType()),
     T.StructField("result", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("truncated", T.BooleanType()),
 ])
 
 
@@ -100,9 +156,12 @@ def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str]
 
     Each query is planned by Spark on the driver (that is where SQL is
     parsed) and executed as an ordinary distributed job; only its first
-    ``row_cap`` rows come back.
+    ``row_cap`` rows come back, and ``truncated`` says whether there were more.
+    A text is run only when Spark's parser finds nothing but a query on these
+    tables in it.
     """
     session = spark.newSession()
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, path in tables.items():
         reader = session.read
         if name in TABLES:
@@ -111,12 +170,18 @@ def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str]
     for name, sql in (views or {}).items():
         session.sql(sql).createOrReplaceTempView(name)
 
+    allowed = [*tables, *(views or {})]
+
     def run(text: str) -> tuple:
         try:
-            rows = session.sql(text).limit(row_cap).toJSON().collect()
-            return text, "ok", len(rows), "[" + ",".join(rows) + "]", None
+            reason = refusal(session, text, allowed)
+            if reason:
+                return text, "rejected", None, None, reason, None
+            rows = session.sql(text).limit(row_cap + 1).toJSON().collect()
+            kept = rows[:row_cap]
+            return text, "ok", len(kept), "[" + ",".join(kept) + "]", None, len(rows) > row_cap
         except Exception as exc:
-            return text, "error", None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+            return text, "error", None, None, f"{type(exc).__name__}: {exc}", None
 
     # Each query is a small job; submitting several at once keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
@@ -165,20 +230,19 @@ def run_model_sql(calls: DataFrame, tables: Mapping[str, str], row_cap: int = DE
     return joined.select(
         "thread_id", "seq", "call_pos", "sql", "safe", "reason", "spark_sql",
         F.when(F.col("safe"), F.col("status")).otherwise(F.lit("rejected")).alias("status"),
-        "rows", "result", "error")
+        "rows", "result", "error", "truncated")
 
 
 def execute_query(spark: SparkSession, sql: str, args: Mapping[str, object] | None = None,
                   row_cap: int | None = None) -> DataFrame:
-    """Run one ad-hoc read-only Spark SQL query (named parameters via ``args``), optionally capped.
+    """Run one ad-hoc query (named parameters via ``args``) on the session's temporary views, optionally capped.
 
-    The text is screened with the same rules as model-written SQL before
-    Spark sees it, because ``spark.sql`` runs commands eagerly.
+    Spark's parser has to find nothing but a query on those views, because
+    ``spark.sql`` runs commands at once.
     """
-    probe = spark.createDataFrame([(sql,)], "sql string")
-    safe, reason = screen_sql(F.col("sql"))
-    verdict = probe.select(safe.alias("safe"), reason.alias("reason")).first()
-    if not verdict.safe:
-        raise ValueError(f"not a single read-only query: {verdict.reason}")
+    views = [table.name for table in spark.catalog.listTables() if table.isTemporary]
+    reason = refusal(spark, sql, views)
+    if reason:
+        raise ValueError(f"not a single read-only query: {reason}")
     df = spark.sql(sql, args=dict(args)) if args else spark.sql(sql)
     return df.limit(row_cap) if row_cap is not None else df

@@ -24,20 +24,10 @@ from agentlake.streaming import chat
 from agentlake.streaming.epoch_log import read_stream
 from agentlake.sources.schemas import CHAT_REQUESTS, MEMORY_NOTES
 
-# Largest tool catalog that is shipped to every task (a model cannot take more tools than this anyway).
-MAX_TOOLS = 100_000
 DEFAULT_SYSTEM = ("You are a data analyst. Use the database tools: call get_database_context before "
                   "writing SQL, then execute_query_tool.")
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small table, refusing when it holds more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to ship it to every task")
-    return rows
-
-
 def catalog_tools(spark: SparkSession, base_dir: str) -> tuple[list[str], list[dict]]:
     """Names and function specs of the merged tool catalog (local plan tools excluded)."""
     catalog = read_table(spark, base_dir, "tool_catalog")
@@ -47,7 +37,7 @@ def catalog_tools(spark: SparkSession, base_dir: str) -> tuple[list[str], list[d
     specs = owners.join(spec_rows, (owners["name"] == spec_rows["name"]) & (owners["owner"] == spec_rows["server"]),
                         "left").select(owners["name"], "first_pos", F.col("s.description").alias("description"),
                                        F.col("s.input_schema").alias("input_schema"))
-    rows = sorted(collect_bounded(specs, MAX_TOOLS, "the tool catalog"), key=lambda r: r.first_pos)
+    rows = sorted(specs.collect(), key=lambda r: r.first_pos)
     names = [r.name for r in rows if r.name is not None]
     out = []
     for r in rows:
@@ -102,7 +92,7 @@ def answer_with_skills(spark: SparkSession, base_dir: str, model_factory: inf.Mo
                        retries: int = 1, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Route every distinct request to a skill with one short call, then answer it."""
     parsed = skills.parse_skill_metadata(read_table(spark, base_dir, "skill_files"))
-    index = collect_bounded(skills.skill_index(parsed), 1, "the skill index")[0].index_text
+    index = skills.skill_index(parsed).first().index_text
     names, specs = catalog_tools(spark, base_dir)
     qs = questions(spark, base_dir, base).select("request_id", "question")
     return agents.answer_with_skills(qs, parsed, index, model_factory, tools, specs, names, base,

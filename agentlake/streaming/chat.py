@@ -98,13 +98,10 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
                 history.append({"role": "system", "content": system})
             history.append({"role": "user", "content": message})
             context = _context(policy, system, notes, history, header)
-            try:
-                result = inf.run_agent(model, context, specs, registry.dispatch, max_steps, False, retries,
-                                       inf.BACKOFF, sleep)
-            except inf.ModelError as exc:
+            result = inf.run_agent(model, context, specs, registry.dispatch, max_steps, False, retries, inf.BACKOFF, sleep)
+            if result["error"]:
                 history = before
-                out.append((request_id, thread_id, None, None, calls, None, int((clock() - start) * 1000),
-                            str(exc)))
+                out.append((request_id, thread_id, None, None, calls, result["steps"], int((clock() - start) * 1000), result["error"]))
                 continue
             history.extend(result["log"][len(context):])
             calls += len(result["tool_calls"])
@@ -134,10 +131,10 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
 
 
 def arrival_columns(stream: DataFrame) -> DataFrame:
-    """Arrival order of file-stream rows: file (modification time, path) and row position."""
+    """Arrival order of file-stream rows: file (modification time in microseconds, then path) and row position."""
     return stream.select(
         "*",
-        F.concat_ws("|", F.col("_metadata.file_modification_time").cast("string"),
+        F.concat_ws("|", F.lpad(F.unix_micros("_metadata.file_modification_time").cast("string"), 20, "0"),
                     F.col("_metadata.file_path")).alias("arrival_file"),
         F.col("_metadata.row_index").alias("arrival_row"))
 

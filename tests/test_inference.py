@@ -95,14 +95,18 @@ def test_agent_budget_and_forced_finish(spark):
     assert log[-1].content == "[registry] no tool named 'lookup'"
 
 
-def test_todo_plan_rules():
-    plan = agents.TodoPlan()
-    plan.write(["a", "b", "c"])
-    for idx in (0, 1, 3, 4, -1, None):
-        plan.update(idx, "done" if idx != 3 else "blocked")
-    assert plan.render() == "[x] 1. a\n[ ] 2. b\n[ ] 3. c"
-    plan.write(["x"])
-    assert plan.render() == "[ ] 1. x" and not plan.all_done()
+def _plan(*calls):
+    return [agents.plan_event(name, json.dumps(arguments)) for name, arguments in calls]
+
+
+def test_plan_rules():
+    updates = [("todo_update", {"index": i, "status": "done" if i != 3 else "blocked"}) for i in (0, 1, 3, 4, -1, None)]
+    events = _plan(("todo_write", {"items": ["a", "b", "c"]}), *updates)
+    assert agents.checklist(events) == "[x] 1. a\n[ ] 2. b\n[ ] 3. c"
+    events += _plan(("todo_write", {"items": ["x"]}))
+    assert agents.checklist(events) == "[ ] 1. x" and not agents.plan_finished(events)
+    assert agents.plan_finished(events + _plan(("todo_update", {"index": 1, "status": "done"})))
+    assert agents.plan_after([]) == [] and not agents.plan_finished([])
 
 
 class Summariser:
@@ -225,7 +229,7 @@ def test_answer_in_rounds_runs_sql_on_tables(spark):
     assert out[1].answer == 'result: [{"c":7}]' and out[1].steps == 2 and out[1].finished
     assert out[2].answer.startswith("result: error: query rejected:")
     assert out[3].answer == 'result: [{"n":0},{"n":1}]'
-    assert out[4].answer.startswith("result: error: AnalysisException")
+    assert out[4].answer.startswith("result: error: table missing is not available")
     assert [m.role for m in out[1].log] == ["system", "user", "assistant", "tool", "assistant"]
 
 

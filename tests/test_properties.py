@@ -70,17 +70,21 @@ plan_ops = st.lists(st.one_of(
 @SETTINGS
 @given(ops=plan_ops)
 def test_plan_replay_matches_sequential_plan(spark, ops):
-    plan = agents.TodoPlan()
+    tasks = []
     rows = []
     for seq, op in enumerate(ops, start=1):
         if op[0] == "write":
-            plan.write(op[1])
+            tasks = [[t, "todo"] for t in op[1]]
             rows.append(("r", seq, "write", op[1], None, None))
         else:
-            plan.update(op[1], op[2])
+            place = 1 if op[1] == 0 else op[1]
+            if place is not None and 1 <= place <= len(tasks):
+                tasks[place - 1][1] = op[2]
             rows.append(("r", seq, "update", None, op[1], op[2]))
     rows += rows[:2]
     if not rows:
         return
     got = sorted((r.idx, r.task, r.status) for r in plan_log.replay_plan_updates(plan_events(spark, rows)).collect())
-    assert got == [(i["index"], i["task"], i["status"]) for i in plan.items]
+    assert got == [(i, task, status) for i, (task, status) in enumerate(tasks, start=1)]
+    events = [{"op": r[2], "items": r[3], "idx": r[4], "status": r[5]} for r in rows[:len(ops)]]
+    assert agents.plan_after(events) == [tuple(task) for task in tasks]
