@@ -21,7 +21,7 @@ from agentlake.llm.samples import held_out, sample_by_label
 from agentlake.llm.words import LETTER, Words, blocks, letter_runs
 
 #: Documents of each language that the model learns from, at most.
-SAMPLE_ROWS = 200
+SAMPLE_ROWS = 120
 #: Words in one chain; longer texts are cut into several.
 CHAIN = 64
 BUCKETS = 1 << 16

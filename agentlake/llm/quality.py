@@ -24,7 +24,7 @@ from agentlake.llm.text_stats import text_counts
 from agentlake.llm.words import blocks
 
 #: Documents that the scorer learns from, at most.
-SAMPLE_ROWS = 3_000
+SAMPLE_ROWS = 1_500
 #: Labeller: (bad when, good when), over the measures of a text; neither means no vote.
 LABELLERS = {
     "length": ("n_words < 20", "n_words >= 80"),

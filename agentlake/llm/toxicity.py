@@ -21,7 +21,7 @@ from agentlake.llm.samples import held_out, sample_by_label
 from agentlake.llm.words import BYTE_CODES, LETTER, Words, blocks, letter_runs, span_hashes, words
 
 #: Labelled documents of each class that the model learns from, at most.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 800
 #: Terms used when the labels say nothing about them.
 COMMON = ["asshole", "bastard", "clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "retard", "scum",
           "stupid", "trash", "worthless"]
