@@ -96,11 +96,10 @@ def prefix_size(size: np.ndarray | Column) -> np.ndarray | Column:
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(shingle, part, node, size, early) for the rarest shingles of each distinct set.
+    """(shingle, part, node, size, rest) for the rarest shingles of each distinct set.
 
-    The smaller set of a similar pair has a common shingle even earlier than the
-    prefix ends; ``early`` marks these places. Very frequent shingles are dealt
-    out over several parts.
+    ``rest`` counts the set's shingles from this one on, in rare-first order. Very
+    frequent shingles are dealt out over several parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -119,13 +118,12 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             at = np.arange(len(text)) - np.searchsorted(text, text)
             taken = at < prefix_size(size[text])
             text, key, count, at = text[taken], key[taken], count[taken], at[taken]
-            early = (100 + SIMILARITY) * (size[text] - at) >= 2 * SIMILARITY * size[text]
             parts = np.maximum((count - usual) // GROUP, 0).astype(np.uint64) + np.uint64(1)
             part = np.where(parts > 1, mix(key ^ node[text].view(np.uint64)) % parts + np.uint64(1), 0)
             yield _batch(shingle=key.view(np.int64), part=part.astype(np.int32), node=node[text], size=size[text].astype(np.int32),
-                         early=early)
+                         rest=(size[text] - at).astype(np.int32))
 
-    return docs.select("text").mapInArrow(ranked, "shingle bigint, part int, node bigint, size int, early boolean")
+    return docs.select("text").mapInArrow(ranked, "shingle bigint, part int, node bigint, size int, rest int")
 
 
 def enough(overlap: Column, a: Column, b: Column) -> Column:
@@ -173,9 +171,12 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def may_link() -> Column:
-    """Whether the sizes of x and y allow the similarity and the smaller one has the common shingle early enough."""
-    x, y = F.col("x.size"), F.col("y.size")
-    return enough(F.least(x, y), x, y) & ((x <= y) & F.col("x.early") | (y <= x) & F.col("y.early"))
+    """Whether x and y may be similar enough if this common shingle is their first one.
+
+    Then all they share lies from here on in both orders. A similar pair passes at
+    its first common shingle, whatever its later ones say.
+    """
+    return enough(F.least("x.rest", "y.rest"), F.col("x.size"), F.col("y.size"))
 
 
 def _pairs(found: DataFrame) -> DataFrame:
@@ -185,8 +186,8 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def leader_pairs(rows: DataFrame) -> DataFrame:
-    """Each document with the leader of every group that it shares a shingle with."""
-    return _pairs(rows.select(F.struct("node", "size", "early").alias("x"), F.col("leader").alias("y")))
+    """Each document with the two leaders of every group that it shares a shingle with."""
+    return _pairs(rows.select(F.struct("node", "size", "rest").alias("x"), F.explode("leaders").alias("y")))
 
 
 def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
     Documents of a shingle's largest component are not paired with each other, so
     a large group of copies costs as many pairs as there are documents outside it.
     """
-    placed = rows.drop("leader", "part").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = rows.drop("leaders", "part").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
     placed = placed.join(mixed.drop("n"), "shingle")
@@ -208,9 +209,12 @@ def grouped_sets(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = materialize(document_sets(docs))
     group = Window.partitionBy("shingle", "part")
+    # Documents with much left after a shingle have few shingles of their own and are similar to most of their group.
+    own = F.floor(F.lit(20) * F.col("rest") / F.col("size"))
     order = F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS)))
+    ranked = F.struct(own.alias("own"), order.alias("order"), "node", "size", "rest")
     rows = prefixes(docs, shingle_counts(docs)).withColumns({
-        "leader": F.min(F.struct(order.alias("order"), "node", "size", "early")).over(group),
+        "leaders": F.array(F.max(ranked).over(group), F.max(F.struct(own.alias("own"), (-order).alias("order"), "node", "size", "rest")).over(group)),
         "low": F.min("node").over(group), "high": F.max("node").over(group)})
     rows = materialize(rows.where("low <> high or part > 0").drop("low", "high"))
     about = sets.groupBy("node").agg(F.max("size").alias("size"), F.max("odd").alias("odd"))

@@ -72,9 +72,9 @@ def context(block: Words, runs: Words, word: np.ndarray) -> np.ndarray:
     low = np.maximum(word - CONTEXT, runs.first[text])
     high = np.minimum(word + CONTEXT, runs.first[text + 1] - 1)
     data = block.data
-    after = np.append(data[1:], 0)
-    marks = np.flatnonzero((data == ord('"')) | (data == 0xC2) & ((after == 0xAB) | (after == 0xBB)) | (data == 0xE2) & (after == 0x80) & (
-        np.append(data[2:], [0, 0]) >= 0x9C) & (np.append(data[2:], [0, 0]) <= 0x9F))
+    after, third = np.append(data, 0)[1:], np.append(data, [0, 0])[2:]
+    marks = np.flatnonzero((data == ord('"')) | (data == 0xC2) & ((after == 0xAB) | (after == 0xBB)) | (
+        (data == 0xE2) & (after == 0x80) & (third >= 0x9C) & (third <= 0x9F)))
     edge = lambda at: np.searchsorted(marks, at)
     before = edge(runs.starts[word]) > edge(np.maximum(runs.starts[low] - 1, runs.offsets[text]))
     behind = edge(np.minimum(runs.ends[high] + 2, runs.offsets[text + 1])) > edge(runs.ends[word])
