@@ -24,63 +24,27 @@ from agentlake.operators import inference as inf
 from agentlake.operators.model_sql import DEFAULT_ROW_CAP, run_distinct_queries, screen_sql, to_spark_sql
 from agentlake.session import materialize
 
-STATE_SCHEMA = ("request_id long, log string, steps int, names array<string>, status string, answer string, "
-                "finished boolean, error string, pending array<struct<id:string,arguments:string>>")
-
-
-def _state_rows(pdf: pd.DataFrame):
-    for row in pdf.itertuples(index=False):
-        yield row._asdict()
-
-
-def _step(model: inf.Model, registry: inf.Registry, specs: list[dict], sql_tools: set[str], row: dict,
-          max_steps: int, force_finish: bool, retries: int, sleep) -> dict:
-    log = json.loads(row["log"])
-    names = list(row["names"] if row["names"] is not None else [])
-    steps = int(row["steps"])
-    out = dict(row, names=names, pending=[])
-    try:
-        if steps >= max_steps:
-            if not force_finish:
-                return dict(out, status="done", answer=None, finished=False)
-            log.append({"role": "user", "content": inf.FORCE_FINISH_PROMPT})
-            comp, _ = inf.call_with_retry(model, log, None, retries, inf.BACKOFF, sleep)
-            log.append({"role": "assistant", "content": comp.get("content")})
-            return dict(out, log=json.dumps(log, ensure_ascii=False), steps=steps + 1, status="done",
-                        answer=comp.get("content"), finished=False)
-        comp, _ = inf.call_with_retry(model, log, specs, retries, inf.BACKOFF, sleep)
-    except inf.ModelError as exc:
-        return dict(out, status="failed", answer=None, finished=False, error=str(exc))
-    steps += 1
-    calls = comp.get("tool_calls") or []
-    if not calls:
-        log.append({"role": "assistant", "content": comp.get("content")})
-        return dict(out, log=json.dumps(log, ensure_ascii=False), steps=steps, status="done",
-                    answer=comp.get("content"), finished=True)
-    log.append({"role": "assistant", "content": comp.get("content") or "", "tool_calls": calls})
-    pending = []
-    for call in calls:
-        names.append(call.get("name"))
-        if call.get("name") in sql_tools:
-            log.append({"role": "tool", "tool_call_id": call.get("id"), "content": None, "pending": True})
-            pending.append({"id": call.get("id"), "arguments": call.get("arguments")})
-        else:
-            log.append({"role": "tool", "tool_call_id": call.get("id"),
-                        "content": registry.dispatch(call.get("name"), call.get("arguments"))})
-    return dict(out, log=json.dumps(log, ensure_ascii=False), steps=steps, names=names, status="open",
-                pending=pending)
+PENDING_TYPE = "array<struct<at:int,arguments:string>>"
+STATE_SCHEMA = ("request_id long, log string, steps int, tool_calls array<string>, answer string, finished boolean, "
+                f"error string, open boolean, pending {PENDING_TYPE}")
+STATE_COLUMNS = ["request_id", "log", "steps", "tool_calls", "answer", "finished", "error", "open", "pending"]
+
+
+def _pending(log: list[dict], start: int) -> list[dict]:
+    """Tool messages from ``start`` on that still wait for a result: place in the log and the call's arguments."""
+    calls = log[start].get("tool_calls", []) if start < len(log) else []
+    return [{"at": at, "arguments": call.get("arguments")}
+            for at, call in enumerate(calls, start + 1) if log[at]["content"] is None]
 
 
 def _fill(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Put the SQL results into the placeholders left for them, by call id."""
+    """Put each SQL result at its place in the log; call ids may repeat or be missing."""
     for pdf in pdfs:
         logs = []
-        for log_text, results in zip(pdf["log"], pdf["results"]):
-            log = json.loads(log_text)
-            by_id = {r["id"]: r["content"] for r in (results if results is not None else [])}
-            for m in log:
-                if m.pop("pending", False):
-                    m["content"] = by_id.get(m.get("tool_call_id"), "error: no result")
+        for text, results in zip(pdf["log"], pdf["results"]):
+            log = json.loads(text)
+            for result in results if results is not None else []:
+                log[result["at"]]["content"] = result["content"]
             logs.append(json.dumps(log, ensure_ascii=False))
         yield pdf.drop(columns=["results"]).assign(log=logs)
 
@@ -110,41 +74,47 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         F.struct(F.lit("system").alias("role"), F.col("system").alias("content")),
         F.struct(F.lit("user").alias("role"), F.col("question").alias("content"))))
     state = materialize(inf.spread(questions).select(
-        "request_id", start_log.alias("log"), F.lit(0).alias("steps"), F.array().cast("array<string>").alias("names"),
-        F.lit("open").alias("status"), F.lit(None).cast("string").alias("answer"),
-        F.lit(None).cast("boolean").alias("finished"), F.lit(None).cast("string").alias("error"),
-        F.array().cast("array<struct<id:string,arguments:string>>").alias("pending")))
+        "request_id", start_log.alias("log"), F.lit(0).alias("steps"), F.array().cast("array<string>").alias("tool_calls"),
+        F.lit(None).cast("string").alias("answer"), F.lit(False).alias("finished"), F.lit(None).cast("string").alias("error"),
+        F.lit(True).alias("open"), F.array().cast(PENDING_TYPE).alias("pending")))
 
     def step(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = model_factory(model)
         registry = inf.Registry(tools, known)
+
+        def dispatch(name: str, arguments: str | None) -> str | None:
+            return None if name in sql_set else registry.dispatch(name, arguments)
+
         for pdf in pdfs:
-            rows = [_step(client, registry, specs, sql_set, r, max_steps, force_finish, retries, sleep)
-                    for r in _state_rows(pdf)]
-            yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")])
+            rows = []
+            for row in pdf.to_dict("records"):
+                before = json.loads(row["log"])
+                run = {"log": before, "steps": int(row["steps"]), "tool_calls": list(row["tool_calls"]),
+                       "answer": None, "finished": False, "error": None}
+                if inf.is_open(run, max_steps, force_finish):
+                    run = inf.advance(run, client, specs, dispatch, max_steps, retries, inf.BACKOFF, sleep)
+                waiting = _pending(run["log"], len(before))
+                # A run whose last call asked for SQL stays open for one more round, to receive the results.
+                rows.append({**run, "request_id": row["request_id"], "log": json.dumps(run["log"], ensure_ascii=False),
+                             "open": bool(waiting) or inf.is_open(run, max_steps, force_finish), "pending": waiting})
+            yield pd.DataFrame(rows, columns=STATE_COLUMNS)
 
     finished = []
-    for _ in range(max_steps + 2):
-        if state.isEmpty():
-            break
+    while not state.isEmpty():
         stepped = materialize(state.mapInPandas(step, STATE_SCHEMA))
-        finished.append(stepped.filter(F.col("status") != "open"))
-        state = stepped.filter(F.col("status") == "open")
+        finished.append(stepped.filter(~F.col("open")))
+        state = stepped.filter("open")
         calls = state.select("request_id", F.explode("pending").alias("p")).select(
-            "request_id", F.col("p.id").alias("id"),
-            F.get_json_object(F.col("p.arguments"), "$.query").alias("sql"))
+            "request_id", "p.at", F.get_json_object(F.col("p.arguments"), "$.query").alias("sql"))
         if calls.isEmpty():
             continue
         safe, reason = screen_sql(F.col("sql"))
-        calls = calls.select("*", reason.alias("reason"), F.when(safe, to_spark_sql(F.col("sql"))).alias("spark_sql"))
-        calls = materialize(calls)
+        calls = materialize(calls.select("*", reason.alias("reason"), F.when(safe, to_spark_sql(F.col("sql"))).alias("spark_sql")))
         results = run_distinct_queries(calls, tables, row_cap, views)
-        answered = (calls.join(results, "spark_sql", "left")
-                    .select("request_id", F.struct("id", _tool_content(F.col("status"), F.col("result"), F.col("error"),
-                                                                      F.col("reason"), F.col("truncated")).alias("content")).alias("r"))
-                    .groupBy("request_id").agg(F.collect_list("r").alias("results")))
-        filled = state.join(answered, "request_id", "left").mapInPandas(_fill, STATE_SCHEMA)
-        state = materialize(filled.withColumn("pending", F.array().cast("array<struct<id:string,arguments:string>>")))
+        content = _tool_content(F.col("status"), F.col("result"), F.col("error"), F.col("reason"), F.col("truncated"))
+        answered = (calls.join(results, "spark_sql", "left").groupBy("request_id")
+                    .agg(F.collect_list(F.struct("at", content.alias("content"))).alias("results")))
+        state = materialize(state.join(answered, "request_id", "left").mapInPandas(_fill, STATE_SCHEMA))
     for part in finished:
         state = state.unionByName(part)
 
@@ -157,6 +127,4 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
             F.struct(c["name"].alias("name"), c["arguments"].alias("arguments")).alias("function")))
         .alias("tool_calls")))
     return state.select(
-        "request_id", "answer", F.when(F.col("status") != "failed", F.col("steps")).alias("steps"),
-        F.when(F.col("status") != "failed", F.col("names")).alias("tool_calls"),
-        F.coalesce(F.col("finished"), F.lit(False)).alias("finished"), "error", log.alias("log"))
+        "request_id", "answer", "steps", "tool_calls", "finished", "error", log.alias("log"))

@@ -19,7 +19,6 @@ from agentlake.operators.ordered import running_sums, seq_bucket
 from agentlake.session import materialize
 
 MESSAGE_COLUMNS = ["thread_id", "seq", "message_id", "ts", "role", "content", "tool_call_id", "tool_calls"]
-PAYLOAD_COLUMNS = ["message_id", "ts", "role", "content", "tool_call_id", "tool_calls"]
 
 
 def merge_messages(messages: DataFrame, keep_version: bool = False) -> DataFrame:
@@ -35,14 +34,12 @@ def merge_messages(messages: DataFrame, keep_version: bool = False) -> DataFrame
     """
     has_version = "version_seq" in messages.columns
     version = F.col("version_seq") if has_version else F.col("seq")
-    latest = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])
+    # One aggregate per column, so that a report reads only the columns it uses.
+    latest = [F.max_by(c, version).alias(c) for c in MESSAGE_COLUMNS[3:]]
     with_id = (messages.filter(F.col("message_id").isNotNull())
                .groupBy("thread_id", "message_id")
                .agg(F.min("seq").alias("seq"),
-                    F.max(version).alias("version_seq"),
-                    F.max_by(latest, version).alias("_latest"))
-               .select("thread_id", "seq", *[F.col(f"_latest.{c}").alias(c) for c in PAYLOAD_COLUMNS],
-                       "version_seq"))
+                    F.max(version).alias("version_seq"), *latest))
     no_id = (messages.filter(F.col("message_id").isNull())
              .select(*MESSAGE_COLUMNS, version.alias("version_seq"))
              .dropDuplicates(["thread_id", "seq"]))
@@ -178,7 +175,8 @@ def label_steps(merged: DataFrame, max_steps: int = 8) -> DataFrame:
     count where its turn began; the turn's starting count and whether the
     turn has a final answer come from one per-turn aggregate.
     """
-    rows = materialize(annotate_steps(merged))
+    rows = materialize(annotate_steps(merged).select(
+        "thread_id", "seq", "turn_no", "label", "assistants_cum", "is_assistant"))
     per_turn = rows.groupBy("thread_id", "turn_no").agg(
         F.max(F.coalesce(F.col("label") == "END_TURN", F.lit(False))).alias("turn_answered"),
         F.min(F.col("assistants_cum") - F.col("is_assistant").cast("long")).alias("turn_start"))
@@ -191,16 +189,17 @@ def label_steps(merged: DataFrame, max_steps: int = 8) -> DataFrame:
 def turns(merged: DataFrame) -> DataFrame:
     """One row per user turn with everything the turn-level reports need."""
     rows = annotate_steps(merged).filter(F.col("turn_no") >= 1)
-    by_seq = F.sort_array(F.collect_list(F.struct("seq", "names")))
+    by_seq = F.sort_array(F.collect_list(F.when(F.size("names") > 0, F.struct("seq", "names"))))
     return rows.groupBy("thread_id", "turn_no").agg(
         F.min("seq").alias("user_seq"),
         F.min_by("ts", "seq").alias("user_ts"),
-        F.max_by(F.struct("content", "role", "ts"), "seq").alias("_last"),
+        F.max_by("content", "seq").alias("reply"),
+        F.max_by("role", "seq").alias("last_role"),
+        F.max_by("ts", "seq").alias("last_ts"),
         F.flatten(F.transform(by_seq, lambda x: x["names"])).alias("turn_tool_calls"),
         F.max("calls_cum").alias("calls_so_far"),
         F.count(F.when(F.col("role") == "assistant", 1)).alias("steps"),
         F.max(F.coalesce(F.col("label") == "END_TURN", F.lit(False))).alias("answered"),
     ).select("thread_id", F.col("turn_no").cast("long"), "user_seq", "user_ts",
-             F.col("_last.content").alias("reply"), F.col("_last.role").alias("last_role"),
-             F.col("_last.ts").alias("last_ts"), "turn_tool_calls",
+             "reply", "last_role", "last_ts", "turn_tool_calls",
              F.col("calls_so_far").cast("long"), F.col("steps").cast("long"), "answered")

@@ -47,23 +47,21 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     should be unique within a group).  Null values count as 0; the
     ``group`` columns must not be null.
 
-    One window pass over ``(group, bucket)`` yields both the running sums
-    inside each bucket and each bucket's total; the totals (one row per
-    bucket) are prefix-summed per group and joined back.  Both branches
-    read the same windowed stage, which Spark computes once and reuses.
+    A window over ``(group, bucket)`` yields the running sums inside each
+    bucket.  Bucket totals (one row per bucket) come from an aggregate that
+    reads only the summed columns; they are prefix-summed per group and
+    joined back.
     """
     group = list(group)
     names = list(sums)
     base = df.withColumn("__bucket", bucket)
     for name in names:
         base = base.withColumn(f"__v_{name}", F.coalesce(sums[name].cast("long"), F.lit(0)))
-    part = Window.partitionBy(*group, "__bucket")
-    inside = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*group, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = base.select(
         "*",
-        *[F.sum(f"__v_{n}").over(inside).alias(f"__loc_{n}") for n in names],
-        *[F.sum(f"__v_{n}").over(part).alias(f"__tot_{n}") for n in names])
-    totals = local.groupBy(*group, "__bucket").agg(*[F.first(f"__tot_{n}").alias(f"__tot_{n}") for n in names])
+        *[F.sum(f"__v_{n}").over(inside).alias(f"__loc_{n}") for n in names])
+    totals = base.groupBy(*group, "__bucket").agg(*[F.sum(f"__v_{n}").alias(f"__tot_{n}") for n in names])
     earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group, "__bucket",
@@ -71,7 +69,7 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     out = local.join(offsets, [*group, "__bucket"], "inner")
     for n in names:
         out = out.withColumn(n, (F.col(f"__loc_{n}") + F.col(f"__off_{n}")).cast("long"))
-    drop = ["__bucket"] + [f"__{k}_{n}" for n in names for k in ("v", "loc", "tot", "off")]
+    drop = ["__bucket"] + [f"__{k}_{n}" for n in names for k in ("v", "loc", "off")]
     return out.drop(*drop)
 
 

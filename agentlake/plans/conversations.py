@@ -10,13 +10,8 @@ from agentlake.sources.tables import read_table
 
 
 def merged_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The message log with re-sent history upserted by message id.
-
-    The merge is materialised once in the checkpoint folder: the reports
-    read it several times (ordering passes, joins), and re-running the
-    sort-based merge for each read would cost far more than one write.
-    """
-    return materialize(msg.merge_messages(read_table(spark, base_dir, "messages")))
+    """The message log with re-sent history upserted by message id; each report reads only the columns it uses."""
+    return msg.merge_messages(read_table(spark, base_dir, "messages"))
 
 
 def merge_messages(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -85,7 +80,7 @@ def approx_distinct_threads_by_tool(spark: SparkSession, base_dir: str) -> DataF
 
 def render_transcript(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ``role: content`` line per message with a role and non-empty content, numbered per thread."""
-    return context.render_transcript(merged_messages(spark, base_dir))
+    return context.render_transcript(materialize(merged_messages(spark, base_dir).select("thread_id", "seq", "role", "content")))
 
 
 def assemble_context(spark: SparkSession, base_dir: str, system: str = context.DEFAULT_SYSTEM,

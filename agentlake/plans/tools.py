@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from agentlake.operators import model_sql, tools as ops
 from agentlake.operators.messages import call_outcomes, explode_tool_calls, merge_messages
-from agentlake.session import materialize
 from agentlake.sources.tables import read_table, table_path
 
 
@@ -91,7 +90,7 @@ def run_model_sql(spark: SparkSession, base_dir: str, row_cap: int = model_sql.D
 
 def tool_outcomes_by_server(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcomes of logged tool calls grouped by the server that owns each tool."""
-    merged = materialize(merge_messages(read_table(spark, base_dir, "messages")))
+    merged = merge_messages(read_table(spark, base_dir, "messages"))
     catalog = ops.merge_tool_catalogs(read_table(spark, base_dir, "tool_catalog"))
     per_call = call_outcomes(merged).drop("tool_name")
     return ops.tool_outcomes_by_server(explode_tool_calls(merged), per_call, catalog)

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,26 +33,38 @@ from agentlake.operators.context import NOTES_HEADER, default_thread
 
 CHAT_OUTPUT = ("request_id long, thread_id string, reply string, tool_calls array<string>, calls_so_far long, "
                "steps int, elapsed_ms long, error string")
-CHAT_STATE = "history string, calls long, notes string"
+OUTPUT_COLUMNS = ["request_id", "thread_id", "reply", "tool_calls", "calls_so_far", "steps", "elapsed_ms", "error"]
+CHAT_STATE = "thread string"
 INPUT_COLUMNS = ["kind", "request_id", "message", "fact", "arrival_file", "arrival_row", "event_time"]
 
 
-def _context(policy: str, system: str, notes: list[str], history: list[dict], header: str) -> list[dict]:
-    if policy == "chat":
-        return list(history)
-    content = system if not notes else system + "\n\n" + header + "\n- " + "\n- ".join(notes)
-    return [{"role": "system", "content": content}] + list(history)
+@dataclass
+class Thread:
+    """All that a thread keeps between requests; the state store holds it as JSON."""
 
+    prompt: str | None = None
+    history: list[dict] = field(default_factory=list)
+    notes: list[str] = field(default_factory=list)
+    calls: int = 0
+    answered: list[int] = field(default_factory=list)
 
-def _time_key(value) -> tuple:
-    """Sort key for a microsecond timestamp that may be missing (None or NaN from pandas): missing last."""
-    if value is None or value != value:
-        return (1, 0)
-    return (0, int(value))
+    @classmethod
+    def load(cls, state: GroupState) -> Thread:
+        return cls(**json.loads(state.get[0])) if state.exists else cls()
 
+    def save(self, state: GroupState) -> None:
+        state.update((json.dumps(vars(self), ensure_ascii=False),))
 
-def _transcript(messages: list[dict]) -> str:
-    return "\n".join(f"{m['role']}: {m.get('content')}" for m in messages if m.get("content") and m.get("role"))
+
+def _by_arrival(event: tuple) -> tuple:
+    return event[4], event[5]
+
+
+def _by_time(event: tuple) -> tuple:
+    """Own timestamp first (missing ones, None or NaN, last), then arrival."""
+    at = event[6]
+    known = at is not None and at == at
+    return not known, at if known else 0, *_by_arrival(event)
 
 
 def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.Tool], tool_specs: Sequence[dict],
@@ -59,73 +72,65 @@ def make_chat_handler(model_factory: inf.ModelFactory, tools: Mapping[str, inf.T
                       compact_threshold: int | None = None, keep: int = 4, header: str = NOTES_HEADER,
                       retries: int = 1, sleep: Callable[[float], None] = time.sleep,
                       clock: Callable[[], float] = time.perf_counter):
-    """The per-thread function for ``applyInPandasWithState``."""
+    """The per-thread function for ``applyInPandasWithState``.
+
+    Policy ``chat`` takes requests as they arrived and keeps the system prompt of
+    the thread's first answer; ``memory`` orders notes and requests by their own
+    times and puts the notes so far into every prompt. A request id is answered
+    once, at its first place in that order. A failed request leaves the thread as
+    it was.
+    """
     specs = list(tool_specs)
-    clients: dict[str, object] = {}
+    task: dict[str, object] = {}
+
+    def condense(history: list[dict]) -> list[dict]:
+        """A summary and the last ``keep`` messages; the whole history if no summary can be had."""
+        cut = len(history) - keep
+        lines = [f"{m['role']}: {m['content']}" for m in history[:cut] if m.get("content")]
+        request = inf.opening(SUMMARY_INSTRUCTION, "\n".join(lines))
+        try:
+            summary, _ = inf.call_with_retry(task["model"], request, None, retries, inf.BACKOFF, sleep, max_tokens=SUMMARY_MAX_TOKENS)
+        except inf.ModelError:
+            return history
+        return [{"role": "assistant", "content": SUMMARY_PREFIX + (summary.get("content") or "")}, *history[cut:]]
+
+    def answer(thread: Thread, message: str | None) -> tuple:
+        """(reply, tool calls, calls so far, steps, error) of one request; updates the thread."""
+        if policy == "memory" or thread.prompt is None:
+            prompt = "\n- ".join([f"{system}\n\n{header}", *thread.notes]) if thread.notes else system
+        else:
+            prompt = thread.prompt
+        first, question = inf.opening(prompt, message)
+        run = inf.run_agent(task["model"], [first, *thread.history, question], specs, task["registry"].dispatch, max_steps,
+                            False, retries, inf.BACKOFF, sleep)
+        if run["error"]:
+            return None, None, thread.calls, run["steps"], run["error"]
+        thread.prompt, thread.history = prompt, run["log"][1:]
+        thread.calls += len(run["tool_calls"])
+        if compact_threshold is not None and run["finished"] and len(thread.history) >= compact_threshold:
+            thread.history = condense(thread.history)
+        return run["log"][-1].get("content"), run["tool_calls"], thread.calls, run["steps"], None
 
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if "model" not in clients:
-            clients["model"] = model_factory(None)
-            clients["registry"] = inf.Registry(tools, known_tools)
-        model, registry = clients["model"], clients["registry"]
-        thread_id = key[0]
-        if state.exists:
-            saved_history, calls, saved_notes = state.get
-            history, notes = json.loads(saved_history), json.loads(saved_notes)
-        else:
-            history, calls, notes = [], 0, []
+        if not task:
+            task.update(model=model_factory(None), registry=inf.Registry(tools, known_tools))
+        thread = Thread.load(state)
+        answered = set(thread.answered)
         # Plain Python rows: per-group pandas sorting and iteration cost more than the work itself.
-        records = []
-        for pdf in batches:
-            records.extend(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
-        # The service answers in arrival order; the memory agent interleaves notes and
-        # requests by their own timestamps (arrival order breaks ties).
-        if policy == "chat":
-            records.sort(key=lambda r: (r[4], r[5]))
-        else:
-            records.sort(key=lambda r: (_time_key(r[6]), r[4], r[5]))
+        events = [event for pdf in batches for event in zip(*(pdf[c].tolist() for c in INPUT_COLUMNS))]
         out = []
-        for kind, request_id, message, fact, _file, _row, _time in records:
+        for kind, request_id, message, fact, *_ in sorted(events, key=_by_arrival if policy == "chat" else _by_time):
             if kind == "note":
-                if isinstance(fact, str):
-                    notes.append(fact)
-                continue
-            request_id = int(request_id)
-            message = message if isinstance(message, str) else None
-            start = clock()
-            before = list(history)
-            if policy == "chat" and not history:
-                history.append({"role": "system", "content": system})
-            history.append({"role": "user", "content": message})
-            context = _context(policy, system, notes, history, header)
-            result = inf.run_agent(model, context, specs, registry.dispatch, max_steps, False, retries, inf.BACKOFF, sleep)
-            if result["error"]:
-                history = before
-                out.append((request_id, thread_id, None, None, calls, result["steps"], int((clock() - start) * 1000), result["error"]))
-                continue
-            history.extend(result["log"][len(context):])
-            calls += len(result["tool_calls"])
-            # In the service history the seeded system prompt leads; it is kept, not summarised.
-            lead = history[:1] if policy == "chat" and history and history[0].get("role") == "system" else []
-            body = history[len(lead):]
-            if compact_threshold is not None and result["finished"] and len(body) >= compact_threshold:
-                old, kept = body[:-keep], body[-keep:]
-                msgs = [{"role": "system", "content": SUMMARY_INSTRUCTION},
-                        {"role": "user", "content": _transcript(old)}]
-                try:
-                    comp, _ = inf.call_with_retry(model, msgs, None, retries, inf.BACKOFF, sleep,
-                                                  max_tokens=SUMMARY_MAX_TOKENS)
-                    summary = {"role": "assistant", "content": SUMMARY_PREFIX + (comp.get("content") or "")}
-                    history = lead + [summary] + kept
-                except inf.ModelError:
-                    pass
-            reply = history[-1].get("content") if history else None
-            out.append((request_id, thread_id, reply, result["tool_calls"], calls, result["steps"],
-                        int((clock() - start) * 1000), None))
-        state.update((json.dumps(history, ensure_ascii=False), calls, json.dumps(notes, ensure_ascii=False)))
+                thread.notes += [fact] if isinstance(fact, str) else []
+            elif request_id not in answered:
+                answered.add(int(request_id))
+                thread.answered.append(int(request_id))
+                began = clock()
+                *result, error = answer(thread, message if isinstance(message, str) else None)
+                out.append((int(request_id), key[0], *result, int((clock() - began) * 1000), error))
+        thread.save(state)
         if out:
-            yield pd.DataFrame(out, columns=["request_id", "thread_id", "reply", "tool_calls", "calls_so_far",
-                                             "steps", "elapsed_ms", "error"])
+            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
     return handle
 
@@ -140,8 +145,11 @@ def arrival_columns(stream: DataFrame) -> DataFrame:
 
 
 def chat_rows(requests: DataFrame, notes: DataFrame | None = None) -> DataFrame:
-    """Requests (deduplicated by id, thread defaulted) and optional notes as one keyed stream."""
-    reqs = requests.dropDuplicates(["request_id"]).select(
+    """Requests (thread defaulted) and optional notes as one keyed stream.
+
+    A request that is delivered again has the same thread, whose handler answers it once.
+    """
+    reqs = requests.select(
         F.lit("request").alias("kind"), "request_id", default_thread().alias("thread_id"), "message",
         F.lit(None).cast("string").alias("fact"), "arrival_file", "arrival_row",
         F.unix_micros("received_at").alias("event_time"))

@@ -286,3 +286,61 @@ def test_memory_agent_puts_earlier_notes_in_the_system_prompt(spark):
      .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
     got = {r.request_id: r.reply for r in spark.read.schema(chat.CHAT_OUTPUT).parquet(out).collect()}
     assert got == {1: "notes=", 2: "notes=likes tables"}
+
+
+class _State:
+    """A state store entry for calling a chat handler directly."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _chat_events(*rows):
+    """rows: (request_id, message, arrival_file, arrival_row); made up for these tests."""
+    import pandas as pd
+    return iter([pd.DataFrame([("request", i, m, None, f, r, None) for i, m, f, r in rows], columns=chat.INPUT_COLUMNS)])
+
+
+def test_chat_answers_repeated_requests_once_at_their_first_arrival():
+    asked = []
+
+    def model(messages, tools=None, **_):
+        asked.append([m["content"] for m in messages])
+        return {"content": "re " + messages[-1]["content"]}
+
+    handler = chat.make_chat_handler(lambda _n: model, {}, [], [], "SYS")
+    state = _State()
+    first = list(handler(("t",), _chat_events((1, "one", "0123", 5), (2, "two", "0121", 0), (1, "one", "0120", 0)), state))[0]
+    again = list(handler(("t",), _chat_events((2, "two", "0200", 0), (3, "three", "0200", 1)), state))[0]
+    assert first["request_id"].tolist() == [1, 2] and again["request_id"].tolist() == [3]
+    assert asked[-1] == ["SYS", "one", "re one", "two", "re two", "three"]
+
+
+def test_failed_chat_request_counts_its_calls_and_leaves_the_thread_unchanged():
+    def model(messages, tools=None, **_):
+        if messages[-1]["role"] == "tool":
+            raise RuntimeError("down")
+        if messages[-1]["content"] == "use a tool":
+            return {"content": None, "tool_calls": [{"id": "c", "name": "echo", "arguments": "{}"}]}
+        return {"content": str(len(messages))}
+
+    handler = chat.make_chat_handler(lambda _n: model, {"echo": lambda _a: "x"}, [], None, "SYS")
+    out = list(handler(("t",), _chat_events((1, "use a tool", "1", 0), (2, "hi", "1", 1)), _State()))[0]
+    assert out["steps"].tolist() == [1, 1] and out["reply"].tolist() == [None, "2"]
+    assert "down" in out["error"][0] and out["error"][1] is None
+
+
+def test_results_of_calls_with_equal_ids_keep_their_places():
+    from agentlake.operators.agent_rounds import _fill, _pending
+    import json
+    import pandas as pd
+    calls = [{"id": None, "name": "sql", "arguments": "a"}, {"id": None, "name": "sql", "arguments": "b"}]
+    log = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "", "tool_calls": calls},
+           {"role": "tool", "tool_call_id": None, "content": None}, {"role": "tool", "tool_call_id": None, "content": None}]
+    waiting = _pending(log, 1)
+    assert waiting == [{"at": 2, "arguments": "a"}, {"at": 3, "arguments": "b"}]
+    results = [{"at": w["at"], "content": "result " + w["arguments"]} for w in reversed(waiting)]
+    filled = next(_fill(iter([pd.DataFrame({"log": [json.dumps(log)], "results": [results]})])))
+    assert [m["content"] for m in json.loads(filled["log"][0])[2:]] == ["result a", "result b"]

@@ -67,3 +67,13 @@ def test_schema_context_matches_the_file_footers(spark, sf001):
         for i, field in enumerate(schema, start=1):
             expected[(table, i)] = (field.name, _sql_type(field.type))
     assert got == expected and len({t for t, _ in got}) == 12
+
+
+@pytest.mark.parametrize("name", ["explode_tool_calls", "unanswered_turns", "daily_agent_activity", "turn_elapsed_percentiles",
+                                  "approx_distinct_threads_by_tool", "tool_call_latency_by_tool", "thread_growth",
+                                  "route_tool_calls", "parse_call_arguments", "screen_call_arguments", "screen_model_sql"])
+def test_message_reports_leave_the_message_text_unread(spark, sf0001, name):
+    import re
+    scans = re.findall(r"ReadSchema: (.*)", _plan(JOBS[name](spark, sf0001)))
+    assert any("thread_id" in s for s in scans)
+    assert not any("content:" in s for s in scans), scans
