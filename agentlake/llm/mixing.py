@@ -10,8 +10,7 @@ drawn in a seeded order until the routed number of words is reached.
 
 from __future__ import annotations
 
-from collections import deque
-
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +19,6 @@ from agentlake.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-#: Patterns that the flow tells apart; texts with rarer ones count as held by their own source only.
-MAX_PATTERNS = 500
 #: Slices of the seeded order, so that no task has to order a whole source.
 SLICES = 1024
 
@@ -43,58 +40,84 @@ def source_targets(sizes: list[int], weights: list[float], limit: float = MAX_RE
 
 
 def route(unique: list[int], held: dict[tuple[int, int], int], quotas: list[int], limit: int = MAX_REPEATS) -> dict[tuple[int, int], int]:
-    """Minimum-cost flow of words from patterns to sources.
-
-    ``unique[p]`` is the number of distinct words of pattern p and ``held[p, s]``
-    what source s holds of it. Costs lie on the words that leave a pattern and
-    rise with each repetition, so it is optimal to allow one repetition after the
-    other and to send all that fits each time, with earlier routes free to change.
+    """``route_words`` for few patterns: ``held[p, s]`` is what source s holds of pattern p."""
+    pairs = sorted(held)
+    pattern, source = np.array(pairs, np.int64).reshape(-1, 2).T
+    flow = route_words(np.array(unique, np.int64), pattern, source, np.array([held[pair] for pair in pairs], np.int64), quotas, limit)
+    return dict(zip(pairs, flow.tolist()))
+
+
+def route_words(unique: np.ndarray, pattern: np.ndarray, source: np.ndarray, held: np.ndarray, quotas: list[int],
+                limit: int = MAX_REPEATS) -> np.ndarray:
+    """Minimum-cost flow of words from patterns to sources, for each pair of both.
+
+    ``unique[p]`` is the number of distinct words of pattern p; pairs are in order
+    of pattern and ``held`` is what the source holds of the pattern, with copies.
+    Costs lie on the words that leave a pattern and rise with each repetition, so
+    it is optimal to allow one repetition after the other and to send all that
+    fits each time, with earlier routes free to change. Beyond the eighth,
+    repetitions are allowed several at a time.
+
+    Words move between two sources over all their common patterns at once, so the
+    number of steps depends on the sources and not on the patterns.
     """
-    flow = dict.fromkeys(held, 0)
-    sources: dict[int, list[int]] = {}
-    patterns: dict[int, list[int]] = {}
-    for p, s in sorted(held):
-        sources.setdefault(p, []).append(s)
-        patterns.setdefault(s, []).append(p)
-    need, spare = list(quotas), [0] * len(unique)
-    total = {p: limit * sum(held[p, s] for s in sources[p]) for p in sources}
-    for repeat in range(1, limit + 2):
-        for p in sources:
-            most = min(total[p], repeat * unique[p]) if repeat <= limit else total[p]
-            spare[p] = most - sum(flow[p, s] for s in sources[p])
-        while True:
-            before: dict[tuple[str, int], tuple[str, int] | None] = {("p", p): None for p in sources if spare[p] > 0}
-            queue, end = deque(before), None
-            while queue and end is None:
-                kind, i = at = queue.popleft()
-                if kind == "s" and need[i] > 0:
-                    end = at
-                    break
-                if kind == "p":
-                    steps = [("s", s) for s in sources[i] if flow[i, s] < limit * held[i, s]]
+    need, most, flow = np.array(quotas, np.int64), limit * held, np.zeros(len(held), np.int64)
+    order = np.argsort(source, kind="stable")
+    pairs = np.split(order, np.searchsorted(source[order], np.arange(1, len(need))))
+    total, sent = np.zeros(len(unique), np.int64), np.zeros(len(unique), np.int64)
+    np.add.at(total, pattern, most)
+    repeat, last = 1, max(-(-total // np.maximum(unique, 1)), default=0)
+    while need.any():
+        spare = np.minimum(total, repeat * unique) - sent
+        while path := _shortest_path(pattern, source, flow, most, spare, need):
+            start = pairs[path[0]]
+            moves = [(None, start, np.minimum(spare[pattern[start]], most[start] - flow[start]))]
+            for a, b in zip(path, path[1:]):
+                _, i, j = np.intersect1d(pattern[pairs[a]], pattern[pairs[b]], assume_unique=True, return_indices=True)
+                old, new = pairs[a][i], pairs[b][j]
+                moves.append((old, new, np.minimum(flow[old], most[new] - flow[new])))
+            words = min(need[path[-1]], *(room.sum() for _, _, room in moves))
+            for old, new, room in moves:
+                part = np.diff(np.minimum(np.cumsum(room), words), prepend=0)
+                flow[new] += part
+                if old is None:
+                    spare[pattern[new]] -= part
+                    sent[pattern[new]] += part
                 else:
-                    steps = [("p", p) for p in patterns[i] if flow[p, i] > 0]
-                for step in steps:
-                    if step not in before:
-                        before[step] = at
-                        queue.append(step)
-            if end is None:
-                break
-            path = [end]
-            while (last := before[path[-1]]) is not None:
-                path.append(last)
-            path.reverse()
-            room = [spare[path[0][1]], need[end[1]]]
-            for (kind, i), (_, j) in zip(path, path[1:]):
-                room.append(limit * held[i, j] - flow[i, j] if kind == "p" else flow[j, i])
-            sent = min(room)
-            for (kind, i), (_, j) in zip(path, path[1:]):
-                flow[(i, j) if kind == "p" else (j, i)] += sent if kind == "p" else -sent
-            spare[path[0][1]] -= sent
-            need[end[1]] -= sent
+                    flow[old] -= part
+            need[path[-1]] -= words
+        if repeat >= last:
+            break
+        repeat += max(1, repeat // 8)
     return flow
 
 
+def _shortest_path(pattern: np.ndarray, source: np.ndarray, flow: np.ndarray, most: np.ndarray, spare: np.ndarray, need: np.ndarray) -> list[int]:
+    """Sources that pass words on, from one that can take spare words to one that needs some; empty if there is none."""
+    before = np.full(len(need), -2)
+    giver = np.full(len(spare), -1)
+    now = spare > 0
+    seen = now.copy()
+    while True:
+        pairs = np.flatnonzero(now[pattern] & (flow < most) & (before[source] == -2))
+        if not len(pairs):
+            return []
+        before[source[pairs]] = giver[pattern[pairs]]
+        fresh = np.zeros(len(need), bool)
+        fresh[source[pairs]] = True
+        ends = np.flatnonzero(fresh & (need > 0))
+        if len(ends):
+            path = [int(ends[0])]
+            while before[path[-1]] >= 0:
+                path.append(int(before[path[-1]]))
+            return path[::-1]
+        pairs = np.flatnonzero(fresh[source] & (flow > 0) & ~seen[pattern])
+        giver[pattern[pairs]] = source[pairs]
+        now = np.zeros(len(spare), bool)
+        now[pattern[pairs]] = True
+        seen |= now
+
+
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """One row per document: doc_id, size, source_size, target (its source's) and taken, all in words.
 
@@ -113,9 +136,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     sized = sized.join(listed, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
 
     texts = sized.where("size > 0").groupBy("content").agg(F.array_join(F.sort_array(F.collect_set("place")), ",").alias("pattern"), F.max("size").alias("unique"))
-    shared = materialize(texts.where("instr(pattern, ',') > 0"))
-    common = shared.groupBy("pattern").agg(F.sum("unique").alias("n")).orderBy(F.desc("n"), "pattern").limit(MAX_PATTERNS).select("pattern")
-    shared = shared.join(common, "pattern").select("content", "pattern")
+    shared = texts.where("instr(pattern, ',') > 0").select("content", "pattern")
     placed = sized.join(shared, "content", "left").withColumn("pattern", F.coalesce("pattern", F.col("place").cast("string")))
     placed = materialize(placed.withColumn("draw", F.xxhash64("doc_id", "content", F.lit(seed))).withColumn("slice", F.pmod("draw", F.lit(SLICES))))
 

@@ -115,6 +115,14 @@ def test_mixing_reaches_its_targets(corpus):
     assert mixing.route([10, 10], {(0, 0): 10, (0, 1): 10, (1, 0): 10}, [10, 10]) == {(0, 0): 0, (0, 1): 10, (1, 0): 10}
 
 
+def test_mixing_counts_every_shared_text_once(spark, monkeypatch):
+    rows = [(i, f"t{i} is short", f"s{bit}") for i in range(1, 700) for bit in range(10) if i >> bit & 1]
+    planned, route_words = [], mixing.route_words
+    monkeypatch.setattr(mixing, "route_words", lambda unique, *rest: planned.append(int(sum(unique))) or route_words(unique, *rest))
+    mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert planned == [3 * 699]
+
+
 def test_counts_of_a_text(spark):
     text = "a b c a b c\n\nx# é\nx# é\n \n"
     row = text_stats.text_counts(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), ["doc_id"]).orderBy("doc_id").collect()
