@@ -4,13 +4,14 @@ The same text may lie in several sources. Texts are therefore summed up by the
 set of sources that hold them (their pattern), and a minimum-cost flow routes
 words from patterns to the sources' targets. Taking a text once is cheapest and
 each repetition costs more than the one before, so a source is filled from texts
-that no other source has used. Within each pattern and source, documents are then
-drawn in a seeded order until the routed number of words is reached.
+that no other source has used. The texts of each pattern then lie on a circle in a
+seeded order, and its sources take their words from it one after the other.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,41 +119,91 @@ def _shortest_path(pattern: np.ndarray, source: np.ndarray, flow: np.ndarray, mo
         seen |= now
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target (its source's) and taken, all in words.
+def _shares(pattern: np.ndarray, place: np.ndarray, copies: np.ndarray, words: np.ndarray, targets: list[float]) -> pa.Table:
+    """What each source takes of each pattern: every text ``rounds`` times, and ``more`` words from ``start`` on.
+
+    ``words`` counts distinct words by pattern, source and number of copies. Sources
+    take turns along one circle of ``circle`` words, so no text is taken again
+    before all others of its pattern. Where a source takes more than its single
+    copies may give, the circle holds only texts with enough copies.
+    """
+    order = np.lexsort([copies, place, pattern])
+    pattern, place, copies, words = pattern[order], place[order], copies[order], words[order]
+    first = np.flatnonzero(np.diff(pattern, prepend=pattern[:1] - 1) | np.diff(place, prepend=-1))
+    circle, held = np.add.reduceat(words, first), np.add.reduceat(words * copies, first)
+    names, opening, number = np.unique(pattern[first], return_index=True, return_inverse=True)
+    flow = route_words(circle[opening], number, place[first], held, [round(t) for t in targets])
+    past = np.cumsum(flow) - flow
+    start = (past - past[opening][number]) % circle
+    rounds, more = flow // circle, flow % circle
+    for i in np.flatnonzero(flow > MAX_REPEATS * circle):
+        group = slice(first[i], first[i + 1] if i + 1 < len(first) else None)
+        left, done = int(flow[i]), 0
+        for most, open_ in zip(MAX_REPEATS * copies[group], np.cumsum(words[group][::-1])[::-1]):
+            rounds[i] = done + min(left // open_, most - done)
+            left -= (rounds[i] - done) * open_
+            done, circle[i] = most, open_
+            if rounds[i] < most:
+                break
+        start[i], more[i] = 0, left
+    return pa.table({"pattern": pattern[first], "place": place[first], "rounds": rounds, "more": more, "start": start, "circle": circle})
+
+
+def draw_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """Add size, source_size, target (its source's) and taken to each document, all in words.
 
     Sources in code-point order, a null source last, weigh 1, 2, 3 and so on in
     turn. ``taken`` counts repetitions and never exceeds three times the size; the
-    last document drawn for a source may be taken in part. Null and empty texts
-    have size 0 and nothing is taken of them.
+    first and last text of a source's share may be taken in part. Null and empty
+    texts have size 0 and nothing is taken of them.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("size", "source_size", "target", "taken")
+    tagged = docs.withColumns({"__content": F.xxhash64("text"), "__part": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES))})
+    tagged = tagged.withColumn("__spot", F.xxhash64("source", "__content"))
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = materialize(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("content")))
-    found = sorted(((r[0], r[1]) for r in sized.groupBy("source").agg(F.sum("size")).collect()), key=lambda r: (r[0] is None, r[0] or ""))
+    parts = materialize(tagged.select("source", "__content", "__spot", "__part", words.alias("size"))
+                        .groupBy("source", "__content", "__spot", "__part").agg(F.count("*").alias("n"), F.max("size").alias("size")))
+    found = sorted(((r[0], r[1]) for r in parts.groupBy("source").agg(F.sum(F.col("size") * F.col("n"))).collect()), key=lambda r: (r[0] is None, r[0] or ""))
     targets = source_targets([n for _, n in found], [WEIGHTS[i % len(WEIGHTS)] for i in range(len(found))])
-    listed = spark.createDataFrame([(name, i, n, t) for i, ((name, n), t) in enumerate(zip(found, targets, strict=True))],
-                                   "name string, place int, source_size bigint, target double")
-    sized = sized.join(listed, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-
-    texts = sized.where("size > 0").groupBy("content").agg(F.array_join(F.sort_array(F.collect_set("place")), ",").alias("pattern"), F.max("size").alias("unique"))
-    shared = texts.where("instr(pattern, ',') > 0").select("content", "pattern")
-    placed = sized.join(shared, "content", "left").withColumn("pattern", F.coalesce("pattern", F.col("place").cast("string")))
-    placed = materialize(placed.withColumn("draw", F.xxhash64("doc_id", "content", F.lit(seed))).withColumn("slice", F.pmod("draw", F.lit(SLICES))))
-
-    held = placed.groupBy("pattern", "place").agg(F.sum("size").alias("n")).where("n > 0").orderBy("pattern", "place").collect()
-    unique = {r[0]: r[1] for r in placed.groupBy("pattern", "content").agg(F.max("size").alias("n")).groupBy("pattern").agg(F.sum("n")).collect()}
-    names = sorted(unique)
-    number = {name: i for i, name in enumerate(names)}
-    flow = route([unique[name] for name in names], {(number[r.pattern], r.place): r.n for r in held}, [round(t) for t in targets])
-    routed = spark.createDataFrame([(r.pattern, r.place, f // r.n, f % r.n) for r in held for f in [flow[number[r.pattern], r.place]]],
-                                   "pattern string, place int, rounds bigint, more bigint")
-
-    slices = placed.groupBy("pattern", "place", "slice").agg(F.sum("size").alias("n"))
-    earlier = F.sum("n").over(Window.partitionBy("pattern", "place").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
-    slices = slices.select("pattern", "place", "slice", F.coalesce(earlier, F.lit(0)).alias("slice_start"))
-    inside = Window.partitionBy("pattern", "place", "slice").orderBy("draw", "doc_id", "content").rowsBetween(Window.unboundedPreceding, -1)
-    drawn = placed.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(slices, ["pattern", "place", "slice"]).join(routed, ["pattern", "place"], "left")
-    extra = F.greatest(F.lit(0), F.least("size", F.col("more") - F.col("slice_start") - F.col("before")))
-    return drawn.select("doc_id", "size", "source_size", "target",
-                        F.coalesce(F.col("rounds") * F.col("size") + extra, F.lit(0)).cast("bigint").alias("taken"))
+    listed = F.broadcast(spark.createDataFrame([(name, i, n, t) for i, ((name, n), t) in enumerate(zip(found, targets, strict=True))],
+                                               "__name string, place long, source_size long, target double"))
+    parts = parts.where("size > 0").join(listed.select("__name", "place"), F.col("source").eqNullSafe(F.col("__name")))
+
+    spots = parts.groupBy("__content", "__spot", "place").agg(F.sum("n").alias("copies"), F.max("size").alias("size"))
+    texts = spots.groupBy("__content").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("place", "copies", "__spot"))).alias("holders"))
+    draw = F.xxhash64("__content", F.lit(seed))
+    texts = materialize(texts.select("size", F.xxhash64("holders.place").alias("pattern"), draw.alias("draw"), F.pmod(draw, F.lit(SLICES)).alias("slice"), F.inline("holders")))
+    counted = texts.groupBy("pattern", "place", "copies").agg(F.sum("size").alias("words")).toArrow()
+    shares = spark.createDataFrame(_shares(*(counted[name].to_numpy() for name in counted.column_names), targets))
+
+    # A source's texts lie one after the other in the seeded order, slice by slice; those without enough copies take no room.
+    room = F.when(F.col("rounds") < MAX_REPEATS * F.col("copies"), F.col("size")).otherwise(0)
+    slices = texts.groupBy("pattern", "place", "slice", "copies").agg(F.sum("size").alias("size")).join(shares, ["pattern", "place"])
+    slices = slices.groupBy("pattern", "place", "slice", "rounds", "more", "start", "circle").agg(F.sum(room).alias("room"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("before", F.coalesce(F.sum("room").over(earlier.partitionBy("pattern", "place").orderBy("slice")), F.lit(0))).drop("room")
+    inside = earlier.partitionBy("pattern", "place", "slice").orderBy("draw", "__spot")
+    at = texts.join(slices, ["pattern", "place", "slice"]).withColumn("room", room)
+    at = at.withColumn("at", F.col("before") + F.coalesce(F.sum("room").over(inside), F.lit(0)))
+    end = F.col("start") + F.col("more")
+    overlap = lambda low, high: F.greatest(F.lit(0), F.least(F.col("at") + F.col("room"), high) - F.greatest(F.col("at"), low))
+    given = (F.col("size") * F.least("rounds", MAX_REPEATS * F.col("copies")) + overlap(F.col("start"), F.least(end, "circle"))
+             + overlap(F.lit(0), end - F.col("circle")))
+    given = at.select("__spot", "copies", given.alias("given"))
+
+    # Copies of a text within a source take turns too.
+    ranks = parts.withColumn("rank", F.coalesce(F.sum("n").over(earlier.partitionBy("__spot").orderBy("__part")), F.lit(0)))
+    ranks = ranks.join(given, "__spot").select("__spot", "__part", F.col("size").alias("__size"), F.col("rank").alias("__rank"),
+                                               F.col("copies").alias("__copies"), F.col("given").alias("__given"))
+    turn = F.row_number().over(Window.partitionBy("__spot", "__part").orderBy("doc_id")) - 1
+    drawn = tagged.withColumn("__turn", turn).join(ranks, ["__spot", "__part"], "left").join(listed.drop("place"), F.col("source").eqNullSafe(F.col("__name")))
+    whole = F.expr("__given div (__copies * __size)")
+    rest = F.col("__given") - (whole * F.col("__copies") + F.col("__rank") + F.col("__turn")) * F.col("__size")
+    taken = whole * F.col("__size") + F.greatest(F.lit(0), F.least("__size", rest))
+    drawn = drawn.withColumns({"size": F.coalesce("__size", F.lit(0)), "taken": F.coalesce(taken, F.lit(0)).cast("bigint")})
+    return drawn.drop("__content", "__part", "__spot", "__turn", "__size", "__rank", "__copies", "__given", "__name")
+
+
+def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target and taken, as ``draw_mix`` finds them."""
+    return draw_mix(docs.select("doc_id", "source", "text"), seed).select("doc_id", "size", "source_size", "target", "taken")

@@ -123,6 +123,22 @@ def test_mixing_counts_every_shared_text_once(spark, monkeypatch):
     assert planned == [3 * 699]
 
 
+def test_mixing_takes_other_texts_before_copies(spark):
+    rows = [(i, f"text {i % 40}", "a") for i in range(80)] + [(100 + i, "text 0", "a") for i in range(100)]
+    rows += [(200 + i, f"text {i}", "b") for i in range(40)] + [(300 + i, f"only {i}", "b") for i in range(100)]
+    rows += [(500 + i, "text 7", "c") for i in range(30)] + [(600, "once", "c"), (601, "twice", "c"), (602, "twice", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs).join(docs, "doc_id").collect()
+    assert all(0 <= r.taken <= 3 * r.size for r in found)
+    words, by_source = collections.Counter(), collections.Counter()
+    for r in found:
+        words[r.text] += r.taken
+        by_source[r.source, r.target] += r.taken
+    assert all(abs(n - target) <= 1 for (_, target), n in by_source.items())
+    shared = [words[f"text {i}"] for i in range(40) if i not in (0, 7)]
+    assert max(shared) - min(shared) <= 2 and min(words.values()) > 0
+
+
 def test_counts_of_a_text(spark):
     text = "a b c a b c\n\nx# é\nx# é\n \n"
     row = text_stats.text_counts(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), ["doc_id"]).orderBy("doc_id").collect()
