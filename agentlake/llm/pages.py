@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text never belongs to the article.
-DROPPED = frozenset("aside button canvas datalist dialog footer form head iframe map menu nav noscript object option "
+DROPPED = frozenset("aside button canvas datalist dialog footer head iframe map menu nav noscript object option "
                     "script select style svg template textarea title video audio".split())
 #: Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
 BOILERPLATE = frozenset(
@@ -24,6 +24,10 @@ BOILERPLATE = frozenset(
     "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted promotion related reply replies respond search share sharing sidebar skip "
     "social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Those of them that mark what readers wrote, which may be longer than the article.
+READERS = frozenset("comment comments disqus replies reply respond".split())
+#: Words before a boilerplate word that make it describe the layout, as in "has-sidebar".
+LAYOUT = re.compile(r"\b(has|with|no|without)[^a-z]+[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -40,6 +44,7 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.hidden = ["html"], [0], [False]
+        self.marks: dict[int, bool] = {}
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -56,8 +61,7 @@ class _Tree(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             self.links += tag == "a"
-            marked = tag == "span" and self.marked(attrs)
-            if not marked:
+            if tag != "span" or not self.marked(attrs):
                 return
         elif tag in VOID:
             return self.end_block()
@@ -65,18 +69,65 @@ class _Tree(HTMLParser):
         if tag in ENDS and self.tags[self.open[-1]] in ENDS[tag]:
             self.open.pop()
         inside = self.open[-1]
-        hide = tag in DROPPED or tag not in ("html", "body", *BODIES) and self.marked(attrs)
-        if tag == "header":
-            hide = not any(self.tags[node] in BODIES for node in self.open)
+        hide = tag in DROPPED or tag == "header" and not any(self.tags[node] in BODIES for node in self.open)
+        words = self.marked(attrs) if tag not in ("html", "body", "header", *BODIES) else set()
+        if words or tag == "form":
+            self.marks[len(self.tags)] = not READERS.isdisjoint(words)
         self.tags.append(tag)
         self.parents.append(inside)
         self.hidden.append(hide or self.hidden[inside])
         self.open.append(len(self.tags) - 1)
 
     @staticmethod
-    def marked(attrs: list) -> bool:
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        return bool(names) and not BOILERPLATE.isdisjoint(re.split("[^a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    def marked(attrs: list) -> set[str]:
+        """Boilerplate words that name the element."""
+        found = set()
+        for name in " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).split():
+            found.update(re.split("[^a-z]+", LAYOUT.sub(" ", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())))
+        return found & BOILERPLATE
+
+    def around(self, node: int) -> list[int]:
+        """Marked elements that hold a node, the node itself included."""
+        found = []
+        while node:
+            if node in self.marks:
+                found.append(node)
+            node = self.parents[node]
+        return found
+
+    def shown(self) -> list[tuple[int, str, int]]:
+        """Text blocks without those in marked elements, unless the element wraps the page's own text.
+
+        It does when it holds the article: the one with the fewest marked elements
+        around it, if it has more text than lies outside of all of them. What readers
+        wrote is the article only where nothing lies outside. On pages without an
+        article, it does when it holds most of the text that readers did not write.
+        """
+        if not self.marks:
+            return self.blocks
+        held: dict[int, int] = dict.fromkeys(self.marks, 0)
+        bodies: dict[int, int] = {}
+        total = outside = 0
+        for node, text, linked in self.blocks:
+            marks, size = self.around(node), len(text) - linked
+            outside += 0 if marks else size
+            if not any(self.marks[mark] for mark in marks):
+                total += size
+                for mark in marks:
+                    held[mark] += size
+            while node:
+                if self.tags[node] in BODIES:
+                    bodies[node] = bodies.get(node, 0) + size
+                node = self.parents[node]
+        fewest = min((len(self.around(body)) for body in bodies), default=0)
+        own = []
+        for body, size in bodies.items():
+            marks = self.around(body)
+            most = size > outside and not (outside and any(self.marks[mark] for mark in marks))
+            if len(marks) == fewest and (most or not marks or self.tags[body] == "main"):
+                own.append(marks)
+        wraps = set().union(*own) if own else {mark for mark, size in held.items() if 2 * size > total}
+        return [block for block in self.blocks if wraps.issuperset(self.around(block[0]))]
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -100,10 +151,11 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     tree.end_block()
-    if not tree.blocks:
+    blocks = tree.shown()
+    if not blocks:
         return ""
     points = [0.0] * len(tree.tags)
-    for node, text, linked in tree.blocks:
+    for node, text, linked in blocks:
         worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         holder = tree.parents[node] if tree.tags[node] not in ("div", "section", *BODIES, "body") else node
         for share in (1, 0.5, 0.25):
@@ -121,7 +173,7 @@ def main_text(html: str | None) -> str:
     kept = [False] * len(tree.tags)
     for node in range(len(kept)):
         kept[node] = node in alike or node > 0 and kept[tree.parents[node]]
-    return "\n".join(text for node, text, _ in tree.blocks if kept[node])
+    return "\n".join(text for node, text, _ in blocks if kept[node])
 
 
 def extract_pages(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -187,3 +187,16 @@ def test_page_text():
             '<div class="comments"><p>hey, you, there</p></div><script>if(a<b){"</p>"}</script><footer>f</footer>')
     assert pages.main_text(html) == "T & U\nOne two three.\nFour"
     assert pages.main_text(None) == pages.main_text("") == "" and pages.main_text("plain < text") == "plain < text"
+
+
+def test_page_text_within_marked_wrappers():
+    article = "<article><h1>Title</h1><p>First, second and third.</p></article>"
+    aside = '<div class="sidebar"><p>More, and more, to read here.</p></div>'
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div class='sidebar-layout'>", "</div>"), ("<form id='page'>", "</form>"),
+                       ("<form><div id='sidebarPage'>", "</div></form>")):
+        assert pages.main_text(f"<nav>Home</nav>{start}{article}{aside}{end}") == "Title\nFirst, second and third."
+    plain = "<p>" + "Long text, with commas, and so on. " * 9 + "</p>"
+    assert pages.main_text(f"<form><div>{plain}</div>{aside}</form>") == pages.main_text(f"<div>{plain}</div>") != ""
+    comments = "<div class='comments'><article><p>" + "I, for one, agree. " * 50 + "</p></article></div>"
+    assert pages.main_text(f"<div>{plain}</div>{comments}") == pages.main_text(f"<div>{plain}</div>")
+    assert pages.main_text(f"<div class='has-comments'>{article}{comments}</div>") == "Title\nFirst, second and third."
