@@ -3,13 +3,15 @@
 Every text block gives points to the elements around it: one for being there,
 one for each comma, up to three for length, less its share of link text. The
 element with the most points is the article body; it widens to an enclosing
-``article`` or ``main`` element, and siblings that score alike are kept too.
+``article`` or ``main`` element. Of its siblings, those that score alike or hold
+long text with few links are kept too, with headings and short text between them.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,7 +37,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
 BODIES = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
+#: Characters from which a sibling counts by its length alone, and the share of link text that it may have.
+LONG_TEXT, LINK_SHARE = 80, 0.25
 
 
 class _Tree(HTMLParser):
@@ -86,15 +91,6 @@ class _Tree(HTMLParser):
             found.update(re.split("[^a-z]+", LAYOUT.sub(" ", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())))
         return found & BOILERPLATE
 
-    def around(self, node: int) -> list[int]:
-        """Marked elements that hold a node, the node itself included."""
-        found = []
-        while node:
-            if node in self.marks:
-                found.append(node)
-            node = self.parents[node]
-        return found
-
     def shown(self) -> list[tuple[int, str, int]]:
         """Text blocks without those in marked elements, unless the element wraps the page's own text.
 
@@ -105,29 +101,32 @@ class _Tree(HTMLParser):
         """
         if not self.marks:
             return self.blocks
-        held: dict[int, int] = dict.fromkeys(self.marks, 0)
-        bodies: dict[int, int] = {}
-        total = outside = 0
+        n = len(self.tags)
+        depth, readers, hidden = [0] * n, [False] * n, [False] * n
+        for node in range(1, n):
+            depth[node] = depth[self.parents[node]] + (node in self.marks)
+            readers[node] = readers[self.parents[node]] or self.marks.get(node, False)
+        size, written = [0] * n, [0] * n
         for node, text, linked in self.blocks:
-            marks, size = self.around(node), len(text) - linked
-            outside += 0 if marks else size
-            if not any(self.marks[mark] for mark in marks):
-                total += size
-                for mark in marks:
-                    held[mark] += size
-            while node:
-                if self.tags[node] in BODIES:
-                    bodies[node] = bodies.get(node, 0) + size
+            size[node] += len(text) - linked
+            written[node] += 0 if readers[node] else len(text) - linked
+        outside = sum(size[node] for node in range(n) if not depth[node])
+        for node in range(n - 1, 0, -1):
+            size[self.parents[node]] += size[node]
+            written[self.parents[node]] += written[node]
+        bodies = [node for node in range(n) if self.tags[node] in BODIES and size[node]]
+        fewest = min((depth[node] for node in bodies), default=0)
+        own = [node for node in bodies if depth[node] == fewest and (
+            not fewest or self.tags[node] == "main" or size[node] > outside and not (outside and readers[node]))]
+        around = set()
+        for node in own:
+            while node and node not in around:
+                around.add(node)
                 node = self.parents[node]
-        fewest = min((len(self.around(body)) for body in bodies), default=0)
-        own = []
-        for body, size in bodies.items():
-            marks = self.around(body)
-            most = size > outside and not (outside and any(self.marks[mark] for mark in marks))
-            if len(marks) == fewest and (most or not marks or self.tags[body] == "main"):
-                own.append(marks)
-        wraps = set().union(*own) if own else {mark for mark, size in held.items() if 2 * size > total}
-        return [block for block in self.blocks if wraps.issuperset(self.around(block[0]))]
+        for node in range(1, n):
+            wraps = node in around if own else 2 * written[node] > written[0]
+            hidden[node] = hidden[self.parents[node]] or node in self.marks and not wraps
+        return [block for block in self.blocks if not hidden[block[0]]]
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -167,13 +166,44 @@ def main_text(html: str | None) -> str:
     body = best
     while body and tree.tags[body] not in BODIES:
         body = tree.parents[body]
-    top = body or best
-    alike = {n for n in range(1, len(points)) if top and tree.parents[n] == tree.parents[top]
-             and points[n] >= SIBLING_SHARE * points[top] and (not body or tree.tags[n] == tree.tags[top])} | {top}
-    kept = [False] * len(tree.tags)
-    for node in range(len(kept)):
-        kept[node] = node in alike or node > 0 and kept[tree.parents[node]]
-    return "\n".join(text for node, text, _ in blocks if kept[node])
+    return "\n".join(text for _, text, _ in _with_siblings(tree, blocks, points, body or best, bool(body)))
+
+
+def _with_siblings(tree: _Tree, blocks: list[tuple[int, str, int]], points: list[float], top: int, same_tag: bool) -> list[tuple[int, str, int]]:
+    """Blocks of the article body ``top`` and of the siblings that belong to it, in page order."""
+    worth, parent, child = points[top], tree.parents[top], top
+    holders = {0}
+    while child:
+        holders.add(child)
+        child = tree.parents[child]
+    if not same_tag:
+        # The closest element around it that holds other text too.
+        meet = [0] * len(tree.tags)
+        for node in range(1, len(meet)):
+            meet[node] = node if node in holders else meet[tree.parents[node]]
+        parent = max((meet[node] for node, _, _ in blocks if meet[node] != top), default=top)
+    if parent == top:
+        return blocks
+    under = [-1] * len(tree.tags)
+    under[parent] = parent
+    for node in range(parent + 1, len(under)):
+        under[node] = node if tree.parents[node] == parent else under[tree.parents[node]]
+    top = under[top]
+    near = [(under[block[0]], block) for block in blocks if under[block[0]] >= 0]
+    # Text directly in the parent stands for itself, block by block.
+    parts = [(child, [block for _, block in group]) for (child, _), group in
+             groupby(near, key=lambda pair: (pair[0], pair[1] if pair[0] == parent else None))]
+    if same_tag:
+        parts = [part for part in parts if tree.tags[part[0]] == tree.tags[top] and part[0] != parent]
+    good, plain = [], []
+    for i, (child, group) in enumerate(parts):
+        size, linked = sum(len(text) for _, text, _ in group), sum(linked for _, _, linked in group)
+        plain.append(child == top or linked <= LINK_SHARE * size)
+        if child == top or child != parent and points[child] >= SIBLING_SHARE * worth or plain[i] and size >= LONG_TEXT:
+            good.append(i)
+    first, last = good[0], good[-1]
+    first = next((i for i in range(first) if tree.tags[parts[i][0]] in HEADINGS), first)
+    return [block for i in range(first, last + 1) if i in good or plain[i] or tree.tags[parts[i][0]] in HEADINGS for block in parts[i][1]]
 
 
 def extract_pages(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

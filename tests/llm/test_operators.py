@@ -200,3 +200,15 @@ def test_page_text_within_marked_wrappers():
     comments = "<div class='comments'><article><p>" + "I, for one, agree. " * 50 + "</p></article></div>"
     assert pages.main_text(f"<div>{plain}</div>{comments}") == pages.main_text(f"<div>{plain}</div>")
     assert pages.main_text(f"<div class='has-comments'>{article}{comments}</div>") == "Title\nFirst, second and third."
+
+
+def test_page_text_keeps_siblings():
+    intro, text = "A long introduction without any comma that tells what the whole page is about and why.", "Many words, with commas, in a row. " * 12
+    links = "<ul><li><a href='/'>One more page to read</a><li><a href='/'>Another page to read</a></ul>"
+    body = "".join(f"<p>{text}</p>" for _ in range(8))
+    lines = [text.strip()] * 8
+    html = f"<body>{links}<div><h1>Title</h1><p>{intro}</p>{links}<div>{body}</div><h2>Part</h2><p>Short.</p><p>{intro}</p>{links}</div></body>"
+    assert pages.main_text(html).split("\n") == ["Title", intro, *lines, "Part", "Short.", intro]
+    assert pages.main_text(f"<div><h1>Title</h1>{intro}<div><div>{body}</div></div></div>").split("\n") == ["Title", intro, *lines]
+    html = f"<article><p>{intro}</p></article><article><p>Short.</p></article><article>{body}</article><article>{links}</article>"
+    assert pages.main_text(html).split("\n") == [intro, "Short.", *lines]
