@@ -34,6 +34,8 @@ CONTEXT = 8
 STEM_BYTES = range(4, 12)
 MAX_TERMS = 150
 MIN_SUPPORT = 5
+#: Whole words kept beside each stem, so that misspellings before the stem's end are found too.
+STEM_WORDS = 2
 
 KEPT = LETTER.copy()
 KEPT[[*b"0123456789"]] = True
@@ -123,11 +125,24 @@ def mine_stems(runs: Words, toxic: np.ndarray) -> list[str]:
     return sorted(stems, key=lambda t: (-stems[t], t))[:MAX_TERMS]
 
 
+def stem_words(runs: Words, toxic: np.ndarray, stems: list[str]) -> list[str]:
+    """The most frequent words of toxic texts that begin with each stem."""
+    word, term, fuzzy = compile_lexicon(stems).find(runs)
+    chosen = ~fuzzy & toxic[np.searchsorted(runs.first, word, side="right") - 1]
+    word, term = word[chosen], term[chosen]
+    _, first, counts = np.unique(np.stack([term.astype(np.uint64), runs.hashes[word].astype(np.uint64)]), axis=1, return_index=True, return_counts=True)
+    found: dict[int, list[tuple[int, str]]] = {}
+    for at, n in zip(first, counts):
+        spelt = bytes(runs.data[runs.starts[word[at]]:runs.ends[word[at]]]).decode(errors="replace")
+        found.setdefault(int(term[at]), []).append((-int(n), spelt))
+    return [spelt for i in sorted(found) for _, spelt in sorted(found[i])[:STEM_WORDS]]
+
+
 def fit(block: Words, toxic: np.ndarray, rate: float) -> ToxicityModel:
     """Learn stems, term weights and the logistic model; ``rate`` is the share of toxic documents."""
     runs = letter_runs(block, KEPT)
     stems = mine_stems(runs, toxic)
-    terms = stems + [term for term in COMMON if not any(term.startswith(stem) for stem in stems)]
+    terms = list(dict.fromkeys(stems + COMMON + stem_words(runs, toxic, stems)))
     lexicon = compile_lexicon(terms)
     word, term, fuzzy = lexicon.find(runs)
     text = np.searchsorted(runs.first, word, side="right") - 1

@@ -164,6 +164,20 @@ def test_quotation_counts_less_than_abuse(spark):
     assert score[0] > score[1] > score[2] and all(s == score[2] for s in score[3:])
 
 
+def test_misspelt_terms_beside_short_stems(spark):
+    # Made up for the test: insults, some invented and some misspelt late, so that only short stems cover them all.
+    rng = random.Random(3)
+    insults = ["idiot"] * 4 + ["idioot"] + ["grumblok"] * 4 + ["grumbblok"]
+    texts = [(i, " ".join([*_words(rng, 20), insults[i // 2 % 10] if i % 2 else "friend", *_words(rng, 20)])) for i in range(400)]
+    docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert "idio" in model.lexicon.terms
+    asked = ["id1ot", "udiot", "idiot", "gru8blok", "grumblo", "vrumblok", "friend", "calm"]
+    docs = spark.createDataFrame([(i, " ".join([*_words(rng, 20), word, *_words(rng, 20)])) for i, word in enumerate(asked)], "doc_id long, text string")
+    score = {asked[r.doc_id]: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
+    assert {word for word, s in score.items() if s >= 0.5} == set(asked[:6]), score
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     found = language.document_languages(docs).where("held_out").join(docs, "doc_id")
