@@ -38,8 +38,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents drawn for the mix, with the words taken of each."""
-    return mixing.mix_sources(docs).where("taken > 0")
+    """The documents drawn for the mix, as redacted, with the words taken of each."""
+    return mixing.draw_mix(docs).where("taken > 0")
 
 
 STAGES = [

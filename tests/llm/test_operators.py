@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from agentlake.llm import (components, decontamination, language, mixing, near_duplicates, pages, quality, repeated_spans, rules, secrets,
                            text_stats, toxicity)
 from agentlake.llm.automaton import compile_lexicon
@@ -139,6 +140,13 @@ def test_mixing_takes_other_texts_before_copies(spark):
     assert max(shared) - min(shared) <= 2 and min(words.values()) > 0
 
 
+def test_final_mix_carries_the_documents(spark, corpus):
+    mixed = corpus_pipeline.mix(spark, corpus, "")
+    assert set(corpus.columns) < set(mixed.columns)
+    texts = {(r.doc_id, r.text) for r in corpus.collect()}
+    assert all(r.taken > 0 and (r.doc_id, r.text) in texts for r in mixed.collect())
+
+
 def test_counts_of_a_text(spark):
     text = "a b c a b c\n\nx# é\nx# é\n \n"
     row = text_stats.text_counts(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), ["doc_id"]).orderBy("doc_id").collect()
