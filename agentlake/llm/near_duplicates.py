@@ -1,13 +1,16 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Two sets this similar must share one of their rarest shingles, so only a prefix
-of each set in rare-first order is joined. Texts with equal sets form one class
-and are compared as one. Within the documents that share a shingle, everyone is
-first compared with a few leaders; that joins large groups of copies in a number
-of comparisons proportional to their size. Documents that are still in different
-components are then compared with each other, so no link between components is
-missed. Length, positional and suffix filters drop pairs before their sets are
-read, and each pair is verified once.
+Every shingle is counted over the distinct sets of the corpus. A set with a
+similar partner shares at least three quarters of its shingles, so all others
+leave at once, and shingles of a single set with them. The remaining sets are
+joined on a prefix of their shared shingles in rare-first order; length,
+positional and suffix filters judge a pair at a common shingle, and whole sets
+are compared once per pair.
+
+Texts with equal sets form one class. Each set is first compared with one central
+set among those that share its shingles, which joins large groups of near copies
+in as many comparisons as they have members. Then all pairs between different
+components are compared, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -22,17 +25,15 @@ from pyspark.sql import functions as F
 from agentlake.llm.components import components
 from agentlake.llm.text_stats import repeats
 from agentlake.llm.words import Words, blocks, mix
-from agentlake.session import materialize
+from agentlake.session import materialize, work_path
 
 SHINGLE = 5
 #: Least similarity in percent.
 SIMILARITY = 75
-#: Buckets of the corpus-wide shingle counts that define the rare-first order; its size never grows.
-COUNT_BUCKETS = 1 << 18
-#: Documents with a common shingle are split into groups of about this many.
+#: Buckets of the shingle counts that find very common shingles; their number never grows.
+COUNT_BUCKETS = 1 << 16
+#: Sets with a very common shingle are counted in groups of about this many.
 GROUP = 2_000
-#: Orders in which leaders are chosen; a shingle uses one of them.
-ORDERS = 8
 
 
 def shingle_sets(block: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -60,70 +61,90 @@ def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns)
 
 
-def document_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, odd, node) for every document: size of its set, odd hashes in it, and what identifies it."""
+def _new_sets(node: np.ndarray, size: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which texts have words and a set that this task has not met before."""
+    fresh = np.zeros(len(node), bool)
+    for i in np.flatnonzero(size).tolist():
+        key = int(node[i])
+        if key not in seen:
+            seen.add(key)
+            fresh[i] = True
+    return fresh
+
+
+def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, size, node) for every document, node being its class of equal sets, and the counts of common buckets.
+
+    A bucket of shingles counts as common when it holds far more than the average
+    one; the array has 0 for all others. Texts without words have a node each.
+    """
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros(COUNT_BUCKETS, np.int64), set()
         for rows, block in blocks(batches, lower=True):
             text, key = shingle_sets(block)
             size, node = set_keys(text, key, rows.num_rows)
-            odd = np.bincount(text, key & np.uint64(1), rows.num_rows).astype(np.int64)
-            yield _batch(doc_id=rows.column("doc_id"), size=size, odd=odd, node=node)
-
-    found = docs.mapInArrow(keyed, "doc_id bigint, size bigint, odd bigint, node bigint")
-    return found.withColumn("node", F.when(F.col("size") > 0, F.col("node")).otherwise(F.xxhash64("doc_id")))
+            total += np.bincount(key[_new_sets(node, size, seen)[text]] % np.uint64(COUNT_BUCKETS), minlength=COUNT_BUCKETS)
+            yield _batch(doc_id=rows.column("doc_id"), size=size, node=node, bucket=pa.nulls(len(node), pa.int32()))
+        used = np.flatnonzero(total)
+        none = pa.nulls(len(used), pa.int64())
+        yield _batch(doc_id=none, size=total[used], node=none, bucket=used.astype(np.int32))
 
+    found = materialize(docs.mapInArrow(keyed, "doc_id bigint, size bigint, node bigint, bucket int"))
+    buckets = found.where("bucket is not null").groupBy("bucket").agg(F.sum("size").alias("n"))
+    usual = buckets.agg(F.sum("n")).first()[0] or 0
+    common = buckets.where(F.col("n") > 2 * usual / COUNT_BUCKETS + GROUP).toArrow()
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[common.column("bucket").to_numpy()] = common.column("n").to_numpy()
+    sets = found.where("bucket is null").select("doc_id", "size", F.when(F.col("size") > 0, F.col("node")).otherwise(F.xxhash64("doc_id")).alias("node"))
+    return sets, counts
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """Documents per bucket of shingles over the whole corpus; summed on the executors, of fixed size."""
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_BUCKETS, np.int64)
-        for _, block in blocks(batches, lower=True):
-            total += np.bincount(shingle_sets(block)[1] % np.uint64(COUNT_BUCKETS), minlength=COUNT_BUCKETS)
-        seen = np.flatnonzero(total)
-        yield _batch(bucket=seen.astype(np.int32), n=total[seen])
+def needed(size: Column) -> Column:
+    """Least number of shingles that a set shares with a similar one."""
+    return F.ceil(size * SIMILARITY / 100)
 
-    summed = docs.select("text").mapInArrow(counted, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNT_BUCKETS, np.int64)
-    out[summed.column("bucket").to_numpy()] = summed.column("n").to_numpy()
-    return out
 
+def shared_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """(node, size, shingles) of each set that may have a similar one: the shingles it shares with others, rarest first.
 
-def prefix_size(size: np.ndarray | Column) -> np.ndarray | Column:
-    """Rarest shingles of which similar sets must share one: all but the needed overlap, and one more."""
-    return size - (SIMILARITY * size + 99 - (SIMILARITY * size + 99) % 100) / 100 + 1
-
-
-def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(shingle, part, node, size, rest) for the rarest shingles of each distinct set.
-
-    ``rest`` counts the set's shingles from this one on, in rare-first order. Very
-    frequent shingles are dealt out over several parts.
+    Shingles are counted exactly, but for those in the ``common`` buckets, which
+    take their bucket's count; all sets see the same order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
-    def ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual = shared.value.mean()
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for rows, block in blocks(batches, lower=True):
             text, key = shingle_sets(block)
             size, node = set_keys(text, key, rows.num_rows)
-            _, first = np.unique(node, return_index=True)
-            own = np.zeros(rows.num_rows, bool)
-            own[first] = True
-            text, key = text[own[text]], key[own[text]]
-            count = shared.value[key % np.uint64(COUNT_BUCKETS)]
-            order = np.lexsort((key, count, text))
-            text, key, count = text[order], key[order], count[order]
-            at = np.arange(len(text)) - np.searchsorted(text, text)
-            taken = at < prefix_size(size[text])
-            text, key, count, at = text[taken], key[taken], count[taken], at[taken]
-            parts = np.maximum((count - usual) // GROUP, 0).astype(np.uint64) + np.uint64(1)
-            part = np.where(parts > 1, mix(key ^ node[text].view(np.uint64)) % parts + np.uint64(1), 0)
-            yield _batch(shingle=key.view(np.int64), part=part.astype(np.int32), node=node[text], size=size[text].astype(np.int32),
-                         rest=(size[text] - at).astype(np.int32))
-
-    return docs.select("text").mapInArrow(ranked, "shingle bigint, part int, node bigint, size int, rest int")
+            fresh = _new_sets(node, size, seen)[text]
+            text, key = text[fresh], key[fresh]
+            yield _batch(shingle=key.view(np.int64), known=common[key % np.uint64(COUNT_BUCKETS)], size=size[text], node=node[text])
+
+    rows = docs.select("text").mapInArrow(listed, "shingle bigint, known bigint, size bigint, node bigint")
+    part = F.when(F.col("known") > 0, F.pmod("node", F.floor(F.col("known") / GROUP) + 1)).otherwise(0)
+    same = Window.partitionBy("shingle", part)
+    rows = rows.withColumns({"n": F.count("*").over(same), "low": F.min("node").over(same), "high": F.max("node").over(same)})
+    shared = rows.where("known > 0 or low <> high").select("node", "size", F.struct(
+        F.when(F.col("known") > 0, F.col("known")).otherwise(F.col("n")).alias("n"), "shingle").alias("one"))
+    sets = shared.groupBy("node", "size").agg(F.sort_array(F.collect_set("one")).alias("all"))
+    return sets.where(F.size("all") >= needed(F.col("size"))).select("node", "size", F.col("all.shingle").alias("shingles"))
+
+
+def prefixes(heads: DataFrame) -> DataFrame:
+    """(shingle, set) for the rarest shared shingles of each set; similar sets have one of them in common.
+
+    ``set`` holds the node, its size and how many even and odd shingles it has from
+    this one on, in rare-first order. Unshared shingles are the rarest of all and
+    take up the first places of a prefix.
+    """
+    length = F.size("shingles") - needed(F.col("size")) + 1
+    odd = F.size(F.filter("shingles", lambda x: x.bitwiseAND(F.lit(1)) == 1))
+    rows = heads.select("node", "size", F.size("shingles").alias("shared"), odd.alias("odd"),
+                        F.posexplode(F.slice("shingles", F.lit(1), length.cast("int"))).alias("at", "shingle"))
+    before = F.sum(F.col("shingle").bitwiseAND(F.lit(1))).over(Window.partitionBy("node").orderBy("at")) - F.col("shingle").bitwiseAND(F.lit(1))
+    rows = rows.withColumn("odd", F.col("odd") - before)
+    return rows.select("shingle", F.struct((F.col("shared") - F.col("at") - F.col("odd")).alias("even"), "odd", "size", "node").alias("set"))
 
 
 def enough(overlap: Column, a: Column, b: Column) -> Column:
@@ -131,102 +152,65 @@ def enough(overlap: Column, a: Column, b: Column) -> Column:
     return (100 + SIMILARITY) * overlap >= SIMILARITY * (a + b)
 
 
-def promising(pairs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Pairs that may be similar enough by what their prefixes share and by their odd and even hashes.
+def may_link(x: str, y: str) -> Column:
+    """Whether two sets may be similar enough if this common shingle is their first one.
 
-    Of two sets, the one whose prefix ends first in rare-first order has its
-    common shingles either in both prefixes or after its own prefix, which bounds
-    the overlap.
+    Then all they share lies from here on in both orders, and no more of it is even
+    or odd than in either set. A similar pair passes at its first common shingle,
+    whatever its later ones say.
     """
-    side = lambda name: heads.select(*(F.col(c).alias(c if c == name else f"{c}_{name}") for c in [name, "size", "odd", "prefix"]))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    least = lambda f: F.least(f("a"), f("b"))
-    halves = least(lambda x: F.col(f"odd_{x}")) + least(lambda x: F.col(f"size_{x}") - F.col(f"odd_{x}"))
-    after = F.greatest(*(F.col(f"size_{x}") - prefix_size(F.col(f"size_{x}")) for x in "ab"))
-    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
-    sizes = F.col("size_a"), F.col("size_b")
-    return both.where(enough(halves, *sizes)).where(enough(shared + after, *sizes)).select("a", "b")
-
+    most = lambda part: F.least(f"{x}.{part}", f"{y}.{part}")
+    return enough(most("even") + most("odd"), F.col(f"{x}.size"), F.col(f"{y}.size"))
 
-def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of nodes whose whole sets are similar enough; reads the texts of one document per node."""
-    needed = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
-    chosen = sets.join(needed, "node", "left_semi").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("number"))
-    texts = docs.select("text", F.coalesce("doc_id", F.lit(-1)).alias("number")).join(chosen, "number").select("node", "text")
 
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in blocks(batches, lower=True):
-            text, key = shingle_sets(block)
-            _, node = set_keys(text, key, rows.num_rows)
-            order = np.argsort(text, kind="stable")
-            cuts = np.searchsorted(text[order], np.arange(rows.num_rows + 1)).astype(np.int32)
-            same = pa.array(node == rows.column("node").to_numpy())
-            yield _batch(node=rows.column("node"), shingles=pa.ListArray.from_arrays(cuts, key[order].view(np.int64))).filter(same)
-
-    whole = texts.mapInArrow(listed, "node bigint, shingles array<bigint>")
-    side = lambda name: whole.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(enough(common, F.size("set_a"), F.size("set_b"))).select("a", "b").distinct()
-
-
-def may_link() -> Column:
-    """Whether x and y may be similar enough if this common shingle is their first one.
+def leader_pairs(rows: DataFrame) -> DataFrame:
+    """Each set with the most central one among the leaders of its shingles.
 
-    Then all they share lies from here on in both orders. A similar pair passes at
-    its first common shingle, whatever its later ones say.
+    A shingle is led by the set that has the largest share of its shingles from
+    there on: it has few of its own and is similar to most that hold the shingle.
     """
-    return enough(F.least("x.rest", "y.rest"), F.col("x.size"), F.col("y.size"))
-
-
-def _pairs(found: DataFrame) -> DataFrame:
-    """Distinct unordered pairs of different nodes x and y that may be similar."""
-    return found.where(may_link()).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).where("a <> b").distinct()
-
-
-def leader_pairs(rows: DataFrame) -> DataFrame:
-    """Each document with the two leaders of every group that it shares a shingle with."""
-    return _pairs(rows.select(F.struct("node", "size", "rest").alias("x"), F.explode("leaders").alias("y")))
+    central = F.struct(((F.col("set.even") + F.col("set.odd")) / F.col("set.size")).alias("share"), F.col("set").alias("set"))
+    leaders = rows.groupBy("shingle").agg(F.max(central).alias("leader"))
+    near = rows.join(leaders, "shingle").withColumn("y", F.col("leader.set")).where("set.node <> y.node").where(may_link("set", "y"))
+    return near.groupBy(F.col("set.node").alias("a")).agg(F.max("leader").alias("leader")).select("a", F.col("leader.set.node").alias("b"))
 
 
 def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """Pairs that share a shingle but not a component.
 
-    Documents of a shingle's largest component are not paired with each other, so
-    a large group of copies costs as many pairs as there are documents outside it.
+    Sets of a shingle's largest component are not paired with each other, so a
+    large group of copies costs as many pairs as there are sets outside it.
     """
-    placed = rows.drop("leaders", "part").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = rows.withColumn("node", F.col("set.node")).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    placed = placed.join(mixed.drop("n"), "shingle")
+    mixed = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    placed = placed.join(mixed, "shingle").select("shingle", "component", "largest", "set")
     x, y = placed.where("component <> largest").alias("x"), placed.alias("y")
-    return _pairs(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & may_link()))
+    # Two sets outside the largest component meet once.
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.set.node") < F.col("y.set.node"))
+    found = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once & may_link("x.set", "y.set"))
+    return found.select(F.least("x.set.node", "y.set.node").alias("a"), F.greatest("x.set.node", "y.set.node").alias("b")).distinct()
 
 
-def grouped_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, node, component) for every document; documents are near duplicates when their components agree."""
+def verified(pairs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs whose sets are similar enough; what two sets have in common is among the shingles they share with others."""
+    side = lambda name: heads.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(enough(F.size(F.array_intersect("set_a", "set_b")), F.col("size_a"), F.col("size_b"))).select("a", "b")
+
+
+def grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, size, node) of every document, and (node, component) of every node that has a similar one."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = materialize(document_sets(docs))
-    group = Window.partitionBy("shingle", "part")
-    # Documents with much left after a shingle have few shingles of their own and are similar to most of their group.
-    own = F.floor(F.lit(20) * F.col("rest") / F.col("size"))
-    order = F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS)))
-    ranked = F.struct(own.alias("own"), order.alias("order"), "node", "size", "rest")
-    rows = prefixes(docs, shingle_counts(docs)).withColumns({
-        "leaders": F.array(F.max(ranked).over(group), F.max(F.struct(own.alias("own"), (-order).alias("order"), "node", "size", "rest")).over(group)),
-        "low": F.min("node").over(group), "high": F.max("node").over(group)})
-    rows = materialize(rows.where("low <> high or part > 0").drop("low", "high"))
-    about = sets.groupBy("node").agg(F.max("size").alias("size"), F.max("odd").alias("odd"))
-    heads = materialize(rows.groupBy("node").agg(F.collect_set("shingle").alias("prefix")).join(about, "node").withColumns({"a": F.col("node"), "b": F.col("node")}))
-    pairs = materialize(promising(leader_pairs(rows), heads))
-    links = materialize(verified(pairs, docs, sets))
+    sets, common = document_sets(docs)
+    heads = materialize(shared_shingles(docs, common))
+    rows = materialize(prefixes(heads))
+    links = materialize(verified(leader_pairs(rows), heads))
     joined = components(links)
-    rest = materialize(promising(remaining_pairs(rows, joined).join(pairs, ["a", "b"], "left_anti"), heads))
-    more = materialize(verified(rest, docs, sets))
+    more = materialize(verified(remaining_pairs(rows, joined), heads))
     if not more.isEmpty():
         joined = components(links.unionAll(more))
-    return sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sets, joined
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,19 +220,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows are copies of each other; null ids never name a component that
     has another id.
     """
-    placed = grouped_sets(docs)
-    names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    sets, joined = grouped_sets(docs)
+    firsts = sets.groupBy("node").agg(F.min("doc_id").alias("first")).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
+    names = firsts.join(names, "component").select("node", "component_id")
+    return sets.join(names, "node").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder; Spark then knows their true size and broadcasts them only if small."""
+    path = work_path(rows.sparkSession, "near_duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    Texts without words all stay.
-    """
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node"))
-    kept = grouped_sets(docs).where("size > 0").groupBy("component").agg(first.alias("kept")).select(
-        F.coalesce("kept.doc_id", F.lit(-1)).alias("__number"), F.col("kept.node").alias("__node"), F.lit(True).alias("__kept"))
+
+def _one_of_repeated(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Of documents whose ``__id`` is not their own alone: one row of each kept (node, first), and texts without words."""
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches, lower=True):
@@ -256,6 +243,30 @@ def keep_one(docs: DataFrame) -> DataFrame:
             yield rows.append_column("__size", pa.array(size)).append_column("__node", pa.array(node))
 
     whole = docs.mapInArrow(keyed, docs.withColumns({"__size": F.lit(0).cast("bigint"), "__node": F.lit(0).cast("bigint")}).schema)
-    whole = whole.withColumn("__number", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))).join(kept, ["__number", "__node"], "left")
-    copy = F.row_number().over(Window.partitionBy("__number", "__node").orderBy(F.xxhash64(*docs.columns)))
-    return whole.withColumn("__copy", copy).where("__size = 0 or __kept and __copy = 1").select(*docs.columns)
+    kept = kept.select(F.col("node").alias("__node"), F.coalesce("first", F.lit(-1)).alias("__id"), F.lit(True).alias("__kept"))
+    copy = F.row_number().over(Window.partitionBy("__id", "__node").orderBy(F.xxhash64("text")))
+    return whole.join(kept, ["__id", "__node"], "left").withColumn("__copy", copy).where("__size = 0 or __kept and __copy = 1")
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Texts without words all stay. Of rows that repeat an id and a text, and of
+    rows without an id, one stays for each group, whatever their other columns hold.
+    """
+    sets, joined = grouped_sets(docs)
+    classes = sets.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first")).join(joined, "node", "left")
+    best = classes.groupBy(F.coalesce("component", "node").alias("component")).agg(
+        F.min(F.struct(F.col("first").isNull().alias("last"), "first", "node")).alias("best"))
+    kept = best.select("best.node", "best.first")
+    # What becomes of each id's document; ids that several rows carry, and null, are settled by the texts.
+    stays = (F.col("size") == 0) | F.coalesce(F.col("first") == F.col("doc_id"), F.lit(False))
+    ids = sets.join(kept, "node", "left").groupBy("doc_id").agg(F.max(stays).alias("stays"), F.count("*").alias("rows"))
+    ids = ids.withColumn("unclear", F.expr("rows > 1 or doc_id is null")).where("unclear or not stays")
+    leaving = _stored(ids.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("unclear").alias("__unclear")))
+    named = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)))
+    clear = named.join(leaving, "__id", "left_anti").select(*docs.columns)
+    unclear = leaving.where("__unclear").select("__id").distinct()
+    if unclear.isEmpty():
+        return clear
+    return clear.unionAll(_one_of_repeated(named.join(unclear, "__id", "left_semi"), kept).select(*docs.columns))
