@@ -1,11 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Every shingle is counted over the distinct sets of the corpus. A set with a
-similar partner shares at least three quarters of its shingles, so all others
-leave at once, and shingles of a single set with them. The remaining sets are
-joined on a prefix of their shared shingles in rare-first order; length,
-positional and suffix filters judge a pair at a common shingle, and whole sets
-are compared once per pair.
+Half of each set, its shingles with the smallest hashes, is enough to find
+candidates: of what two similar sets have in common, at least a quarter of either
+set lies in both halves. The shingles of the halves are counted exactly; those of
+a single set leave, and with them all sets that share too little. The others are
+joined on a prefix of their shared shingles in rare-first order; length, positional
+and suffix filters judge a pair at a common shingle, and whole sets are compared
+once per pair.
 
 Texts with equal sets form one class. Each set is first compared with one central
 set among those that share its shingles, which joins large groups of near copies
@@ -100,13 +101,22 @@ def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return sets, counts
 
 
+def skipped(size: np.ndarray | Column) -> np.ndarray | Column:
+    """How many of a set's shingles, those with the largest hashes, take no part in the search for candidates."""
+    return (size - size % 2) / 2
+
+
 def needed(size: Column) -> Column:
-    """Least number of shingles that a set shares with a similar one."""
-    return F.ceil(size * SIMILARITY / 100)
+    """Shingles that a set's half must at least share with that of a similar set.
+
+    The larger set shares three quarters of its shingles, of which the skipped half
+    may hide all but a quarter.
+    """
+    return F.ceil(size / 4)
 
 
 def shared_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(node, size, shingles) of each set that may have a similar one: the shingles it shares with others, rarest first.
+    """(node, size, shingles) of each set that may have a similar one: what its half shares with others, rarest first.
 
     Shingles are counted exactly, but for those in the ``common`` buckets, which
     take their bucket's count; all sets see the same order.
@@ -119,6 +129,10 @@ def shared_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
             size, node = set_keys(text, key, rows.num_rows)
             fresh = _new_sets(node, size, seen)[text]
             text, key = text[fresh], key[fresh]
+            order = np.lexsort((key, text))
+            text, key = text[order], key[order]
+            half = np.arange(len(text)) - np.searchsorted(text, text) < size[text] - skipped(size[text])
+            text, key = text[half], key[half]
             yield _batch(shingle=key.view(np.int64), known=common[key % np.uint64(COUNT_BUCKETS)], size=size[text], node=node[text])
 
     rows = docs.select("text").mapInArrow(listed, "shingle bigint, known bigint, size bigint, node bigint")
@@ -155,12 +169,13 @@ def enough(overlap: Column, a: Column, b: Column) -> Column:
 def may_link(x: str, y: str) -> Column:
     """Whether two sets may be similar enough if this common shingle is their first one.
 
-    Then all they share lies from here on in both orders, and no more of it is even
-    or odd than in either set. A similar pair passes at its first common shingle,
+    Then all that their halves share lies from here on in both orders, and no more of
+    it is even or odd than in either set. A similar pair passes at its first common shingle,
     whatever its later ones say.
     """
     most = lambda part: F.least(f"{x}.{part}", f"{y}.{part}")
-    return enough(most("even") + most("odd"), F.col(f"{x}.size"), F.col(f"{y}.size"))
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return enough(most("even") + most("odd") + skipped(F.greatest(*sizes)), *sizes)
 
 
 def leader_pairs(rows: DataFrame) -> DataFrame:
@@ -192,11 +207,37 @@ def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return found.select(F.least("x.set.node", "y.set.node").alias("a"), F.greatest("x.set.node", "y.set.node").alias("b")).distinct()
 
 
-def verified(pairs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Pairs whose sets are similar enough; what two sets have in common is among the shingles they share with others."""
-    side = lambda name: heads.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder; Spark then knows their true size and broadcasts them only if small."""
+    path = work_path(rows.sparkSession, "near_duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def whole_sets(docs: DataFrame, sets: DataFrame, heads: DataFrame) -> DataFrame:
+    """(node, shingles) with the whole set of every head, read from one document of each node."""
+    chosen = sets.join(heads, "node", "left_semi").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("number"))
+    texts = docs.select("text", F.coalesce("doc_id", F.lit(-1)).alias("number")).join(_stored(chosen), "number").select("node", "text")
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in blocks(batches, lower=True):
+            text, key = shingle_sets(block)
+            _, node = set_keys(text, key, rows.num_rows)
+            order = np.argsort(text, kind="stable")
+            cuts = np.searchsorted(text[order], np.arange(rows.num_rows + 1)).astype(np.int32)
+            # Several rows may carry the chosen id.
+            same = pa.array(node == rows.column("node").to_numpy())
+            yield _batch(node=rows.column("node"), shingles=pa.ListArray.from_arrays(cuts, key[order].view(np.int64))).filter(same)
+
+    return texts.mapInArrow(listed, "node bigint, shingles array<bigint>")
+
+
+def verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """Distinct pairs whose whole sets are similar enough."""
+    side = lambda name: whole.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.where(enough(F.size(F.array_intersect("set_a", "set_b")), F.col("size_a"), F.col("size_b"))).select("a", "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.where(enough(common, F.size("set_a"), F.size("set_b"))).select("a", "b").distinct()
 
 
 def grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -205,9 +246,10 @@ def grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets, common = document_sets(docs)
     heads = materialize(shared_shingles(docs, common))
     rows = materialize(prefixes(heads))
-    links = materialize(verified(leader_pairs(rows), heads))
+    whole = materialize(whole_sets(docs, sets, heads))
+    links = materialize(verified(leader_pairs(rows), whole))
     joined = components(links)
-    more = materialize(verified(remaining_pairs(rows, joined), heads))
+    more = materialize(verified(remaining_pairs(rows, joined), whole))
     if not more.isEmpty():
         joined = components(links.unionAll(more))
     return sets, joined
@@ -227,13 +269,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return sets.join(names, "node").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared folder; Spark then knows their true size and broadcasts them only if small."""
-    path = work_path(rows.sparkSession, "near_duplicates")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _one_of_repeated(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Of documents whose ``__id`` is not their own alone: one row of each kept (node, first), and texts without words."""
 
