@@ -1,12 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Half of each set, its shingles with the smallest hashes, is enough to find
-candidates: of what two similar sets have in common, at least a quarter of either
-set lies in both halves. The shingles of the halves are counted exactly; those of
-a single set leave, and with them all sets that share too little. The others are
-joined on a prefix of their shared shingles in rare-first order; length, positional
-and suffix filters judge a pair at a common shingle, and whole sets are compared
-once per pair.
+First most sets leave. Half of each set, its shingles with the smallest hashes, is
+enough to see that it has no similar one: of what two similar sets have in common,
+at least a quarter of either set lies in both halves. The whole sets that are left
+are joined on a prefix of their shingles in rare-first order, with exact counts;
+length, positional and suffix filters judge a pair at a common shingle, and sets
+are compared once per pair.
 
 Texts with equal sets form one class. Each set is first compared with one central
 set among those that share its shingles, which joins large groups of near copies
@@ -33,8 +32,8 @@ SHINGLE = 5
 SIMILARITY = 75
 #: Buckets of the shingle counts that find very common shingles; their number never grows.
 COUNT_BUCKETS = 1 << 16
-#: Sets with a very common shingle are counted in groups of about this many.
-GROUP = 2_000
+#: Shingles above the average that make a bucket common.
+COMMON = 2_000
 
 
 def shingle_sets(block: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -74,10 +73,10 @@ def _new_sets(node: np.ndarray, size: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, size, node) for every document, node being its class of equal sets, and the counts of common buckets.
+    """(doc_id, size, node) for every document, node being its class of equal sets, and which buckets are common.
 
-    A bucket of shingles counts as common when it holds far more than the average
-    one; the array has 0 for all others. Texts without words have a node each.
+    A bucket of shingles is common when it holds far more than the average one.
+    Texts without words have a node each.
     """
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,36 +92,21 @@ def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     found = materialize(docs.mapInArrow(keyed, "doc_id bigint, size bigint, node bigint, bucket int"))
     buckets = found.where("bucket is not null").groupBy("bucket").agg(F.sum("size").alias("n"))
-    usual = buckets.agg(F.sum("n")).first()[0] or 0
-    common = buckets.where(F.col("n") > 2 * usual / COUNT_BUCKETS + GROUP).toArrow()
-    counts = np.zeros(COUNT_BUCKETS, np.int64)
-    counts[common.column("bucket").to_numpy()] = common.column("n").to_numpy()
+    usual = (buckets.agg(F.sum("n")).first()[0] or 0) / COUNT_BUCKETS
+    common = np.zeros(COUNT_BUCKETS, bool)
+    common[buckets.where(F.col("n") > 2 * usual + COMMON).toArrow().column("bucket").to_numpy()] = True
     sets = found.where("bucket is null").select("doc_id", "size", F.when(F.col("size") > 0, F.col("node")).otherwise(F.xxhash64("doc_id")).alias("node"))
-    return sets, counts
+    return sets, common
 
 
-def skipped(size: np.ndarray | Column) -> np.ndarray | Column:
-    """How many of a set's shingles, those with the largest hashes, take no part in the search for candidates."""
-    return (size - size % 2) / 2
+def candidates(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """Nodes whose half shares at least a quarter of the set with other halves; all others have no similar set.
 
-
-def needed(size: Column) -> Column:
-    """Shingles that a set's half must at least share with that of a similar set.
-
-    The larger set shares three quarters of its shingles, of which the skipped half
-    may hide all but a quarter.
-    """
-    return F.ceil(size / 4)
-
-
-def shared_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(node, size, shingles) of each set that may have a similar one: what its half shares with others, rarest first.
-
-    Shingles are counted exactly, but for those in the ``common`` buckets, which
-    take their bucket's count; all sets see the same order.
+    Shingles of the ``common`` buckets count as shared without a look, so no task
+    gathers the sets of a very frequent one.
     """
 
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for rows, block in blocks(batches, lower=True):
             text, key = shingle_sets(block)
@@ -131,18 +115,58 @@ def shared_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
             text, key = text[fresh], key[fresh]
             order = np.lexsort((key, text))
             text, key = text[order], key[order]
-            half = np.arange(len(text)) - np.searchsorted(text, text) < size[text] - skipped(size[text])
+            half = np.arange(len(text)) - np.searchsorted(text, text) < (size[text] + 1) // 2
             text, key = text[half], key[half]
-            yield _batch(shingle=key.view(np.int64), known=common[key % np.uint64(COUNT_BUCKETS)], size=size[text], node=node[text])
+            sure = common[key % np.uint64(COUNT_BUCKETS)]
+            known = np.bincount(text[sure], minlength=rows.num_rows)
+            some = np.flatnonzero(known)
+            text, key = text[~sure], key[~sure]
+            yield _batch(shingle=np.concatenate([key.view(np.int64), node[some]]), shared=np.concatenate([np.zeros(len(key), np.int64), known[some]]),
+                         size=np.concatenate([size[text], size[some]]), node=np.concatenate([node[text], node[some]]))
+
+    rows = docs.select("text").mapInArrow(halves, "shingle bigint, shared bigint, size bigint, node bigint")
+    same = Window.partitionBy("shingle")
+    rows = rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("shared > 0 or low <> high")
+    return rows.groupBy("node", "size").agg(F.sum(F.greatest("shared", F.lit(1))).alias("shared")).where("4 * shared >= size").select("node")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder; Spark then knows their true size and broadcasts them only if small."""
+    path = work_path(rows.sparkSession, "near_duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, size, shingles) with the whole set of every given node, read from one document of each."""
+    chosen = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("number"))
+    texts = docs.select("text", F.coalesce("doc_id", F.lit(-1)).alias("number")).join(_stored(chosen), "number").select("node", "text")
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in blocks(batches, lower=True):
+            text, key = shingle_sets(block)
+            size, node = set_keys(text, key, rows.num_rows)
+            order = np.argsort(text, kind="stable")
+            cuts = np.searchsorted(text[order], np.arange(rows.num_rows + 1)).astype(np.int32)
+            # Several rows may carry the chosen id.
+            same = pa.array(node == rows.column("node").to_numpy())
+            yield _batch(node=rows.column("node"), size=size, shingles=pa.ListArray.from_arrays(cuts, key[order].view(np.int64))).filter(same)
+
+    return texts.mapInArrow(listed, "node bigint, size bigint, shingles array<bigint>").dropDuplicates(["node"])
+
+
+def needed(size: Column) -> Column:
+    """Least number of shingles that a set shares with a similar one."""
+    return F.ceil(size * SIMILARITY / 100)
+
 
-    rows = docs.select("text").mapInArrow(listed, "shingle bigint, known bigint, size bigint, node bigint")
-    part = F.when(F.col("known") > 0, F.pmod("node", F.floor(F.col("known") / GROUP) + 1)).otherwise(0)
-    same = Window.partitionBy("shingle", part)
-    rows = rows.withColumns({"n": F.count("*").over(same), "low": F.min("node").over(same), "high": F.max("node").over(same)})
-    shared = rows.where("known > 0 or low <> high").select("node", "size", F.struct(
-        F.when(F.col("known") > 0, F.col("known")).otherwise(F.col("n")).alias("n"), "shingle").alias("one"))
-    sets = shared.groupBy("node", "size").agg(F.sort_array(F.collect_set("one")).alias("all"))
-    return sets.where(F.size("all") >= needed(F.col("size"))).select("node", "size", F.col("all.shingle").alias("shingles"))
+def shared_shingles(whole: DataFrame) -> DataFrame:
+    """(node, size, shingles, odd) of each set that may have a similar one: what it shares with others, rarest first."""
+    rows = whole.select("node", "size", F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(counts, "shingle").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"),
+                                                                     F.sum(F.col("shingle").bitwiseAND(F.lit(1))).alias("odd"))
+    return shared.where(F.size("all") >= needed(F.col("size"))).select("node", "size", F.col("all.shingle").alias("shingles"), "odd")
 
 
 def prefixes(heads: DataFrame) -> DataFrame:
@@ -153,10 +177,10 @@ def prefixes(heads: DataFrame) -> DataFrame:
     take up the first places of a prefix.
     """
     length = F.size("shingles") - needed(F.col("size")) + 1
-    odd = F.size(F.filter("shingles", lambda x: x.bitwiseAND(F.lit(1)) == 1))
-    rows = heads.select("node", "size", F.size("shingles").alias("shared"), odd.alias("odd"),
-                        F.posexplode(F.slice("shingles", F.lit(1), length.cast("int"))).alias("at", "shingle"))
-    before = F.sum(F.col("shingle").bitwiseAND(F.lit(1))).over(Window.partitionBy("node").orderBy("at")) - F.col("shingle").bitwiseAND(F.lit(1))
+    rows = heads.select("node", "size", "odd", F.size("shingles").alias("shared"), F.slice("shingles", F.lit(1), length.cast("int")).alias("first"))
+    rows = rows.select("node", "size", "odd", "shared", F.posexplode("first").alias("at", "shingle"))
+    is_odd = F.col("shingle").bitwiseAND(F.lit(1))
+    before = F.sum(is_odd).over(Window.partitionBy("node").orderBy("at")) - is_odd
     rows = rows.withColumn("odd", F.col("odd") - before)
     return rows.select("shingle", F.struct((F.col("shared") - F.col("at") - F.col("odd")).alias("even"), "odd", "size", "node").alias("set"))
 
@@ -169,13 +193,12 @@ def enough(overlap: Column, a: Column, b: Column) -> Column:
 def may_link(x: str, y: str) -> Column:
     """Whether two sets may be similar enough if this common shingle is their first one.
 
-    Then all that their halves share lies from here on in both orders, and no more of
-    it is even or odd than in either set. A similar pair passes at its first common shingle,
+    Then all they share lies from here on in both orders, and no more of it is even
+    or odd than in either set. A similar pair passes at its first common shingle,
     whatever its later ones say.
     """
     most = lambda part: F.least(f"{x}.{part}", f"{y}.{part}")
-    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
-    return enough(most("even") + most("odd") + skipped(F.greatest(*sizes)), *sizes)
+    return enough(most("even") + most("odd"), F.col(f"{x}.size"), F.col(f"{y}.size"))
 
 
 def leader_pairs(rows: DataFrame) -> DataFrame:
@@ -207,49 +230,23 @@ def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return found.select(F.least("x.set.node", "y.set.node").alias("a"), F.greatest("x.set.node", "y.set.node").alias("b")).distinct()
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared folder; Spark then knows their true size and broadcasts them only if small."""
-    path = work_path(rows.sparkSession, "near_duplicates")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
-def whole_sets(docs: DataFrame, sets: DataFrame, heads: DataFrame) -> DataFrame:
-    """(node, shingles) with the whole set of every head, read from one document of each node."""
-    chosen = sets.join(heads, "node", "left_semi").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("number"))
-    texts = docs.select("text", F.coalesce("doc_id", F.lit(-1)).alias("number")).join(_stored(chosen), "number").select("node", "text")
-
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in blocks(batches, lower=True):
-            text, key = shingle_sets(block)
-            _, node = set_keys(text, key, rows.num_rows)
-            order = np.argsort(text, kind="stable")
-            cuts = np.searchsorted(text[order], np.arange(rows.num_rows + 1)).astype(np.int32)
-            # Several rows may carry the chosen id.
-            same = pa.array(node == rows.column("node").to_numpy())
-            yield _batch(node=rows.column("node"), shingles=pa.ListArray.from_arrays(cuts, key[order].view(np.int64))).filter(same)
-
-    return texts.mapInArrow(listed, "node bigint, shingles array<bigint>")
-
-
-def verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """Distinct pairs whose whole sets are similar enough."""
-    side = lambda name: whole.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+def verified(pairs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs whose sets are similar enough; what two sets have in common is among the shingles they share with others."""
+    side = lambda name: heads.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(enough(common, F.size("set_a"), F.size("set_b"))).select("a", "b").distinct()
+    return both.where(enough(F.size(F.array_intersect("set_a", "set_b")), F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(doc_id, size, node) of every document, and (node, component) of every node that has a similar one."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets, common = document_sets(docs)
-    heads = materialize(shared_shingles(docs, common))
+    whole = materialize(whole_sets(docs, sets, candidates(docs, common)))
+    heads = materialize(shared_shingles(whole))
     rows = materialize(prefixes(heads))
-    whole = materialize(whole_sets(docs, sets, heads))
-    links = materialize(verified(leader_pairs(rows), whole))
+    links = materialize(verified(leader_pairs(rows), heads))
     joined = components(links)
-    more = materialize(verified(remaining_pairs(rows, joined), whole))
+    more = materialize(verified(remaining_pairs(rows, joined), heads))
     if not more.isEmpty():
         joined = components(links.unionAll(more))
     return sets, joined
