@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agentlake.llm import decontamination, language, mixing, near_duplicates, pages, quality, repeated_spans, rules, secrets, toxicity
+from agentlake.llm import (decontamination, hard_negatives, language, lexical_search, mixing, near_duplicates, pages, quality, repeated_spans,
+                           rules, secrets, toxicity, url_rules)
 from agentlake.sources.tables import read_table
 
+#: Hosts and starts of paths, and whether their pages may be used.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, with labels of one fold in five held out."""
@@ -56,3 +61,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document goes into a mix with weighted sources."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page may be used, by its address."""
+    index = url_rules.index_rules(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), index).drop("url")
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh label is shifted by one, as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(read_table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the words of every benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
