@@ -79,6 +79,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "render_plans": skills_and_plans.render_plans,
     "plan_progress": skills_and_plans.plan_progress,
     "token_usage": skills_and_plans.token_usage,
+    "model_spend": skills_and_plans.model_spend,
+    "call_schema_faults": tools.call_schema_faults,
+    "check_query_procedure": conversations.check_query_procedure,
     "model_call_summary": skills_and_plans.model_call_summary,
     "latency_percentiles_by_model": skills_and_plans.latency_percentiles_by_model,
 }

@@ -1,12 +1,14 @@
-"""Reports over logged model calls: token use, failures and call time."""
+"""Reports over logged model calls: token use, cost, failures and call time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agentlake.functions.text import utc_date
+
 
 def token_usage(completions: DataFrame, by: Sequence[str] = ("model", "purpose")) -> DataFrame:
     """Per ``by`` key (default model and purpose): calls, failures, calls reporting usage, token sums.
@@ -46,3 +48,27 @@ def latency_percentiles_by_model(completions: DataFrame, accuracy: int = 10_000)
         F.percentile_approx("seconds", [0.5, 0.95, 0.99], accuracy).alias("_p"),
     ).select("model", "calls", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"),
              F.col("_p")[2].alias("p99"))
+
+
+def model_spend(completions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per UTC month, model and purpose: calls, how many have a price, and what those cost.
+
+    A call costs its tokens at the model's latest price from before or at its
+    start. Calls without token counts are ``unmetered``; others without a price
+    row, or with a null price in it, are ``unpriced``. Costs are exact decimals.
+    """
+    start = F.col("valid_from")
+    periods = prices.dropDuplicates(["model", "valid_from"]).select(
+        F.col("model").alias("priced_model"), start,
+        F.lead(start).over(Window.partitionBy("model").orderBy(start)).alias("valid_until"), "prompt_price", "completion_price")
+    in_force = ((F.col("model") == F.col("priced_model")) & (F.col("started_at") >= start)
+                & (F.col("valid_until").isNull() | (F.col("started_at") < F.col("valid_until"))))
+    metered = F.col("prompt_tokens").isNotNull() & F.col("completion_tokens").isNotNull()
+    cost = F.col("prompt_tokens") * F.col("prompt_price") + F.col("completion_tokens") * F.col("completion_price")
+    calls = completions.join(periods, in_force, "left")
+    return calls.groupBy(F.trunc(utc_date("started_at"), "month").alias("month"), "model", "purpose").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(cost).alias("priced"),
+        F.count(F.when(metered & cost.isNull(), 1)).alias("unpriced"),
+        F.count(F.when(~metered, 1)).alias("unmetered"),
+        F.coalesce(F.sum(cost), F.lit(0)).cast("decimal(38,9)").alias("cost"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.operators import activity, compaction, context, messages as msg
+from agentlake.operators import activity, compaction, context, messages as msg, query_procedure
 from agentlake.session import materialize, work_path
 from agentlake.sources.tables import read_table
 
@@ -120,3 +120,8 @@ def request_retries(spark: SparkSession, base_dir: str) -> DataFrame:
 def thread_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per thread and UTC day: merged messages and named tool calls that day, and messages so far."""
     return activity.thread_growth(merged_messages(spark, base_dir))
+
+
+def check_query_procedure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every database query of the agent: schema read first, right dialect, schema read again after a failure."""
+    return query_procedure.check_query_procedure(merged_messages(spark, base_dir))

@@ -71,6 +71,11 @@ def token_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_calls.token_usage(read_table(spark, base_dir, "completions"))
 
 
+def model_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, model and purpose: calls and what they cost at the prices in force."""
+    return model_calls.model_spend(read_table(spark, base_dir, "completions"), read_table(spark, base_dir, "model_prices"))
+
+
 def model_call_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model: calls, failures, error rate, and mean and largest time of successful calls."""
     return model_calls.model_call_summary(read_table(spark, base_dir, "completions"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlake.operators import model_sql, tools as ops
+from agentlake.operators import argument_schemas, model_sql, tools as ops
 from agentlake.operators.messages import call_outcomes, explode_tool_calls, merge_messages
 from agentlake.sources.tables import read_table, table_path
 
@@ -68,6 +68,11 @@ def parse_call_arguments(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.parse_call_arguments(_calls(spark, base_dir))
 
 
+def call_schema_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arguments of logged tool calls that break the schema their tool advertises."""
+    return argument_schemas.call_schema_faults(_calls(spark, base_dir), read_table(spark, base_dir, "tool_catalog"))
+
+
 def screen_call_arguments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calculator calls with their expression and whether it holds only allowed characters."""
     return ops.screen_call_arguments(_calls(spark, base_dir))

@@ -96,6 +96,13 @@ PLAN_EVENTS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+MODEL_PRICES = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("prompt_price", T.DecimalType(18, 9)),
+    T.StructField("completion_price", T.DecimalType(18, 9)),
+])
+
 EMPLOYEES = T.StructType([
     T.StructField("employee_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -153,6 +160,9 @@ TABLES: dict[str, T.StructType] = {
     "service_cases": SERVICE_CASES,
 }
 
+# Tables about the assistant that it does not query itself.
+OTHER_TABLES: dict[str, T.StructType] = {"model_prices": MODEL_PRICES}
+
 # Chat message as sent to a model: the prompt element type.
 PROMPT_MESSAGE = T.StructType([
     T.StructField("role", T.StringType()),

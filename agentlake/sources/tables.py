@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlake.sources.schemas import TABLES
+from agentlake.sources.schemas import OTHER_TABLES, TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -21,7 +21,7 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the data set, with its declared schema when it has one."""
     reader = spark.read
-    schema = TABLES.get(name)
+    schema = TABLES.get(name) or OTHER_TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
