@@ -75,20 +75,43 @@ def to_spark_sql(sql):
     s = F.regexp_replace(s, r"(?is)\A(\s*SELECT\s+)TOP\s*\(?\s*(\d+)\s*\)?\s+(.*)\z", "$1$3 LIMIT $2")
     s = F.regexp_replace(s, r"\bN(?=')" + OUTSIDE_QUOTES, "")
     s = F.regexp_replace(s, r"\[([^\]']+)\]" + OUTSIDE_QUOTES, "`$1`")
+    s = F.regexp_replace(s, r"(?i)(\bdbo|`dbo`)\s*\.\s*(?=[\w`])" + OUTSIDE_QUOTES, "")
     s = F.regexp_replace(s, r"(?i)\bGETDATE\s*\(\s*\)" + OUTSIDE_QUOTES, "current_timestamp()")
     return F.regexp_replace(s, r"(?i)\bISNULL\s*\(" + OUTSIDE_QUOTES, "coalesce(")
 
 
 # Nodes that a parsed query may consist of; everything else (commands, writes, file and table functions) is refused.
 QUERY_NODES = frozenset([
-    "Aggregate", "Distinct", "Except", "Filter", "Generate", "GlobalLimit", "Intersect", "Join", "LateralJoin", "LocalLimit",
-    "LocalRelation", "Offset", "OneRowRelation", "Pivot", "Project", "Sort", "SubqueryAlias", "Union", "UnresolvedHaving",
+    "Aggregate", "Distinct", "Except", "Filter", "GlobalLimit", "Intersect", "Join", "LateralJoin", "LocalLimit",
+    "LocalRelation", "Offset", "OneRowRelation", "Pivot", "Project", "Sort", "SubqueryAlias", "Union", "UnresolvedHaving", "UnresolvedHint",
     "UnresolvedInlineTable", "UnresolvedRelation", "UnresolvedSubqueryColumnAliases", "UnresolvedWith", "Unpivot", "Window",
     "WithWindowDefinition"])
 # Expressions that hold a plan of their own.
 SUBQUERIES = frozenset(["Exists", "LateralSubquery", "ListQuery", "ScalarSubquery"])
-# Functions that call Java methods by name.
-FORBIDDEN_FUNCTIONS = frozenset(["reflect", "java_method", "try_reflect"])
+# Expressions that a query may consist of. A name that is itself computed (IDENTIFIER) is none of them.
+EXPRESSIONS = SUBQUERIES | frozenset([
+    "Add", "AggregateExpression", "Alias", "And", "AnyValue", "AttributeReference", "BitwiseAnd", "BitwiseNot", "BitwiseOr", "BitwiseXor",
+    "CaseWhen", "Cast", "Concat", "CreateNamedStruct", "Cube", "CurrentRow$", "Divide", "EqualNullSafe", "EqualTo", "GreaterThan",
+    "GreaterThanOrEqual", "GroupingSets", "ILike", "In", "InSubquery", "IntegralDivide", "IsNotNull", "IsNull", "LessThan", "LessThanOrEqual",
+    "Like", "LikeAll", "LikeAny", "Literal", "Multiply", "NamedParameter", "Not", "NotLikeAll", "NotLikeAny", "Or", "Overlay", "RLike",
+    "Remainder", "Rollup", "SortOrder", "SpecifiedWindowFrame", "StringLocate", "StringTrim", "StringTrimLeft", "StringTrimRight", "Substring",
+    "Subtract", "TimestampAdd", "TimestampDiff", "UnaryMinus", "UnaryPositive", "UnboundedFollowing$", "UnboundedPreceding$", "UnresolvedAlias",
+    "UnresolvedAttribute", "UnresolvedExtractValue", "UnresolvedFunction", "UnresolvedOrdinal", "UnresolvedStar", "UnresolvedWindowExpression",
+    "UnspecifiedFrame$", "WindowExpression", "WindowSpecDefinition"])
+# Functions that a query may call: sums and counts, ranks, numbers, text, dates, and choices between values.
+FUNCTIONS = frozenset("""
+    any_value approx_count_distinct avg collect_list collect_set corr count count_if every first first_value last last_value listagg max max_by mean
+    median min min_by mode percentile percentile_approx percentile_cont percentile_disc some std stddev stddev_pop stddev_samp string_agg sum
+    var_pop var_samp variance
+    cume_dist dense_rank lag lead ntile percent_rank rank row_number
+    abs ceil ceiling exp floor greatest least ln log log10 mod pow power round sign sqrt try_divide
+    between char_length charindex concat concat_ws contains endswith format_number initcap instr lcase left len length like lower lpad ltrim position
+    regexp_extract regexp_like regexp_replace replace reverse right rpad rtrim split split_part startswith substr substring translate trim ucase upper
+    add_months current_date current_timestamp date date_add date_diff date_format date_part date_sub date_trunc dateadd datediff datepart day
+    dayofmonth dayofweek dayofyear extract hour last_day make_date minute month months_between now quarter second timestamp to_date to_timestamp
+    trunc unix_timestamp weekday weekofyear year
+    array_contains array_size bigint boolean coalesce decimal double float if ifnull int isnotnull isnull nullif nvl nvl2 size string
+""".split())
 
 
 def _items(seq) -> list:
@@ -119,7 +142,9 @@ def refusal(session: SparkSession, text: str, tables: Collection[str]) -> str |
         while expressions:
             expression = expressions.pop()
             kind = expression.getClass().getSimpleName()
-            if kind == "UnresolvedFunction" and (name := _items(expression.nameParts())[-1].lower()) in FORBIDDEN_FUNCTIONS:
+            if kind not in EXPRESSIONS:
+                return f"{kind} is not allowed in a query"
+            if kind == "UnresolvedFunction" and (name := ".".join(_items(expression.nameParts())).lower()) not in FUNCTIONS:
                 return f"function {name} is not allowed"
             if kind in SUBQUERIES:
                 nodes.append(expression.plan())

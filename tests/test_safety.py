@@ -17,6 +17,11 @@ REFUSED = [
     "SELECT * FROM staff WHERE id IN (SELECT id FROM other)",
     "SELECT (SELECT java_method('java.lang.System', 'exit', 0))",
     "WITH a AS (SELECT * FROM text.`{path}`) SELECT * FROM a",
+    "SELECT identifier('reflect')('java.lang.System', 'getProperty', 'java.version')",
+    "SELECT identifier('ref' || 'lect')('java.lang.System', 'getProperty', 'java.version') FROM staff",
+    "SELECT * FROM identifier('staff')", "SELECT * FROM range(5)", "SELECT id FROM staff ORDER BY input_file_name()",
+    "SELECT count(*) FROM staff GROUP BY system.builtin.reflect('java.lang.System', 'getenv', 'HOME')",
+    "SELECT sum(id) OVER (ORDER BY assert_true(false)) FROM staff", "SELECT transform(array(1), x -> java_method('java.lang.System', 'exit', x))",
     "DROP VIEW staff", "CREATE TABLE t AS SELECT 1", "SET a = b",
 ]
 
@@ -40,6 +45,13 @@ def test_only_queries_on_listed_tables_run(spark, staff):
     assert execute_query(spark, "SELECT * FROM staff_view WHERE id < :n", {"n": 3}).count() == 3
 
 
+def test_harmless_forms_run(spark, staff):
+    written = ["SELECT /*+ BROADCAST(staff) */ count(*) AS n FROM staff", "SELECT COUNT(*) AS n FROM dbo.staff", "SELECT COUNT(*) AS n FROM [dbo].[staff] WHERE 'dbo.x' <> ''",
+               "SELECT n FROM (SELECT max(id) + 1 AS n, rank() OVER (ORDER BY count(*)) AS r FROM staff) t WHERE n BETWEEN 1 AND 30"]
+    texts = [r[0] for r in spark.createDataFrame([(t,) for t in written], "s string").select(to_spark_sql(F.col("s"))).collect()]
+    assert [(r[1], r[3]) for r in run_queries(spark, texts, {"staff": staff}, 5)] == [("ok", '[{"n":30}]')] * len(written)
+
+
 def test_capped_results_say_so(spark, staff):
     cut, whole = run_queries(spark, ["SELECT id FROM staff", "SELECT id FROM staff LIMIT 5"], {"staff": staff}, 5)
     assert (cut[2], cut[5]) == (5, True) and (whole[2], whole[5]) == (5, False)
