@@ -15,11 +15,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlake.operators import agents, context, inference as inf, skills
+from agentlake.operators import agents, context, continuation, evaluation, inference as inf, skills
 from agentlake.operators.messages import MESSAGE_COLUMNS, merge_messages
 from agentlake.operators.tools import merge_tool_catalogs
 from agentlake.session import materialize, work_path
 from agentlake.sources.tables import read_table
+from agentlake.sources.thread_store import append_store, read_store, write_store
 from agentlake.streaming import chat
 from agentlake.streaming.epoch_log import read_stream
 from agentlake.sources.schemas import CHAT_REQUESTS, MEMORY_NOTES
@@ -191,3 +192,46 @@ def answer_questions_with_sql(spark: SparkSession, base_dir: str, model_factory:
     target = out_dir or work_path(spark, "answer_questions_with_sql")
     inf.explode_log(runs).write.mode("overwrite").parquet(f"{target}/messages")
     return runs.select("request_id", "answer", "steps", "tool_calls", "finished", "error")
+
+
+def evaluate_models(spark: SparkSession, base_dir: str, models: Sequence[str], model_factory: inf.ModelFactory,
+                    tools: Mapping[str, inf.Tool], max_steps: int = 8, system: str = DEFAULT_SYSTEM, out_dir: str | None = None,
+                    retries: int = 1, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Put questions with known answers to every model and score its replies; write each model's share of correct ones.
+
+    The query tool's SQL runs on the employees and projects tables.
+    """
+    from agentlake.operators.agent_rounds import answer_in_rounds
+    from agentlake.sources.tables import table_path
+
+    names, specs = catalog_tools(spark, base_dir)
+    asked = materialize(evaluation.known_questions(read_table(spark, base_dir, "employees"), read_table(spark, base_dir, "projects")))
+    tables = {name: table_path(base_dir, name) for name in ("employees", "projects")}
+    prompts = asked.select("request_id", F.lit(system).alias("system"), "question")
+    scored = None
+    for model in dict.fromkeys(models):
+        runs = answer_in_rounds(prompts, model_factory, tools, specs, tables, names, max_steps=max_steps, model=model, retries=retries, sleep=sleep)
+        part = asked.join(runs, "request_id").select(
+            F.lit(model).alias("model"), "kind", "subject", "expected", "answer",
+            evaluation.holds_answer(F.col("answer"), F.col("expected")).alias("correct"), "steps", "error")
+        scored = part if scored is None else scored.unionAll(part)
+    scored = materialize(scored)
+    evaluation.model_shares(scored).write.mode("overwrite").parquet(f"{out_dir or work_path(spark, 'evaluate_models')}/shares")
+    return scored
+
+
+def continue_threads(spark: SparkSession, base_dir: str, model_factory: inf.ModelFactory, tools: Mapping[str, inf.Tool],
+                     store: str | None = None, system: str = DEFAULT_SYSTEM, max_steps: int = 8, retries: int = 1,
+                     sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Answer new chat requests on top of their threads' stored history and add the new messages to the store.
+
+    Without ``store``, the history of the data set is first written to a fresh store.
+    """
+    if store is None:
+        store = work_path(spark, "thread_store")
+        write_store(merge_messages(read_table(spark, base_dir, "messages")).select(*MESSAGE_COLUMNS), store)
+    names, specs = catalog_tools(spark, base_dir)
+    answers = continuation.continue_threads(read_store(spark, store), read_table(spark, base_dir, "chat_requests"), model_factory, tools,
+                                            specs, names, system, max_steps, retries=retries, sleep=sleep)
+    append_store(continuation.added_messages(answers), store)
+    return answers.select("request_id", "thread_id", "request_no", "stored", "added", "reply", "steps", "error")

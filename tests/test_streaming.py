@@ -8,6 +8,7 @@ import pytest
 
 from agentlake.operators import messages as msg
 from agentlake.operators import plan_log
+from agentlake.sources import thread_store
 from agentlake.sources.tables import read_table
 from agentlake.streaming import jobs
 from tests.oracle import canon
@@ -61,6 +62,21 @@ def test_stream_merge_survives_restart(spark, sf001, landing):
     assert canon(out.collect()) == canon(expected.collect())
 
 
+def test_streamed_store_is_read_like_any_other(spark, sf001, landing):
+    """Also after replayed batches and a compaction between batches."""
+    root, first, later = landing
+    _arrive(_stage(sf001, first, later, "messages"), first)
+    store = os.path.join(root, "store")
+    jobs.stream_merge_messages(spark, first, store, os.path.join(root, "ckpt"), "*-messages.parquet", max_files_per_trigger=1, compact_every=3)
+    jobs.stream_merge_messages(spark, first, store, os.path.join(root, "again"), "*-messages.parquet", max_files_per_trigger=3)
+    expected = msg.merge_messages(read_table(spark, sf001, "messages")).select("thread_id", "seq", "role", "content")
+    got = thread_store.load_thread(spark, store)
+    assert canon(got.select("thread_id", "seq", "role", "content").collect()) == canon(expected.collect())
+    before = spark.read.parquet(store).count()
+    thread_store.compact_store(spark, store)
+    assert spark.read.parquet(store).count() == expected.count() < before
+
+
 def test_replayed_batch_changes_nothing(spark, sf001, landing):
     root, first, _ = landing
     store = os.path.join(root, "store")
@@ -110,7 +126,6 @@ def test_failed_attempt_left_behind_changes_nothing(spark, sf001, landing):
 
 
 def test_thread_store_replaces_only_the_threads_written(spark, landing):
-    from agentlake.sources import thread_store
     from tests.helpers import messages
     root, _, _ = landing
     store = os.path.join(root, "threads")
