@@ -231,9 +231,13 @@ def remaining_pairs(rows: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Pairs whose sets are similar enough; what two sets have in common is among the shingles they share with others."""
-    side = lambda name: heads.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    """Pairs whose sets are similar enough; what two sets have in common is among the shingles they share with others.
+
+    Only sets that occur in pairs are moved, as long as the pairs themselves are small.
+    """
+    pairs = _stored(pairs)
+    side = lambda name: pairs.join(heads.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}")), name)
+    both = side("a").join(side("b"), ["a", "b"])
     return both.where(enough(F.size(F.array_intersect("set_a", "set_b")), F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 

@@ -42,7 +42,7 @@ _powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 2**64): np.ones(1, np.ui
 def _powers_of(base: int, n: int) -> np.ndarray:
     """The first n powers of ``base`` modulo 2**64, kept for the next call."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
+        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
