@@ -50,6 +50,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.hidden = ["html"], [0], [False]
         self.marks: dict[int, bool] = {}
+        self.replies: set[int] = set()
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -71,13 +72,15 @@ class _Tree(HTMLParser):
         elif tag in VOID:
             return self.end_block()
         self.end_block()
-        if tag in ENDS and self.tags[self.open[-1]] in ENDS[tag]:
+        while tag in ENDS and self.tags[self.open[-1]] in ENDS[tag]:
             self.open.pop()
         inside = self.open[-1]
         hide = tag in DROPPED or tag == "header" and not any(self.tags[node] in BODIES for node in self.open)
         words = self.marked(attrs) if tag not in ("html", "body", "header", *BODIES) else set()
         if words or tag == "form":
             self.marks[len(self.tags)] = not READERS.isdisjoint(words)
+        if tag == "article" and not READERS.isdisjoint(self.marked(attrs)):
+            self.replies.add(len(self.tags))
         self.tags.append(tag)
         self.parents.append(inside)
         self.hidden.append(hide or self.hidden[inside])
@@ -98,7 +101,15 @@ class _Tree(HTMLParser):
         around it, if it has more text than lies outside of all of them. What readers
         wrote is the article only where nothing lies outside. On pages without an
         article, it does when it holds most of the text that readers did not write.
+        An article named as a comment is one where the page has another article.
         """
+        if self.replies:
+            filled = {node for node, _, _ in self.blocks}
+            for node in range(len(self.tags) - 1, 0, -1):
+                if node in filled:
+                    filled.add(self.parents[node])
+            if any(self.tags[node] == "article" and node not in self.replies for node in filled):
+                self.marks.update(dict.fromkeys(self.replies, True))
         if not self.marks:
             return self.blocks
         n = len(self.tags)

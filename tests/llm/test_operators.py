@@ -234,3 +234,15 @@ def test_page_text_keeps_siblings():
     assert pages.main_text(f"<div><h1>Title</h1>{intro}<div><div>{body}</div></div></div>").split("\n") == ["Title", intro, *lines]
     html = f"<article><p>{intro}</p></article><article><p>Short.</p></article><article>{body}</article><article>{links}</article>"
     assert pages.main_text(html).split("\n") == [intro, "Short.", *lines]
+
+
+def test_comments_marked_up_as_articles_are_left_out():
+    body = "<p>A long first line, with a comma and many more words than most of the other lines have.</p><p>Second line, here.</p>"
+    reply = "<article class='comment'><p>I read this, and I liked it, and I write far more than the author did, so that it counts, and counts.</p></article>"
+    plain = pages.main_text(f"<article>{body}</article>")
+    assert plain.count("\n") == 1
+    for html in (f"<article>{body}{reply}{reply}</article>", f"<article>{body}</article>{reply}{reply}", f"<main><article>{body}</article>{reply}</main>",
+                 f"<main><article class='post comments-open'>{body}</article></main>", f"<article class='post comments-open'>{body}</article>"):
+        assert pages.main_text(html) == plain
+    rows = "<table>" + "<tr><td>cell</b>" * 20_000 + "</table>"
+    assert pages.main_text(rows).count("cell") == 20_000
