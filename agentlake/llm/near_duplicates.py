@@ -1,8 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-First most sets leave. Three fifths of each set, its shingles with the smallest
-hashes, are enough to see that it has no similar one: of what two similar sets have
-in common, at least 35 % of either set lies in both of these parts. The whole sets that are left
+First most sets leave. Half of each set, its shingles with the smallest hashes, is
+enough to see that it has no similar one: of what two similar sets have in common,
+at least a quarter of either set lies in both halves. The whole sets that are left
 are joined on a prefix of their shingles in rare-first order, with exact counts;
 length, positional and suffix filters judge a pair at a common shingle, and sets
 are compared once per pair.
@@ -100,15 +100,15 @@ def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def candidates(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Nodes whose part shares at least 35 % of the set with other parts; all others have no similar set.
+    """Nodes whose half shares at least a quarter of the set with other halves; all others have no similar set.
 
-    The larger of two similar sets shares 75 % of its shingles, and at most 40 % are left out.
+    The larger of two similar sets shares 75 % of its shingles, and at most 50 % are left out.
 
     Shingles of the ``common`` buckets count as shared without a look, so no task
     gathers the sets of a very frequent one.
     """
 
-    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for rows, block in blocks(batches, lower=True):
             text, key = shingle_sets(block)
@@ -117,7 +117,7 @@ def candidates(docs: DataFrame, common: np.ndarray) -> DataFrame:
             text, key = text[fresh], key[fresh]
             order = np.lexsort((key, text))
             text, key = text[order], key[order]
-            kept = np.arange(len(text)) - np.searchsorted(text, text) < size[text] - 2 * size[text] // 5
+            kept = np.arange(len(text)) - np.searchsorted(text, text) < size[text] - size[text] // 2
             text, key = text[kept], key[kept]
             sure = common[key % np.uint64(COUNT_BUCKETS)]
             known = np.bincount(text[sure], minlength=rows.num_rows)
@@ -126,10 +126,10 @@ def candidates(docs: DataFrame, common: np.ndarray) -> DataFrame:
             yield _batch(shingle=np.concatenate([key.view(np.int64), node[some]]), shared=np.concatenate([np.zeros(len(key), np.int64), known[some]]),
                          size=np.concatenate([size[text], size[some]]), node=np.concatenate([node[text], node[some]]))
 
-    rows = docs.select("text").mapInArrow(parts, "shingle bigint, shared bigint, size bigint, node bigint")
+    rows = docs.select("text").mapInArrow(halves, "shingle bigint, shared bigint, size bigint, node bigint")
     same = Window.partitionBy("shingle")
     rows = rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("shared > 0 or low <> high")
-    return rows.groupBy("node", "size").agg(F.sum(F.greatest("shared", F.lit(1))).alias("shared")).where("100 * shared >= 35 * size").select("node")
+    return rows.groupBy("node", "size").agg(F.sum(F.greatest("shared", F.lit(1))).alias("shared")).where("4 * shared >= size").select("node")
 
 
 def _stored(rows: DataFrame) -> DataFrame:
