@@ -119,7 +119,7 @@ def measures(counts: DataFrame) -> DataFrame:
 def fit_rules(docs: DataFrame, labels: DataFrame, good: str = "quality") -> list[Rule]:
     """Learn from at most ``SAMPLE_ROWS`` labelled documents; rows without a label or id are left out."""
     known = sample(labels.where(F.col(good).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(good).alias("good")), SAMPLE_ROWS)
-    rows = measures(text_counts(docs.join(F.broadcast(known), "doc_id"), ["doc_id", "good"])).select("good", *MEASURES).toPandas()
+    rows = measures(text_counts(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), ["doc_id", "good"])).select("good", *MEASURES).toPandas()
     rows = rows.sort_values(list(rows.columns), ignore_index=True)
     return learn_rules(rows[list(MEASURES)].astype(float), rows["good"].to_numpy() == 0)
 

@@ -246,3 +246,8 @@ def test_comments_marked_up_as_articles_are_left_out():
         assert pages.main_text(html) == plain
     rows = "<table>" + "<tr><td>cell</b>" * 20_000 + "</table>"
     assert pages.main_text(rows).count("cell") == 20_000
+
+
+def test_rules_take_documents_with_a_column_named_good(corpus, spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert rules.quality_verdicts(corpus.withColumn("good", F.lit("x")), labels).count() == corpus.count()
