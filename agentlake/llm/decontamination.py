@@ -22,8 +22,13 @@ from agentlake.llm.words import LETTER, Words, blocks, letter_runs, mix
 
 #: Edits (words) that a match may have, as a share of the item's words.
 MAX_EDITS = 0.2
+#: Shorter items match nothing: a few words occur in many texts that never saw the benchmark.
+MIN_WORDS = 5
 #: Independent walks, samples taken of each, and steps in a sample.
-WALKS, SAMPLES, STEPS = 4, 4, 3
+WALKS, SAMPLES, STEPS = 2, 4, 4
+#: Places in an item where its walks start, spread over the first half. Edits put walks out of step, so an item that is
+#: changed near its start is still met from a later place.
+STARTS = 8
 #: Items compared in one pass over the documents; the index of a pass is broadcast, so this bounds it.
 ITEMS_PER_PASS = 20_000
 #: Windows of similar length share a walk; each class is this much longer than the one before.
@@ -49,7 +54,7 @@ def walk_keys(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, size: int)
     padded = np.append(hashes, np.uint64(0))
     for walk in range(WALKS):
         rng = np.random.default_rng([size, walk])
-        steps = np.sort(rng.integers(0, 2 * size, (SAMPLES, STEPS)), axis=1)
+        steps = np.sort(rng.integers(0, size, (SAMPLES, STEPS)), axis=1)
         moves = mix(padded, seed=100 + walk)
         keys = [np.full(len(start), 1000 * size + SAMPLES * walk + i, np.uint64) for i in range(SAMPLES)]
         at = start.copy()
@@ -65,12 +70,13 @@ def walk_keys(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, size: int)
 
 @dataclass
 class ItemClass:
-    """Items of similar length: sorted sample keys with the item of each."""
+    """Items of similar length: sorted sample keys, each with its item and the words before its walk."""
 
     size: int
     edits: int
     keys: np.ndarray
     items: np.ndarray
+    skipped: np.ndarray
     bitmap: np.ndarray
 
 
@@ -85,19 +91,22 @@ class Index:
 
 
 def build_index(ids: np.ndarray, block: Words) -> Index:
-    """Index items by length class; items without a word never match."""
+    """Index items by length class; items of fewer than ``MIN_WORDS`` words never match."""
     counts = block.counts
     classes = []
-    filled = np.flatnonzero(counts)
+    filled = np.flatnonzero(counts >= MIN_WORDS)
     level = np.floor(np.log(np.maximum(counts, 1)) / np.log(CLASS_GROWTH)).astype(int)
     for value in np.unique(level[filled]):
         members = filled[level[filled] == value]
         size = int(counts[members].min())
-        start = block.first[members]
-        keys = np.concatenate(list(walk_keys(block.hashes, start, start + size, size)))
-        items = np.tile(members, WALKS * SAMPLES)
+        places = np.unique(np.linspace(0, size // 2, STARTS).astype(int))
+        first = np.repeat(block.first[members], len(places))
+        start = first + np.tile(places, len(members))
+        keys = np.concatenate(list(walk_keys(block.hashes, start, first + counts[members].repeat(len(places)), size)))
+        items = np.tile(np.repeat(members, len(places)), WALKS * SAMPLES)
+        skipped = np.tile(places, len(members) * WALKS * SAMPLES)
         order = np.argsort(keys, kind="stable")
-        classes.append(ItemClass(size, int(MAX_EDITS * counts[members].max()), keys[order], items[order], _bitmap(keys)))
+        classes.append(ItemClass(size, int(MAX_EDITS * counts[members].max()), keys[order], items[order], skipped[order], _bitmap(keys)))
     own = [block.hashes[a:b] for a, b in zip(block.first[:-1], block.first[1:])]
     return Index(ids, own, _bitmap(block.hashes), classes)
 
@@ -115,14 +124,17 @@ def candidates(index: Index, block: Words) -> np.ndarray:
     place = np.arange(len(owner))
     for group in index.classes:
         stop = np.minimum(place + group.size, limit)
-        start = np.flatnonzero(known[stop] - known[place] >= group.size - group.edits)
+        full = np.concatenate([[0], np.cumsum(known[stop] - known[place] >= group.size - group.edits)])
+        # Walks start at the windows that may hold an item and up to half an item further on.
+        start = np.flatnonzero(full[1:] > full[np.maximum(place - group.size // 2, 0)])
         for keys in walk_keys(block.hashes, start, stop[start], group.size):
             hit = np.flatnonzero(_maybe(group.bitmap, keys))
             low = np.searchsorted(group.keys, keys[hit], side="left")
             n = np.searchsorted(group.keys, keys[hit], side="right") - low
             row = np.repeat(hit, n)
-            item = group.items[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-            found.append(np.stack([owner[start[row]], item, start[row]], 1))
+            key = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            text = owner[start[row]]
+            found.append(np.stack([text, group.items[key], np.maximum(start[row] - group.skipped[key], block.first[text])], 1))
     return np.unique(np.concatenate(found), axis=0)
 
 
@@ -182,7 +194,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, edits): the best match of every benchmark item in every document that holds it.
 
     ``start`` is the word near which the match begins. Documents without a match
-    have no row; null and empty texts and items match nothing; repeated documents
+    have no row; null and empty texts and very short items match nothing; repeated documents
     are reported each time.
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id bigint, start bigint, edits bigint"

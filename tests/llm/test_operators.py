@@ -78,17 +78,20 @@ def test_repeated_passages_match_every_window(corpus):
 
 def test_benchmark_items_with_edits_are_found(spark):
     rng = random.Random(2)
-    items = [(i, " ".join(_words(rng, rng.randrange(15, 60), 5000))) for i in range(30)] + [(99, None), (98, "")]
+    items = [(i, _words(rng, rng.randrange(15, 90), 5000)) for i in range(60)]
     docs = []
-    for i, text in items[:30]:
-        words = text.split()
-        for _ in range(len(words) // 6):
-            words[rng.randrange(len(words))] = "other"
-        docs.append((i, " ".join(_words(rng, 50, 5000) + words + _words(rng, 50, 5000))))
+    for i, words in items:
+        for kind, edit in enumerate((lambda w: ["other"], lambda w: ["other", w], lambda w: [])):
+            places = set(rng.sample(range(len(words)), len(words) // 5))
+            edited = [x for at, w in enumerate(words) for x in (edit(w) if at in places else [w])]
+            docs.append((100 * kind + i, " ".join(_words(rng, 50, 5000) + edited + _words(rng, 50, 5000))))
     docs += [(1000 + i, " ".join(_words(rng, 200, 5000))) for i in range(30)] + [(2000 + i, t) for i, t in enumerate(ODD)]
-    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in items] + [(99, None), (98, ""), (97, "w7"), (96, "one")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
-    assert all(a == b for a, b in found) and len(found) >= 27
+    assert all(doc < 300 and doc % 100 == item for doc, item in found)
+    # Replaced, inserted and deleted words.
+    assert all(sum(doc // 100 == kind for doc, _ in found) >= 57 for kind in range(3))
     assert decontamination.remove_leaks(docs, items).count() == docs.count() - len(found)
     assert decontamination.find_leaks(docs, items.limit(0)).isEmpty()
 
