@@ -96,8 +96,10 @@ def test_stream_plan_status_survives_restart(spark, sf001, landing):
     _arrive(rest, first)
     out = jobs.stream_plan_status(spark, first, store, ckpt, file_glob="*-plan_events.parquet",
                                   max_files_per_trigger=1)
-    expected = plan_log.replay_plan_updates(read_table(spark, sf001, "plan_events"))
-    assert canon(out.collect()) == canon(expected.collect())
+    events = read_table(spark, sf001, "plan_events")
+    assert canon(out.collect()) == canon(plan_log.replay_plan_updates(events).collect())
+    state = spark.read.format("statestore").load(ckpt)
+    assert state.count() == jobs.latest_plan_events(events).count() < events.count()
 
 
 def test_stream_thread_snapshot_survives_restart(spark, sf001, landing):
