@@ -47,12 +47,12 @@ class LinearModel:
 
 def fit(text: np.ndarray, bucket: np.ndarray, target: np.ndarray, steps: int = 80, rate: float = 2.0,
         decay: float = 1e-6) -> LinearModel:
-    """Logistic regression on soft targets by full-batch gradient steps scaled per feature."""
+    """Logistic regression on soft targets by full-batch gradient steps scaled per feature; without rows, all scores are 0.5."""
     n = len(target)
     share = 1 / np.maximum(np.bincount(text, minlength=n), 1)
     model = LinearModel(np.zeros(BUCKETS), 0.0)
     squares, bias_squares = np.full(BUCKETS, 1e-8), 1e-8
-    for _ in range(steps):
+    for _ in range(steps if n else 0):
         error = model.score(text, bucket, n) - target
         slope = np.bincount(bucket, (error * share)[text], BUCKETS) / n + decay * model.weights
         squares += slope ** 2

@@ -86,9 +86,10 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, posterior of the votes, score of the text (0 to 1) and predicted (score >= 0.5).
+    """One row per document: doc_id, score of the text (0 to 1) and predicted (score >= 0.5).
 
     Null and empty texts have no features and get the scorer's base rate as score;
+    the scorer learns from documents with an id, and where none has one, all scores are 0.5;
     with an empty table there is nothing to learn from and the result is empty.
     """
     voted = measures(text_counts(docs, ["doc_id"])).withColumns(votes())
