@@ -88,12 +88,13 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         for pdf in pdfs:
             rows = []
             for row in pdf.to_dict("records"):
-                before = json.loads(row["log"])
-                run = {"log": before, "steps": int(row["steps"]), "tool_calls": list(row["tool_calls"]),
+                log = json.loads(row["log"])
+                before = len(log)
+                run = {"log": log, "steps": int(row["steps"]), "tool_calls": list(row["tool_calls"]),
                        "answer": None, "finished": False, "error": None}
                 if inf.is_open(run, max_steps, force_finish):
                     run = inf.advance(run, client, specs, dispatch, max_steps, retries, inf.BACKOFF, sleep)
-                waiting = _pending(run["log"], len(before))
+                waiting = _pending(run["log"], before)
                 # A run whose last call asked for SQL stays open for one more round, to receive the results.
                 rows.append({**run, "request_id": row["request_id"], "log": json.dumps(run["log"], ensure_ascii=False),
                              "open": bool(waiting) or inf.is_open(run, max_steps, force_finish), "pending": waiting})

@@ -16,15 +16,17 @@ from agentlake.session import materialize
 ANSWER_COLUMNS = ["request_id", "thread_id", "request_no", "stored", "first_seq", "added", "reply", "steps", "error", "log"]
 ANSWER_SCHEMA = ("request_id long, thread_id string, request_no long, stored long, first_seq long, added long, reply string, steps int, "
                  f"error string, log {inf.LOG_TYPE}")
+ROW_COLUMNS = ["thread_id", "asked", "number", "role", "content", "tool_call_id", "tool_calls"]
 
 
-def _as_sent(row: dict) -> dict:
+def _as_sent(role: str, content: str | None, tool_call_id: str | None, tool_calls) -> dict:
     """A stored message as the model protocol has it."""
-    message = {"role": row["role"], "content": row["content"]}
-    if row["tool_call_id"] is not None:
-        message["tool_call_id"] = row["tool_call_id"]
-    if row["tool_calls"] is not None and len(row["tool_calls"]):
-        message["tool_calls"] = [{"id": c["id"], **(c["function"] or {"name": None, "arguments": None})} for c in row["tool_calls"]]
+    message = {"role": role, "content": content}
+    if tool_call_id is not None:
+        message["tool_call_id"] = tool_call_id
+    if tool_calls is not None and len(tool_calls):
+        message["tool_calls"] = [{"id": c["id"], "name": c["function"] and c["function"]["name"], "arguments": c["function"] and c["function"]["arguments"]}
+                                 for c in tool_calls]
     return message
 
 
@@ -35,31 +37,43 @@ def continue_threads(stored: DataFrame, requests: DataFrame, model_factory: inf.
 
     A thread's requests are answered one by one, by arrival time and then id. Each
     sees the stored history and all that earlier ones added, those of failed
-    requests included; so one task holds the history of a thread that has
-    requests. Threads without requests are not read. Only a thread without any
-    history gets the system prompt.
+    requests included. Each task reads its threads in order, first a thread's history,
+    then its requests, and holds the messages of one thread at a time. Threads without
+    requests are not read. Only a thread without any history gets the system prompt.
     """
     specs, known = list(tool_specs), None if known_tools is None else list(known_tools)
-    asked = distinct_requests(requests).select("request_id", default_thread().alias("thread_id"), "received_at", "message")
+    asked = distinct_requests(requests).select(
+        default_thread().alias("thread_id"), F.lit(True).alias("asked"), "received_at", F.col("request_id").alias("number"), F.lit("user").alias("role"),
+        F.col("message").alias("content"))
     history = stored.join(asked.select("thread_id").distinct(), "thread_id", "left_semi").select(
-        "thread_id", "seq", "role", "content", "tool_call_id", "tool_calls")
-    task: dict[str, object] = {}
+        "thread_id", F.lit(False).alias("asked"), F.col("seq").alias("number"), "role", "content", "tool_call_id", "tool_calls")
+    rows = history.unionByName(asked, allowMissingColumns=True)
+    ordered = (rows.repartition(inf.tasks(rows.sparkSession), "thread_id")
+               .sortWithinPartitions("thread_id", "asked", F.asc_nulls_last("received_at"), "number").select(*ROW_COLUMNS))
 
-    def answer(thread: tuple, new: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-        if not task:
-            task.update(model=model_factory(model), registry=inf.Registry(tools, known))
-        messages = [_as_sent(row) for row in old.sort_values("seq").to_dict("records")]
-        last, rows = int(old["seq"].max()) if len(old) else 0, []
-        for number, row in enumerate(new.sort_values(["received_at", "request_id"]).to_dict("records"), 1):
-            first, question = inf.opening(system, row["message"])
-            run = inf.run_agent(task["model"], messages + ([question] if messages else [first, question]), specs, task["registry"].dispatch,
-                                max_steps, False, retries, inf.BACKOFF, sleep)
-            added = run["log"][len(messages):]
-            rows.append((row["request_id"], thread[0], number, len(old), last + 1, len(added), run["answer"], run["steps"], run["error"], inf.log_rows(added)))
-            messages, last = run["log"], last + len(added)
-        return pd.DataFrame(rows, columns=ANSWER_COLUMNS)
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client, registry = model_factory(model), inf.Registry(tools, known)
+        thread, messages, stored_count, last, request_no = None, [], 0, 0, 0
+        for pdf in batches:
+            answers = []
+            for thread_id, is_request, number, role, content, *call in zip(*(pdf[c].tolist() for c in ROW_COLUMNS)):
+                if thread_id != thread:
+                    thread, messages, stored_count, last, request_no = thread_id, [], 0, 0, 0
+                if not is_request:
+                    messages.append(_as_sent(role, content, *call))
+                    stored_count, last = stored_count + 1, number
+                    continue
+                before, request_no = len(messages), request_no + 1
+                first, question = inf.opening(system, content)
+                messages += [question] if messages else [first, question]
+                run = inf.run_agent(client, messages, specs, registry.dispatch, max_steps, False, retries, inf.BACKOFF, sleep)
+                added = messages[before:]
+                answers.append((number, thread, request_no, stored_count, last + 1, len(added), run["answer"], run["steps"], run["error"], inf.log_rows(added)))
+                last += len(added)
+            if answers:
+                yield pd.DataFrame(answers, columns=ANSWER_COLUMNS)
 
-    return materialize(asked.groupBy("thread_id").cogroup(history.groupBy("thread_id")).applyInPandas(answer, ANSWER_SCHEMA))
+    return materialize(ordered.mapInPandas(answer, ANSWER_SCHEMA))
 
 
 def added_messages(answers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from agentlake.operators import evaluation
 from agentlake.operators.continuation import added_messages, continue_threads
-from agentlake.operators.inference import tool_spec
+from agentlake.operators.inference import run_agent, tool_spec
 from agentlake.sources import thread_store
 from agentlake.sources.schemas import CHAT_REQUESTS
 from tests.helpers import T0, call, messages
@@ -69,3 +69,16 @@ def test_known_questions(spark):
     assert got == {("headcount", "IT", "2"), ("headcount", "HR", "1"), ("largest_department", "", "IT"), ("top_employee", "1", "1"), ("top_employee", "2", "3")}
     scored = spark.createDataFrame([("m", True, None), ("m", False, "x"), ("n", False, None)], "model string, correct boolean, error string")
     assert {tuple(r) for r in evaluation.model_shares(scored).collect()} == {("m", 2, 1, 1, 0.5), ("n", 1, 0, 0, 0.0)}
+
+
+def test_a_run_adds_to_its_log_without_copying_it():
+    sent = []
+
+    def model(log, tools=None, **options):
+        sent.append(log)
+        return {"content": "", "tool_calls": [{"id": "c", "name": "look", "arguments": "{}"}]} if len(sent) < 3 else {"content": "done"}
+
+    log = [{"role": "user", "content": "hello"}]
+    run = run_agent(model, log, [tool_spec("look")], lambda _name, _arguments: "seen")
+    assert run["log"] is log and all(messages is log for messages in sent)
+    assert [m["role"] for m in log] == ["user", "assistant", "tool", "assistant", "tool", "assistant"]
