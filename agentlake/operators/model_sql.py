@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,17 +175,8 @@ CHILD_TABLE_VIEWS = {
 }
 
 
-def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str], row_cap: int,
-                views: Mapping[str, str] | None = None, concurrency: int = 16) -> list[tuple]:
-    """Run each text in an isolated session whose only tables are ``tables`` (name -> Parquet path)
-    and ``views`` (name -> SQL over those tables).
-
-    Each query is planned by Spark on the driver (that is where SQL is
-    parsed) and executed as an ordinary distributed job; only its first
-    ``row_cap`` rows come back, and ``truncated`` says whether there were more.
-    A text is run only when Spark's parser finds nothing but a query on these
-    tables in it.
-    """
+def query_session(spark: SparkSession, tables: Mapping[str, str], views: Mapping[str, str] | None = None) -> SparkSession:
+    """An isolated session whose only tables are ``tables`` (name -> Parquet path) and ``views`` (name -> SQL over those tables)."""
     session = spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, path in tables.items():
@@ -194,7 +186,20 @@ def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str]
         reader.parquet(path).createOrReplaceTempView(name)
     for name, sql in (views or {}).items():
         session.sql(sql).createOrReplaceTempView(name)
+    return session
 
+
+def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str], row_cap: int,
+                views: Mapping[str, str] | None = None, concurrency: int = 16) -> list[tuple]:
+    """Run each text in a session that has only ``tables`` and ``views`` (:func:`query_session`), as one job each.
+
+    Each query is planned by Spark on the driver (that is where SQL is
+    parsed) and executed as an ordinary distributed job; only its first
+    ``row_cap`` rows come back, and ``truncated`` says whether there were more.
+    A text is run only when Spark's parser finds nothing but a query on these
+    tables in it.
+    """
+    session = query_session(spark, tables, views)
     allowed = [*tables, *(views or {})]
 
     def run(text: str) -> tuple:
@@ -213,20 +218,72 @@ def run_queries(spark: SparkSession, texts: list[str], tables: Mapping[str, str]
         return list(pool.map(run, texts))
 
 
+# A look-up: named columns of the rows of one table where a column has a given number, in the order of named columns.
+NAME = r"[A-Za-z_]\w*"
+LOOKUP = (rf"(?is)\A\s*SELECT\s+(\*|{NAME}(?:\s*,\s*{NAME})*)\s+FROM\s+({NAME})\s+WHERE\s+({NAME})\s*=\s*(\d{{1,18}})"
+          rf"(?:\s+ORDER\s+BY\s+({NAME}(?:\s+(?:ASC|DESC))?(?:\s*,\s*{NAME}(?:\s+(?:ASC|DESC))?)*))?\s*\z")
+LOOKUP_PARTS = ["items", "source", "key", "number", "ordering"]
+SHAPE = ["items", "source", "key", "ordering"]
+
+
+def look_up_all(session: SparkSession, lookups: DataFrame, shape: Mapping[str, str], row_cap: int) -> DataFrame | None:
+    """Results of all look-ups that differ only in their number, from one join with the table.
+
+    ``lookups`` has their texts and numbers. None if the column holds no whole numbers.
+    """
+    items, source, key = shape["items"], shape["source"], shape["key"]
+    if session.table(source).select(key).schema[0].dataType not in (T.LongType(), T.IntegerType(), T.ShortType(), T.ByteType()):
+        return None
+    wanted = lookups.select(F.col("number").alias("__number")).distinct()
+    session.table(source).join(wanted, F.col(key) == F.col("__number"), "left_semi").createOrReplaceTempView("__looked_up")
+    rows = session.sql(f"SELECT {key} AS __number, to_json(struct({items})) AS __row, "
+                       f"row_number() OVER (PARTITION BY {key} ORDER BY {shape['ordering'] or key}) AS __place FROM __looked_up")
+    rows = rows.where(F.col("__place") <= row_cap + 1).groupBy("__number").agg(F.sort_array(F.collect_list(F.struct("__place", "__row"))).alias("__rows"))
+    found = lookups.join(rows.withColumnRenamed("__number", "number"), "number", "left")
+    kept = F.coalesce(F.slice("__rows.__row", 1, row_cap), F.array().cast("array<string>"))
+    return found.select(
+        "spark_sql", F.lit("ok").alias("status"), F.size(kept).alias("rows"), F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]")).alias("result"),
+        F.lit(None).cast("string").alias("error"), F.coalesce(F.size("__rows") > row_cap, F.lit(False)).alias("truncated"))
+
+
 def run_distinct_queries(texts: DataFrame, tables: Mapping[str, str], row_cap: int = DEFAULT_ROW_CAP,
                          views: Mapping[str, str] | None = None, chunk: int = 1000) -> DataFrame:
     """Run every distinct text of the ``spark_sql`` column once; results as a table keyed by the text.
 
-    Texts reach the driver (where SQL is planned) ``chunk`` at a time through
-    a local iterator, and each chunk's capped results are appended to a
-    table in the checkpoint folder, so the driver never holds all texts or
-    all results at once.
+    Most texts that a model writes are look-ups of one customer or employee. Those that
+    differ only in the number looked up are answered together, by one join, and never
+    reach the driver. The others do (that is where SQL is planned), ``chunk`` at a time
+    through a local iterator, and run one by one. All capped results are appended to a
+    table in the checkpoint folder, so the driver never holds all texts or all results.
     """
     spark = texts.sparkSession
-    out = work_path(spark, "model_sql_results")
+    out, listed = work_path(spark, "model_sql_results"), work_path(spark, "model_sql_texts")
+    parts = [F.regexp_extract("spark_sql", LOOKUP, i).alias(name) for i, name in enumerate(LOOKUP_PARTS, 1)]
+    distinct = texts.select("spark_sql").filter(F.col("spark_sql").isNotNull()).distinct().select("spark_sql", *parts)
+    distinct.withColumn("number", F.expr("try_cast(number AS bigint)")).write.parquet(listed)
+    distinct = spark.read.parquet(listed)
     pending: list[str] = []
     written = False
 
+    session = query_session(spark, tables, views)
+    shapes = distinct.where("number is not null").groupBy(*SHAPE).agg(F.count("*").alias("n"), F.min("spark_sql").alias("one")).where("n > 1")
+    for row in shapes.toLocalIterator():
+        shape = {name: row[name] for name in SHAPE}
+        same = F.lit(True)
+        for name, value in shape.items():
+            same = same & (F.col(name) == F.lit(value))
+        try:
+            if refusal(session, row.one, [*tables, *(views or {})]):
+                continue
+            results = look_up_all(session, session.read.parquet(listed).where(same & F.col("number").isNotNull()), shape, row_cap)
+        except AnalysisException:
+            # Run one by one, each text gets its own error.
+            continue
+        if results is not None:
+            results.write.mode("append").parquet(out)
+            distinct = distinct.where(~same | F.col("number").isNull())
+            written = True
+
     def flush() -> None:
         nonlocal written
         if pending:
@@ -235,7 +292,7 @@ def run_distinct_queries(texts: DataFrame, tables: Mapping[str, str], row_cap: i
             written = True
             pending.clear()
 
-    for row in texts.select("spark_sql").filter(F.col("spark_sql").isNotNull()).distinct().toLocalIterator():
+    for row in distinct.select("spark_sql").toLocalIterator():
         pending.append(row.spark_sql)
         if len(pending) >= chunk:
             flush()

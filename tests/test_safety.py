@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agentlake.functions.text import is_json_object
-from agentlake.operators import agents
+from agentlake.operators import agents, model_sql
 from agentlake.operators import inference as inf
 from agentlake.operators.model_sql import execute_query, refusal, run_queries, to_spark_sql
 from tests.helpers import messages
@@ -96,3 +96,22 @@ def test_failed_run_keeps_its_log(spark):
     run = inf.answer_questions(asked, factory, {"look": lambda _a: "seen"}, [inf.tool_spec("look")], sleep=lambda _s: None).first()
     assert run.steps == 1 and "gone" in run.error
     assert [m.role for m in run.log] == ["system", "user", "assistant", "tool"]
+
+
+def test_lookups_answered_together_equal_single_queries(spark, tmp_path):
+    # Made up for the test: cases of a few customers, one of them with more rows than the cap.
+    rows = [(c, n, None if n % 3 else f"note, {n}") for c in range(6) for n in range(9 if c == 2 else c)]
+    path = str(tmp_path / "cases.parquet")
+    spark.createDataFrame(rows, "customer int, n long, note string").write.parquet(path)
+    texts = [f"SELECT * FROM cases WHERE customer = {c} ORDER BY n DESC" for c in range(8)]
+    texts += [f"select NOTE, n from cases where CUSTOMER={c} order by note, n" for c in range(8)]
+    texts += ["SELECT * FROM cases WHERE note = 1", "SELECT * FROM cases WHERE note = 2", "SELECT x FROM cases WHERE n = 1", "SELECT x FROM cases WHERE n = 2",
+              "SELECT * FROM other WHERE n = 1", "SELECT * FROM other WHERE n = 2", "SELECT n FROM cases WHERE customer = 5 ORDER BY n LIMIT 2"]
+    told = lambda r: (*r[1:4], r[4] and r[4][:20], r[5])
+    single = {r[0]: told(r) for r in model_sql.run_queries(spark, texts, {"cases": path}, 4)}
+    alone = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(model_sql, "run_queries", lambda s, t, *rest: alone.extend(t) or run_queries(s, t, *rest))
+        together = model_sql.run_distinct_queries(spark.createDataFrame([(t,) for t in texts * 2], "spark_sql string"), {"cases": path}, 4).collect()
+    assert {r[0]: told(r) for r in together} == single and len(together) == len(texts)
+    assert sorted(alone) == sorted(texts[16:])
