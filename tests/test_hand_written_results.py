@@ -206,3 +206,10 @@ def test_answers_report_the_plan_behind_them(spark):
     events = agents.plan_events_of(runs).where("run_id = 'plan-2'").orderBy("seq")
     assert [(r.seq, r.op, r["items"], r.idx, r.status) for r in events.collect()] == [
         (1, "write", ["look", "tell"], None, None), (2, "update", None, 1, "done"), (3, "update", None, 2, "doing")]
+
+
+def test_common_messages_begin_every_prompt(spark):
+    prompts = spark.createDataFrame([(i, [("user", f"q{i}")]) for i in range(3)], "request_id long, messages array<struct<role:string,content:string>>")
+    shown = lambda messages, **options: {"content": f"{options} " + " ".join(f"{m['role']}:{m['content']}" for m in messages)}
+    found = inf.complete(prompts, lambda _name: shown, common=[{"role": "system", "content": "S"}])
+    assert {(r.request_id, r.content) for r in found.collect()} == {(i, f"{{}} system:S user:q{i}") for i in range(3)}
