@@ -213,3 +213,17 @@ def test_common_messages_begin_every_prompt(spark):
     shown = lambda messages, **options: {"content": f"{options} " + " ".join(f"{m['role']}:{m['content']}" for m in messages)}
     found = inf.complete(prompts, lambda _name: shown, common=[{"role": "system", "content": "S"}])
     assert {(r.request_id, r.content) for r in found.collect()} == {(i, f"{{}} system:S user:q{i}") for i in range(3)}
+
+
+def test_transcripts_are_put_together_across_batches(spark):
+    rows = [("a", i, f"user: {i}") for i in range(1, 8)] + [("b", 1, "user: x"), ("b", None, None), ("c", None, None)]
+    calls = lambda messages, **options: {"content": messages[1]["content"].replace("\n", "|")}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        lines = spark.createDataFrame(rows, "thread_id string, line_no long, line string").repartition(4)
+        found = agents.summarise_transcripts(lines, lambda _name: calls).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.thread_id, r.summary) for r in found) == [("a", "|".join(f"user: {i}" for i in range(1, 8))), ("b", "user: x"), ("c", "")]
