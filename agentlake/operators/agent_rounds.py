@@ -2,7 +2,7 @@
 
 Executors cannot run Spark queries, so an agent whose tool executes SQL on
 the tables cannot keep its whole loop inside one Python task.  Here every
-round is one model step for all open questions (``mapInPandas``); the SQL
+round is one model step for all open questions (``mapInArrow``); the SQL
 the model wrote in that round is screened, each distinct safe text is run
 once on the shared tables with a row cap, and the results are joined back
 into the questions' logs before the next round.  Other tools are plain
@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,19 @@ from agentlake.session import materialize
 PENDING_TYPE = "array<struct<at:int,arguments:string>>"
 STATE_SCHEMA = ("request_id long, log string, steps int, tool_calls array<string>, answer string, finished boolean, "
                 f"error string, open boolean, pending {PENDING_TYPE}")
-STATE_COLUMNS = ["request_id", "log", "steps", "tool_calls", "answer", "finished", "error", "open", "pending"]
+STATE = pa.schema([
+    ("request_id", pa.int64()), ("log", pa.string()), ("steps", pa.int32()), ("tool_calls", pa.list_(pa.string())), ("answer", pa.string()),
+    ("finished", pa.bool_()), ("error", pa.string()), ("open", pa.bool_()),
+    ("pending", pa.list_(pa.struct([("at", pa.int32()), ("arguments", pa.string())])))])
+#: Conversations that a task unpacks at a time.
+SLICE = 200
+
+
+def by_slices(change: Callable[[dict], dict], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row of run state after ``change``; only a few rows are Python objects at a time, however large the batches are."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield pa.RecordBatch.from_pylist([change(row) for row in batch.slice(start, SLICE).to_pylist()], schema=STATE)
 
 
 def _pending(log: list[dict], start: int) -> list[dict]:
@@ -37,16 +50,12 @@ def _pending(log: list[dict], start: int) -> list[dict]:
             for at, call in enumerate(calls, start + 1) if log[at]["content"] is None]
 
 
-def _fill(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _filled(row: dict) -> dict:
     """Put each SQL result at its place in the log; call ids may repeat or be missing."""
-    for pdf in pdfs:
-        logs = []
-        for text, results in zip(pdf["log"], pdf["results"]):
-            log = json.loads(text)
-            for result in results if results is not None else []:
-                log[result["at"]]["content"] = result["content"]
-            logs.append(json.dumps(log, ensure_ascii=False))
-        yield pdf.drop(columns=["results"]).assign(log=logs)
+    log = json.loads(row["log"])
+    for result in row.pop("results") or []:
+        log[result["at"]]["content"] = result["content"]
+    return row | {"log": json.dumps(log, ensure_ascii=False)}
 
 
 def _tool_content(status, result, error, reason, truncated):
@@ -78,31 +87,29 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         F.lit(None).cast("string").alias("answer"), F.lit(False).alias("finished"), F.lit(None).cast("string").alias("error"),
         F.lit(True).alias("open"), F.array().cast(PENDING_TYPE).alias("pending")))
 
-    def step(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = model_factory(model)
         registry = inf.Registry(tools, known)
 
         def dispatch(name: str, arguments: str | None) -> str | None:
             return None if name in sql_set else registry.dispatch(name, arguments)
 
-        for pdf in pdfs:
-            rows = []
-            for row in pdf.to_dict("records"):
-                log = json.loads(row["log"])
-                before = len(log)
-                run = {"log": log, "steps": int(row["steps"]), "tool_calls": list(row["tool_calls"]),
-                       "answer": None, "finished": False, "error": None}
-                if inf.is_open(run, max_steps, force_finish):
-                    run = inf.advance(run, client, specs, dispatch, max_steps, retries, inf.BACKOFF, sleep)
-                waiting = _pending(run["log"], before)
-                # A run whose last call asked for SQL stays open for one more round, to receive the results.
-                rows.append({**run, "request_id": row["request_id"], "log": json.dumps(run["log"], ensure_ascii=False),
-                             "open": bool(waiting) or inf.is_open(run, max_steps, force_finish), "pending": waiting})
-            yield pd.DataFrame(rows, columns=STATE_COLUMNS)
+        def advanced(row: dict) -> dict:
+            log = json.loads(row["log"])
+            before = len(log)
+            run = {"log": log, "steps": row["steps"], "tool_calls": row["tool_calls"], "answer": None, "finished": False, "error": None}
+            if inf.is_open(run, max_steps, force_finish):
+                run = inf.advance(run, client, specs, dispatch, max_steps, retries, inf.BACKOFF, sleep)
+            waiting = _pending(run["log"], before)
+            # A run whose last call asked for SQL stays open for one more round, to receive the results.
+            return {**run, "request_id": row["request_id"], "log": json.dumps(run["log"], ensure_ascii=False),
+                    "open": bool(waiting) or inf.is_open(run, max_steps, force_finish), "pending": waiting}
+
+        yield from by_slices(advanced, batches)
 
     finished = []
     while not state.isEmpty():
-        stepped = materialize(state.mapInPandas(step, STATE_SCHEMA))
+        stepped = materialize(state.mapInArrow(step, STATE_SCHEMA))
         finished.append(stepped.filter(~F.col("open")))
         state = stepped.filter("open")
         calls = state.select("request_id", F.explode("pending").alias("p")).select(
@@ -115,7 +122,7 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         content = _tool_content(F.col("status"), F.col("result"), F.col("error"), F.col("reason"), F.col("truncated"))
         answered = (calls.join(results, "spark_sql", "left").groupBy("request_id")
                     .agg(F.collect_list(F.struct("at", content.alias("content"))).alias("results")))
-        state = materialize(state.join(answered, "request_id", "left").mapInPandas(_fill, STATE_SCHEMA))
+        state = materialize(state.join(answered, "request_id", "left").mapInArrow(partial(by_slices, _filled), STATE_SCHEMA))
     for part in finished:
         state = state.unionByName(part)
 

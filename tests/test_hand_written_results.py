@@ -4,9 +4,10 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
-from agentlake.operators import agents, business, context, inference as inf, model_calls, plan_log, skills, tools
+from agentlake.operators import agent_rounds, agents, business, context, inference as inf, model_calls, plan_log, skills, tools
 from agentlake.sources import catalog
 from tests.helpers import messages, plan_events
 
@@ -227,3 +228,10 @@ def test_transcripts_are_put_together_across_batches(spark):
     finally:
         spark.conf.set(size, before)
     assert sorted((r.thread_id, r.summary) for r in found) == [("a", "|".join(f"user: {i}" for i in range(1, 8))), ("b", "user: x"), ("c", "")]
+
+
+def test_run_state_is_changed_a_few_rows_at_a_time():
+    row = {"log": "[]", "steps": 0, "tool_calls": [], "answer": None, "finished": False, "error": None, "open": True, "pending": []}
+    batch = pa.RecordBatch.from_pylist([{"request_id": i, **row} for i in range(450)], schema=agent_rounds.STATE)
+    parts = list(agent_rounds.by_slices(lambda r: r | {"steps": r["request_id"]}, [batch]))
+    assert [p.num_rows for p in parts] == [200, 200, 50] and [s for p in parts for s in p["steps"].to_pylist()] == list(range(450))
