@@ -15,8 +15,8 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +50,17 @@ def _pending(log: list[dict], start: int) -> list[dict]:
             for at, call in enumerate(calls, start + 1) if log[at]["content"] is None]
 
 
-def _filled(row: dict) -> dict:
+def _fill(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Put each SQL result at its place in the log; call ids may repeat or be missing."""
-    log = json.loads(row["log"])
-    for result in row.pop("results") or []:
-        log[result["at"]]["content"] = result["content"]
-    return row | {"log": json.dumps(log, ensure_ascii=False)}
+    for pdf in pdfs:
+        for start in range(0, len(pdf), SLICE):
+            part, logs = pdf.iloc[start:start + SLICE], []
+            for text, results in zip(part["log"], part["results"]):
+                log = json.loads(text)
+                for result in results if results is not None else []:
+                    log[result["at"]]["content"] = result["content"]
+                logs.append(json.dumps(log, ensure_ascii=False))
+            yield part.drop(columns=["results"]).assign(log=logs)
 
 
 def _tool_content(status, result, error, reason, truncated):
@@ -122,7 +127,7 @@ def answer_in_rounds(questions: DataFrame, model_factory: inf.ModelFactory, tool
         content = _tool_content(F.col("status"), F.col("result"), F.col("error"), F.col("reason"), F.col("truncated"))
         answered = (calls.join(results, "spark_sql", "left").groupBy("request_id")
                     .agg(F.collect_list(F.struct("at", content.alias("content"))).alias("results")))
-        state = materialize(state.join(answered, "request_id", "left").mapInArrow(partial(by_slices, _filled), STATE_SCHEMA))
+        state = materialize(state.join(answered, "request_id", "left").mapInPandas(_fill, STATE_SCHEMA))
     for part in finished:
         state = state.unionByName(part)
 
