@@ -1,11 +1,14 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-First most sets leave. Half of each set, its shingles with the smallest hashes, is
-enough to see that it has no similar one: of what two similar sets have in common,
-at least a quarter of either set lies in both halves. The whole sets that are left
-are joined on a prefix of their shingles in rare-first order, with exact counts;
-length, positional and suffix filters judge a pair at a common shingle, and sets
-are compared once per pair.
+First most sets leave. Two fifths of each set, its shingles with the smallest
+hashes, are enough to see that it has no similar one: of what two similar sets have
+in common, at least 15 % of either set lies in both parts. The whole sets that are
+left are joined on a prefix of their shingles in rare-first order, with exact
+counts; length, positional and suffix filters judge a pair at a common shingle, and
+sets are compared once per pair.
+
+Texts are large, so only those that may be needed are moved between tasks: a small
+table of marks, the same size for any corpus, tells where a text is read whether it is.
 
 Texts with equal sets form one class. Each set is first compared with one central
 set among those that share its shingles, which joins large groups of near copies
@@ -34,6 +37,8 @@ SIMILARITY = 75
 COUNT_BUCKETS = 1 << 16
 #: Shingles above the average that make a bucket common.
 COMMON = 2_000
+#: Groups of 64 marks that tell which documents may be meant; their number never grows.
+MARKS = 1 << 18
 
 
 def shingle_sets(block: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +105,17 @@ def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def candidates(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Nodes whose half shares at least a quarter of the set with other halves; all others have no similar set.
+    """(node, shared): how many shingles of each set's part lie in parts of other sets; nodes without any are left out.
 
-    The larger of two similar sets shares 75 % of its shingles, and at most 50 % are left out.
+    A part is the two fifths of a set with the smallest hashes. The larger of two
+    similar sets shares 75 % of its shingles, and at most 60 % are left out, so both
+    parts have 15 % of it in common.
 
     Shingles of the ``common`` buckets count as shared without a look, so no task
     gathers the sets of a very frequent one.
     """
 
-    def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for rows, block in blocks(batches, lower=True):
             text, key = shingle_sets(block)
@@ -117,19 +124,19 @@ def candidates(docs: DataFrame, common: np.ndarray) -> DataFrame:
             text, key = text[fresh], key[fresh]
             order = np.lexsort((key, text))
             text, key = text[order], key[order]
-            kept = np.arange(len(text)) - np.searchsorted(text, text) < size[text] - size[text] // 2
+            kept = np.arange(len(text)) - np.searchsorted(text, text) < size[text] - size[text] * 3 // 5
             text, key = text[kept], key[kept]
             sure = common[key % np.uint64(COUNT_BUCKETS)]
             known = np.bincount(text[sure], minlength=rows.num_rows)
             some = np.flatnonzero(known)
             text, key = text[~sure], key[~sure]
             yield _batch(shingle=np.concatenate([key.view(np.int64), node[some]]), shared=np.concatenate([np.zeros(len(key), np.int64), known[some]]),
-                         size=np.concatenate([size[text], size[some]]), node=np.concatenate([node[text], node[some]]))
+                         node=np.concatenate([node[text], node[some]]))
 
-    rows = docs.select("text").mapInArrow(halves, "shingle bigint, shared bigint, size bigint, node bigint")
+    rows = docs.select("text").mapInArrow(parts, "shingle bigint, shared bigint, node bigint")
     same = Window.partitionBy("shingle")
     rows = rows.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("shared > 0 or low <> high")
-    return rows.groupBy("node", "size").agg(F.sum(F.greatest("shared", F.lit(1))).alias("shared")).where("4 * shared >= size").select("node")
+    return rows.groupBy("node").agg(F.sum(F.greatest("shared", F.lit(1))).alias("shared"))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -139,10 +146,25 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def marked(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+    """The rows with ``__marked``: true if ``chosen`` holds the row's key, and for few other rows.
+
+    Each chosen key sets one of a fixed count of marks, which every task gets, so no
+    row has to move. The more keys are chosen, the more other rows are marked too.
+    """
+    place = F.xxhash64(key)
+    group, mark = F.pmod(place, F.lit(MARKS)).alias("__group"), F.shiftrightunsigned(place, 58).cast("int").alias("__mark")
+    marks = chosen.select(group, mark).groupBy("__group").agg(F.expr("bit_or(shiftleft(1L, __mark))").alias("__marks"))
+    found = rows.select("*", group, mark).join(F.broadcast(marks), "__group", "left")
+    return found.withColumn("__marked", F.coalesce(F.getbit("__marks", "__mark") == 1, F.lit(False))).drop("__group", "__mark", "__marks")
+
+
 def whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, size, shingles) with the whole set of every given node, read from one document of each; repeated rows repeat it."""
-    chosen = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("number"))
-    texts = docs.select("text", F.coalesce("doc_id", F.lit(-1)).alias("number")).join(_stored(chosen), "number").select("node", "text")
+    """(node, size, shingles) with the whole set of every node that shares enough, read from one document of each; repeated rows repeat it."""
+    firsts = sets.groupBy("node", "size").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("number"))
+    chosen = _stored(firsts.join(nodes, "node").where("20 * shared >= 3 * size").select("node", "number"))
+    texts = marked(docs.select("text", F.coalesce("doc_id", F.lit(-1)).alias("number")), "number", chosen)
+    texts = texts.where("__marked").join(chosen, "number").select("node", "text")
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches, lower=True):

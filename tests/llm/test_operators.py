@@ -57,6 +57,29 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert sum(bool((r.text or "").split()) for r in kept.collect()) == len({g for g, s in zip(group, sets) if s})
 
 
+def test_near_duplicates_at_the_limit(spark):
+    """Texts of n shingles link with their beginnings of 75 % of them, and not with one shingle less."""
+    rows, expected = [], {}
+    for n in range(1, 60):
+        least = -(-3 * n // 4)
+        for i, part in enumerate((least, least - 1)):
+            if part:
+                first = 1000 * i + 4 * n
+                text = [f"n{n}i{i}w{w}" for w in range(n + 4)]
+                rows += [(first, " ".join(text)), (first + 1, " ".join(text[:part + 4]))]
+                expected |= {first: first, first + 1: first + i}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
+def test_only_texts_that_may_be_needed_are_marked(spark):
+    docs = spark.range(-1, 20_000).withColumnRenamed("id", "number")
+    chosen = docs.where("number % 10 = 9 or number = -1")
+    found = near_duplicates.marked(docs, "number", chosen).where("__marked")
+    assert chosen.join(found, "number", "left_anti").isEmpty()
+    assert found.count() < chosen.count() + 50
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.components(edges).collect()}
