@@ -325,8 +325,10 @@ def keep_one(docs: DataFrame) -> DataFrame:
     ids = ids.withColumn("unclear", F.expr("rows > 1 or doc_id is null")).where("unclear or not stays")
     leaving = _stored(ids.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("unclear").alias("__unclear")))
     named = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)))
-    clear = named.join(leaving, "__id", "left_anti").select(*docs.columns)
+    named = marked(named, "__id", leaving)
+    maybe = named.where("__marked").drop("__marked")
+    clear = named.where("not __marked").select(*docs.columns).unionAll(maybe.join(leaving, "__id", "left_anti").select(*docs.columns))
     unclear = leaving.where("__unclear").select("__id").distinct()
     if unclear.isEmpty():
         return clear
-    return clear.unionAll(_one_of_repeated(named.join(unclear, "__id", "left_semi"), kept).select(*docs.columns))
+    return clear.unionAll(_one_of_repeated(maybe.join(unclear, "__id", "left_semi"), kept).select(*docs.columns))
